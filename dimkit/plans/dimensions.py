@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import date_parts
 from dimkit.operators.keys import assign_surrogate_keys
-from dimkit.plans.extract import customer_rows, enrich_product_hierarchy
+from dimkit.plans.extract import CUSTOMER_ROWS_SQL, ENRICH_PRODUCT_HIERARCHY_SQL, customer_rows, enrich_product_hierarchy
 from dimkit.session import OPEN_DATE
 from dimkit.sources.catalog import Sources
 
@@ -100,3 +100,33 @@ def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, days: i
         parts["month_name"].alias("month_name"),
         parts["week_day_number"].alias("week_day_number"),
     )
+
+
+# Reference SQL (DuckDB, source tables as views) for the first dimension loads;
+# surrogate keys follow business-key order.
+CUSTOMER_DIMENSION_LOAD_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY address_id) AS rn
+    FROM ({CUSTOMER_ROWS_SQL}) c),
+kept AS (
+    SELECT customer_id, name, city FROM ranked
+    WHERE rn = 1 AND length(name) <= 100 AND city IS NOT NULL AND length(city) <= 30)
+SELECT row_number() OVER (ORDER BY customer_id) AS c_id, customer_id, name, city,
+       DATE '2011-05-31' AS valid_from, DATE '2099-12-31' AS valid_to
+FROM kept
+"""
+
+PRODUCT_DIMENSION_INIT_SQL = f"""
+SELECT row_number() OVER (ORDER BY product_id) AS p_id, product_id, product_name, product_number,
+       product_subcategory, product_category, DATE '2011-05-31' AS valid_from, DATE '2099-12-31' AS valid_to
+FROM ({ENRICH_PRODUCT_HIERARCHY_SQL}) e
+WHERE length(product_name) <= 50 AND length(product_number) <= 25
+"""
+
+DATE_DIMENSION_SQL = """
+SELECT CAST(i + 1 AS INTEGER) AS d_id, CAST(DATE '2010-01-01' + CAST(i AS INTEGER) AS DATE) AS calendar_date,
+       dayname(DATE '2010-01-01' + CAST(i AS INTEGER)) AS week_day_name,
+       monthname(DATE '2010-01-01' + CAST(i AS INTEGER)) AS month_name,
+       CAST(dayofweek(DATE '2010-01-01' + CAST(i AS INTEGER)) + 1 AS SMALLINT) AS week_day_number
+FROM range(4096) t(i)
+"""

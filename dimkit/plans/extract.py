@@ -167,3 +167,74 @@ def extract_sales(src: Sources, after: dt.date | None = None, until: dt.date | N
             line_total("unit_price", "order_qty").alias("line_total"),
         )
     )
+
+
+# Reference SQL (DuckDB, source tables as views) stating what the extracts return.
+CUSTOMER_ROWS_SQL = """
+SELECT s.customer_id,
+       p.first_name || ' ' || coalesce(p.middle_name, '') || ' ' || p.last_name AS name,
+       a.city, e.address_id, p.middle_name
+FROM shopper s
+JOIN person p ON p.business_entity_id = s.person_id
+JOIN entity_address e ON e.business_entity_id = s.person_id AND e.address_type_id = 2
+JOIN postal_address a ON a.address_id = e.address_id
+WHERE s.store_id IS NULL
+"""
+
+EXTRACT_CUSTOMERS_SQL = f"SELECT customer_id, name, city FROM ({CUSTOMER_ROWS_SQL}) c"
+
+CUSTOMERS_WITHOUT_MIDDLE_NAME_SQL = (
+    f"SELECT customer_id, name, city FROM ({CUSTOMER_ROWS_SQL}) c WHERE middle_name IS NULL"
+)
+
+CUSTOMERS_WITH_SEVERAL_HOME_ADDRESSES_SQL = """
+SELECT s.customer_id, count(*) AS home_addresses
+FROM shopper s
+JOIN entity_address e ON e.business_entity_id = s.person_id AND e.address_type_id = 2
+WHERE s.store_id IS NULL
+GROUP BY s.customer_id
+HAVING count(*) > 1
+"""
+
+EXTRACT_PRODUCTS_SQL = """
+SELECT product_id, name AS product_name, product_number,
+       CAST(NULL AS VARCHAR) AS product_subcategory, CAST(NULL AS VARCHAR) AS product_category
+FROM product
+"""
+
+ENRICH_PRODUCT_HIERARCHY_SQL = """
+SELECT p.product_id, p.name AS product_name, p.product_number,
+       coalesce(s.name, 'NONE') AS product_subcategory, coalesce(c.name, 'NONE') AS product_category
+FROM product p
+LEFT JOIN product_subcategory s ON s.product_subcategory_id = p.product_subcategory_id
+LEFT JOIN product_category c ON c.product_category_id = s.product_category_id
+"""
+
+CATEGORY_DEFAULT_COUNTS_SQL = f"""
+SELECT 'subcategory' AS level, count(*) FILTER (WHERE product_subcategory = 'NONE') AS none_count, count(*) AS total
+FROM ({ENRICH_PRODUCT_HIERARCHY_SQL}) e
+UNION ALL
+SELECT 'category', count(*) FILTER (WHERE product_category = 'NONE'), count(*)
+FROM ({ENRICH_PRODUCT_HIERARCHY_SQL}) e
+"""
+
+
+def _sale_lines_sql(date_filter: str) -> str:
+    return f"""
+SELECT d.sales_order_id, d.sales_order_detail_id, h.customer_id, d.product_id,
+       CAST(h.order_date AS DATE) AS order_date, d.order_qty,
+       CAST(d.unit_price * d.order_qty AS DECIMAL(19,4)) AS line_total
+FROM order_detail d
+JOIN order_header h ON h.sales_order_id = d.sales_order_id
+WHERE h.online_order_flag AND {date_filter}
+  AND h.customer_id IN (
+      SELECT s.customer_id FROM shopper s
+      WHERE s.store_id IS NULL
+        AND s.person_id IN (SELECT business_entity_id FROM person)
+        AND s.person_id IN (SELECT business_entity_id FROM entity_address WHERE address_type_id = 2))
+"""
+
+
+EXTRACT_SALES_SQL = _sale_lines_sql("CAST(h.order_date AS DATE) <= DATE '2013-12-31'")
+INCREMENTAL_EXTRACT_SQL = _sale_lines_sql("CAST(h.order_date AS DATE) > DATE '2013-12-31'")
+ALL_SALE_LINES_SQL = _sale_lines_sql("TRUE")

@@ -27,12 +27,20 @@ from pyspark.sql import functions as F
 from dimkit.functions.expressions import MONEY, line_total
 from dimkit.plans.dimensions import (
     CALENDAR_DAYS,
+    CUSTOMER_DIMENSION_LOAD_SQL,
+    PRODUCT_DIMENSION_INIT_SQL,
     FIRST_LOAD,
     customer_dimension_rows,
     date_dimension,
     product_dimension_rows,
 )
-from dimkit.plans.extract import eligible_orders, extract_sales, order_lines
+from dimkit.plans.extract import (
+    ALL_SALE_LINES_SQL,
+    EXTRACT_SALES_SQL,
+    eligible_orders,
+    extract_sales,
+    order_lines,
+)
 from dimkit.plans.warehouse import FACT_COLUMNS, Warehouse, new_load_id
 from dimkit.session import OPEN_DATE
 from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
@@ -279,3 +287,42 @@ def staged_keys(src: Sources, customers: DataFrame, products: DataFrame, dates:
 
 def published(facts: DataFrame) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB, source tables as views) for key lookup and the first loads.
+def _keyed_lines_sql(lines_sql: str) -> str:
+    return f"""
+SELECT l.*, cd.c_id, pd.p_id,
+       CASE WHEN l.order_date BETWEEN DATE '2010-01-01' AND DATE '2021-03-19'
+            THEN CAST(date_diff('day', DATE '2010-01-01', l.order_date) + 1 AS INTEGER) END AS d_id
+FROM ({lines_sql}) l
+LEFT JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.customer_id = l.customer_id
+LEFT JOIN ({PRODUCT_DIMENSION_INIT_SQL}) pd ON pd.product_id = l.product_id
+"""
+
+
+LOOKUP_FACT_KEYS_SQL = f"""
+SELECT sales_order_detail_id, customer_id, product_id, order_date, c_id, p_id, d_id
+FROM ({_keyed_lines_sql(EXTRACT_SALES_SQL)}) k
+"""
+
+FAILED_LOOKUP_COUNTS_SQL = f"""
+WITH k AS ({_keyed_lines_sql(EXTRACT_SALES_SQL)})
+SELECT 'c_id' AS key_name, count(*) FILTER (WHERE c_id IS NULL) AS failed FROM k
+UNION ALL SELECT 'p_id', count(*) FILTER (WHERE p_id IS NULL) FROM k
+UNION ALL SELECT 'd_id', count(*) FILTER (WHERE d_id IS NULL) FROM k
+"""
+
+
+def _first_load_facts_sql(lines_sql: str) -> str:
+    return f"""
+SELECT sales_order_id, product_id, customer_id, order_date AS calendar_date, c_id, p_id, d_id,
+       CAST(sum(line_total) AS DECIMAL(19,4)) AS line_total, CAST(sum(order_qty) AS SMALLINT) AS order_qty
+FROM (SELECT DISTINCT * FROM ({_keyed_lines_sql(lines_sql)}) k) d
+WHERE line_total IS NOT NULL AND c_id IS NOT NULL AND p_id IS NOT NULL AND d_id IS NOT NULL
+GROUP BY sales_order_id, product_id, customer_id, order_date, c_id, p_id, d_id
+"""
+
+
+INITIAL_STAR_LOAD_SQL = _first_load_facts_sql(EXTRACT_SALES_SQL)
+FULL_FACT_LOAD_SQL = _first_load_facts_sql(ALL_SALE_LINES_SQL)

@@ -22,8 +22,10 @@ from dimkit.operators import quality
 from dimkit.operators.keys import assign_surrogate_keys
 from dimkit.plans import export, extract, reports, scd2, survey
 from dimkit.plans.dimensions import FIRST_LOAD, product_dimension_rows
+from dimkit.plans.dimensions import CUSTOMER_DIMENSION_LOAD_SQL
 from dimkit.plans.facts import (
     INITIAL_MARK,
+    INITIAL_STAR_LOAD_SQL,
     LoadResult,
     current,
     full_fact_load,
@@ -32,6 +34,7 @@ from dimkit.plans.facts import (
     lookup_keys,
 )
 from dimkit.plans.warehouse import Warehouse, clone_warehouse
+from dimkit.schemas import schema
 from dimkit.session import scratch_path
 from dimkit.sources import sensor, staff
 from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
@@ -579,3 +582,86 @@ def survey_totals(spark: SparkSession, root: str) -> DataFrame:
 def survey_text_count(spark: SparkSession, root: str) -> DataFrame:
     return survey.xml_text_count(sources(spark, root).person, SURVEY_NEEDLES)
 
+
+
+# Reference SQL (DuckDB, source tables as views) for the checks and reports above.
+FACT_GRAIN_DUPLICATES_SQL = f"""
+SELECT sales_order_id, product_id, customer_id, order_date, count(*) AS line_count
+FROM ({extract.EXTRACT_SALES_SQL}) s
+GROUP BY sales_order_id, product_id, customer_id, order_date
+HAVING count(*) > 1
+"""
+
+SURPLUS_FACT_ROWS_SQL = f"""
+SELECT count(*) AS total_rows,
+       count(DISTINCT (customer_id, product_id, order_date, line_total, order_qty)) AS distinct_rows,
+       count(*) - count(DISTINCT (customer_id, product_id, order_date, line_total, order_qty)) AS surplus_rows
+FROM ({extract.EXTRACT_SALES_SQL}) s
+"""
+
+LATE_ROWS_MISSED_BY_MARK_SQL = f"""
+SELECT s.sales_order_id, s.order_date, h.loaded_at, count(*) AS lines
+FROM ({extract.EXTRACT_SALES_SQL}) s
+JOIN order_header h ON h.sales_order_id = s.sales_order_id
+WHERE h.loaded_at >= TIMESTAMP '2014-01-01 00:00:00'
+GROUP BY s.sales_order_id, s.order_date, h.loaded_at
+"""
+
+ORPHAN_DETAIL_ROWS_SQL = """
+SELECT DISTINCT sales_order_detail_id, sales_order_id, product_id, missing_order, missing_product
+FROM (
+    SELECT d.sales_order_detail_id, d.sales_order_id, d.product_id,
+           d.sales_order_id NOT IN (SELECT sales_order_id FROM order_header) AS missing_order,
+           d.product_id NOT IN (SELECT product_id FROM product UNION SELECT product_id FROM product_snapshot)
+               AS missing_product
+    FROM order_detail d) o
+WHERE missing_order OR missing_product
+"""
+
+DUPLICATE_DETAIL_ROWS_SQL = """
+SELECT sales_order_detail_id, count(*) AS copies,
+       count(DISTINCT (sales_order_id, product_id, order_qty, unit_price, unit_price_discount, modified_at)) = 1
+           AS identical
+FROM order_detail
+GROUP BY sales_order_detail_id
+HAVING count(*) > 1
+"""
+
+SNAPSHOT_DUPLICATE_KEYS_SQL = """
+SELECT snapshot_date, product_id, count(*) AS row_count,
+       count(DISTINCT (snapshot_date, product_id, name, product_number, product_subcategory_id, list_price))
+           AS versions
+FROM product_snapshot
+GROUP BY snapshot_date, product_id
+HAVING count(*) > 1
+"""
+
+VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, "
+    f"count(*) AS frequency FROM {table} GROUP BY {column}"
+    for table, columns in PROFILED_COLUMNS.items()
+    for column in columns
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+    f"count(*) FILTER (WHERE {field.name} IS NULL) AS null_count, count(*) AS row_count FROM {table}"
+    for table in SOURCE_SCHEMAS
+    for field in schema(SOURCE_SCHEMAS[table]).fields
+)
+
+SURVEY_TEXT_COUNT_SQL = """
+SELECT 'Bachelors' AS needle, count(*) FILTER (WHERE contains(demographics, 'Bachelors')) AS persons FROM person
+UNION ALL
+SELECT 'Graduate Degree', count(*) FILTER (WHERE contains(demographics, 'Graduate Degree')) FROM person
+"""
+
+CHEAPEST_PURCHASES_SQL = f"""
+WITH f AS ({INITIAL_STAR_LOAD_SQL}),
+cd AS ({CUSTOMER_DIMENSION_LOAD_SQL}),
+r AS (
+    SELECT row_number() OVER (ORDER BY f.line_total, f.customer_id, f.sales_order_id, f.product_id) AS rank,
+           cd.name, cd.city, f.customer_id, f.line_total AS purchase
+    FROM f JOIN cd ON cd.c_id = f.c_id)
+SELECT CAST(rank AS INTEGER) AS rank, name, city, customer_id, purchase FROM r WHERE rank <= 10
+"""

@@ -10,7 +10,7 @@ PROMOTION_FILE_SCHEMA = "PromotionName string, ProductsInPromotion string, Start
 
 def read_promotions(spark: SparkSession, path: str) -> DataFrame:
     """The promotions CSV, first line as header, every field as text."""
-    return spark.read.schema(PROMOTION_FILE_SCHEMA).option("header", True).option("quote", '"').csv(path)
+    return spark.read.schema(PROMOTION_FILE_SCHEMA).option("header", True).option("quote", '"').option("escape", '"').csv(path)
 
 
 def promotion_bridge(promotions: DataFrame) -> DataFrame:
