@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import MONEY, line_total
@@ -170,6 +170,13 @@ class LoadResult:
     mark: dt.date | None
 
 
+def _within_one_month(after: dt.date | None, until: dt.date | None) -> bool:
+    if after is None or until is None:
+        return False
+    first = after + dt.timedelta(days=1)
+    return (first.year, first.month) == (until.year, until.month)
+
+
 def _in_range(wh: Warehouse, after: dt.date | None, until: dt.date | None) -> DataFrame:
     """Stored fact rows dated in ``(after, until]``; the month bound prunes partitions."""
     rows = wh.facts_table()
@@ -180,51 +187,87 @@ def _in_range(wh: Warehouse, after: dt.date | None, until: dt.date | None) -> Da
     return rows
 
 
-def load_facts(
-    wh: Warehouse,
+def stage_lines(
     src: Sources,
-    batch: str,
     customers: DataFrame,
     products: DataFrame,
     dates: DataFrame,
     after: dt.date | None,
     until: dt.date | None,
+) -> DataFrame:
+    """Classified sale lines of ``(after, until]``, frozen by a reliable checkpoint.
+
+    The quarantine and the fact append both read this one frozen result.
+    """
+    return classify_sale_lines(src, customers, products, dates, after, until).checkpoint(eager=True)
+
+
+def append_lines(
+    wh: Warehouse,
+    staged: DataFrame,
+    batch: str,
+    after: dt.date | None,
+    until: dt.date | None,
     advance_to: dt.date | None = None,
     load_id: str | None = None,
 ) -> LoadResult:
-    """Load the sale lines dated in ``(after, until]`` and advance the mark.
+    """Quarantine, merge and append the staged lines dated in ``(after, until]``.
 
-    The new mark is ``advance_to`` when given, else the largest day appended,
-    else the previous mark. Rerunning after a stop appends only the rows
-    missing from the fact table.
+    Rows already in the fact table (a stopped earlier run) are skipped. The
+    new mark is ``advance_to`` when given, else the largest day in the range,
+    else the previous mark; the run's audit row stores it after the append.
+    Row counts are observed while writing, without extra passes.
     """
     load_id = load_id or new_load_id()
-    classified = classify_sale_lines(src, customers, products, dates, after, until).checkpoint(eager=True)
-    rejected = classified.filter(F.col("reason").isNotNull())
-    wh.append_quarantine(
-        rejected.select(F.lit(load_id).alias("load_id"), F.lit(batch).alias("batch"), "*")
-    )
-    merged = merge_to_grain(classified.filter(F.col("reason").isNull()))
+    spark = wh.spark
+    lines = staged
+    if after is not None:
+        lines = lines.filter(F.col("calendar_date") > _d(after))
+    if until is not None:
+        lines = lines.filter(F.col("calendar_date") <= _d(until))
+    # Lines are distinct per (sales_order_id, sales_order_detail_id), and copies
+    # of a detail id share the order, so quarantined rows are distinct detail ids.
+    rejected_seen = Observation("rejected")
+    rejected = lines.filter(F.col("reason").isNotNull()).observe(rejected_seen, F.count(F.lit(1)).alias("n"))
+    wh.append_quarantine(rejected.select(F.lit(load_id).alias("load_id"), F.lit(batch).alias("batch"), "*"))
+    merged = merge_to_grain(lines.filter(F.col("reason").isNull()))
     keys = ["sales_order_id", "product_id"]
     missing = merged.join(_in_range(wh, after, until).select(*keys), keys, "left_anti")
-    n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    wh.append_facts(
-        missing.withColumn("load_id", F.lit(load_id))
-        .withColumn("calendar_month", _month(F.col("calendar_date")))
-        .repartitionByRange(n, "calendar_date", "sales_order_id")
-    )
-    appended = wh.facts([load_id])
-    # The range may already hold rows of a stopped run, so the mark is taken
-    # over the whole range, not over this run's rows alone.
-    stats = _in_range(wh, after, until).agg(
-        F.count_if(F.col("load_id") == load_id).alias("rows"), F.max("calendar_date").alias("last")
-    ).first()
-    quarantined = rejected.agg(F.count_distinct("sales_order_detail_id").alias("n")).first()["n"]
-    mark = advance_to or stats["last"] or after
-    if mark is not None:
-        wh.write_mark(mark, load_id)
-    wh.append_audit(batch, int(stats["rows"]), int(quarantined), load_id)
-    return LoadResult(load_id, batch, appended, int(stats["rows"]), int(quarantined), mark)
+    appended_seen = Observation("appended")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_out = missing.withColumn("load_id", F.lit(load_id)).withColumn("calendar_month", _month(F.col("calendar_date")))
+    if not _within_one_month(after, until):
+        # Range partitioning by day gives each task a few months, so each
+        # month partition gets few, large files.
+        rows_out = rows_out.repartitionByRange(n, "calendar_date", "sales_order_id")
+    # Observed after the range shuffle: its sampling pass must not be counted.
+    wh.append_facts(rows_out.observe(appended_seen, F.count(F.lit(1)).alias("n")))
+    rows = int(appended_seen.get["n"])
+    mark = advance_to
+    if mark is None:
+        # The range may already hold rows of a stopped run, so the mark is
+        # taken over the whole range, not over this run's rows alone.
+        mark = _in_range(wh, after, until).agg(F.max("calendar_date")).first()[0] or after
+    quarantined = int(rejected_seen.get["n"])
+    wh.record_load(batch, rows, quarantined, load_id, mark)
+    return LoadResult(load_id, batch, wh.facts([load_id]), rows, quarantined, mark)
+
+
+def load_facts(
+    wh: Warehouse,
+    src: Sources,
+    batch: str,
+    customers: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
+    after: dt.date | None,
+    until: dt.date | None,
+    advance_to: dt.date | None = None,
+    load_id: str | None = None,
+) -> LoadResult:
+    """Stage the sale lines dated in ``(after, until]`` from the source and append them."""
+    staged = stage_lines(src, customers, products, dates, after, until)
+    return append_lines(wh, staged, batch, after, until, advance_to, load_id)
 
 
 def validate_sources(src: Sources, names: list[str] = SALES_SOURCES) -> None:
@@ -253,18 +296,34 @@ def initial_star_load(
 
 
 def incremental_fact_load(
-    wh: Warehouse, src: Sources, until: dt.date | None = None, batch: str = "incremental"
+    wh: Warehouse,
+    src: Sources,
+    until: dt.date | None = None,
+    batch: str = "incremental",
+    staged: DataFrame | None = None,
 ) -> LoadResult:
     """Append the sale lines after the stored mark, keyed to current dimension versions.
 
     A missing mark loads everything. With ``until`` the run stops at that day
-    and the mark becomes ``until``.
+    and the mark becomes ``until``. ``staged`` may hold lines already
+    classified against the same current dimensions (see
+    :func:`stage_current_lines`), so that a run of many short loads extracts
+    the source once; each run still takes only the lines after its mark.
     """
-    validate_sources(src)
     after = wh.read_mark()
+    if staged is None:
+        validate_sources(src)
+        staged = stage_current_lines(wh, src, after, until)
+    return append_lines(wh, staged, batch, after, until, advance_to=until)
+
+
+def stage_current_lines(
+    wh: Warehouse, src: Sources, after: dt.date | None, until: dt.date | None = None
+) -> DataFrame:
+    """Sale lines of ``(after, until]`` classified against the current dimension versions."""
     customers = current(wh.customer_dim())
     products = current(wh.product_dim())
-    return load_facts(wh, src, batch, customers, products, wh.date_dim(), after, until, advance_to=until)
+    return stage_lines(src, customers, products, wh.date_dim(), after, until)
 
 
 def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD) -> LoadResult:

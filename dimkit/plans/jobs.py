@@ -32,6 +32,7 @@ from dimkit.plans.facts import (
     incremental_fact_load,
     initial_star_load,
     lookup_keys,
+    stage_current_lines,
 )
 from dimkit.plans.warehouse import Warehouse, clone_warehouse
 from dimkit.schemas import schema
@@ -371,10 +372,12 @@ def daily_incremental_replay(spark: SparkSession, root: str, until: dt.date = DA
     base = base_warehouse(spark, root)
     src = sources(spark, root)
     wh = clone_warehouse(base.wh, scratch_path(spark, "daily"))
-    day = wh.read_mark() + dt.timedelta(days=1)
+    mark = wh.read_mark()
+    staged = stage_current_lines(wh, src, mark, until)
+    day = mark + dt.timedelta(days=1)
     load_ids = []
     while day <= until:
-        load_ids.append(incremental_fact_load(wh, src, until=day, batch=f"daily {day}").load_id)
+        load_ids.append(incremental_fact_load(wh, src, until=day, batch=f"daily {day}", staged=staged).load_id)
         day += dt.timedelta(days=1)
     return wh.facts(load_ids)
 

@@ -8,8 +8,8 @@ A warehouse is a folder of Parquet tables::
     d_date/                     date dimension
     f_sales/                    facts, partitioned by calendar_month
     quarantine/                 sale lines a load refused, with a reason
-    mark/                       high-water marks, one row per advance
-    audit/                      one row per load run
+    loads/                      run ledger: one row per load run with its
+                                counts and the high-water mark it stored
 
 Nothing is overwritten in place: every product dimension version goes to a
 new folder, and facts, marks and audit rows are appended, so a job never
@@ -58,9 +58,8 @@ QUARANTINE_SCHEMA = schema(
     "load_id string, batch string, sales_order_detail_id bigint, sales_order_id bigint, product_id bigint, "
     "customer_id bigint, calendar_date date, reason string"
 )
-MARK_SCHEMA = schema("mark date, load_id string, set_at timestamp_ntz")
-AUDIT_SCHEMA = schema(
-    "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string"
+LOADS_SCHEMA = schema(
+    "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string, mark date"
 )
 VERSIONS_SCHEMA = schema("version int, path string, as_of date, written_at timestamp_ntz")
 
@@ -98,8 +97,7 @@ class Warehouse:
         """Create the empty append-only tables (an existing table is left as it is)."""
         self._ensure("f_sales", FACT_SCHEMA, ("calendar_month",))
         self._ensure("quarantine", QUARANTINE_SCHEMA)
-        self._ensure("mark", MARK_SCHEMA)
-        self._ensure("audit", AUDIT_SCHEMA)
+        self._ensure("loads", LOADS_SCHEMA)
         self._ensure("d_product_versions", VERSIONS_SCHEMA)
         return self
 
@@ -186,32 +184,39 @@ class Warehouse:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
     def read_mark(self) -> dt.date | None:
-        """The stored high-water mark; None when no mark was ever stored (a full load)."""
-        row = self._read("mark", MARK_SCHEMA).orderBy(F.col("set_at").desc(), F.col("mark").desc()).first()
+        """The stored high-water mark; None when no run ever stored one (a full load)."""
+        row = (
+            self.loads()
+            .filter(F.col("mark").isNotNull())
+            .orderBy(F.col("logged_at").desc(), F.col("mark").desc())
+            .select("mark")
+            .first()
+        )
         return None if row is None else row["mark"]
 
-    def marks(self) -> DataFrame:
-        return self._read("mark", MARK_SCHEMA)
-
-    def write_mark(self, mark: dt.date, load_id: str) -> None:
-        row = self.spark.createDataFrame([(mark, load_id)], "mark date, load_id string")
-        self._append(row.withColumn("set_at", load_time()), "mark", MARK_SCHEMA)
+    def loads(self) -> DataFrame:
+        """The run ledger: batch, rows loaded, lines quarantined, time, load id and mark."""
+        return self._read("loads", LOADS_SCHEMA)
 
     def audit(self) -> DataFrame:
-        return self._read("audit", AUDIT_SCHEMA)
+        return self.loads().select("batch", "rows_loaded", "quarantined", "logged_at")
+
+    def record_load(self, batch: str, rows_loaded: int, quarantined: int, load_id: str, mark: dt.date | None) -> None:
+        """Append the run's audit row, which also stores its high-water mark.
 
-    def append_audit(self, batch: str, rows_loaded: int, quarantined: int, load_id: str) -> None:
+        Written after the run's facts, so a run that stops earlier leaves the
+        previous mark in force.
+        """
         row = self.spark.createDataFrame(
-            [(batch, rows_loaded, quarantined, load_id)],
-            "batch string, rows_loaded bigint, quarantined bigint, load_id string",
+            [(batch, rows_loaded, quarantined, load_id, mark)],
+            "batch string, rows_loaded bigint, quarantined bigint, load_id string, mark date",
         )
-        self._append(row.withColumn("logged_at", load_time()), "audit", AUDIT_SCHEMA)
-
+        self._append(row.withColumn("logged_at", load_time()), "loads", LOADS_SCHEMA)
 
 def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
     """A new warehouse starting from the state of ``source``.
 
-    Facts, quarantine, marks and audit rows are copied, since later loads
+    Facts, quarantine and the run ledger are copied, since later loads
     append to them. Dimension folders are immutable, so the copy refers to
     them instead of copying.
     """
@@ -219,8 +224,7 @@ def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
     for name, schema, parts in [
         ("f_sales", FACT_SCHEMA, ("calendar_month",)),
         ("quarantine", QUARANTINE_SCHEMA, ()),
-        ("mark", MARK_SCHEMA, ()),
-        ("audit", AUDIT_SCHEMA, ()),
+        ("loads", LOADS_SCHEMA, ()),
         ("d_product_versions", VERSIONS_SCHEMA, ()),
     ]:
         target._append(source._read(name, schema), name, schema, parts)
