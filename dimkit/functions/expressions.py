@@ -89,10 +89,12 @@ def fixed_char(c: ColumnOrName, n: int) -> Column:
 def fold_text(c: ColumnOrName) -> Column:
     """Text with trailing blanks removed and case folded, accents kept.
 
-    Upper-casing before lower-casing maps letters such as 'ß' to 'ss', as
-    Unicode case folding does.
+    Spark lower-cases letter by letter, so the folds that turn one letter
+    into another sequence are added: 'ß' becomes 'ss' and final sigma 'ς'
+    becomes 'σ', as Unicode case folding does.
     """
-    return F.lower(F.upper(F.rtrim(_col(c))))
+    lowered = F.lower(F.rtrim(_col(c)))
+    return F.translate(F.replace(lowered, F.lit("ß"), F.lit("ss")), "ς", "σ")
 
 
 def text_equal_ignoring_case(a: ColumnOrName, b: ColumnOrName) -> Column:

@@ -72,13 +72,14 @@ def unique_per_key(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     A plain left join would repeat the probe rows for such a key; a scalar
     lookup must fail instead.
     """
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), *[F.first(c).alias(c) for c in df.columns if c not in keys])
-    return counted.withColumn(
-        "__rows",
-        F.when(F.col("__rows") > 1, F.raise_error(F.lit(f"{what}: a key matches more than one row"))).otherwise(
-            F.col("__rows")
-        ),
-    ).drop("__rows")
+    counted = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.first(c).alias(c) for c in df.columns if c not in keys]
+    )
+    # A filter predicate, so the optimizer cannot prune the check away.
+    guard = F.when(F.col("__rows") > 1, F.raise_error(F.lit(f"{what}: a key matches more than one row"))).otherwise(
+        F.lit(True)
+    )
+    return counted.filter(guard).drop("__rows")
 
 
 def scalar_lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], value: str, alias: str | None = None) -> DataFrame:

@@ -136,8 +136,11 @@ def apply_snapshot(
     closing = classes.filter(F.col("open_p_id").isNotNull() & F.col("class").isin("changed", "deleted")).select(
         "product_id", "class", "open_from", F.lit(True).alias("__close")
     )
-    marked = dim.join(closing, "product_id", "left")
-    is_target = F.coalesce(F.col("__close"), F.lit(False)) & (F.col("valid_to") == _d(open_date))
+    # The flag is fixed before the update, which changes the valid_to it tests.
+    marked = dim.join(closing, "product_id", "left").withColumn(
+        "__target", F.coalesce(F.col("__close"), F.lit(False)) & (F.col("valid_to") == _d(open_date))
+    )
+    is_target = F.col("__target")
     guarded = F.when(
         is_target & (F.col("valid_from") > end),
         F.raise_error(F.lit("snapshot is not later than the open version it closes")),
