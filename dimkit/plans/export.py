@@ -76,7 +76,7 @@ def cheapest(facts: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     named = best.join(customers.select("c_id", "name", "city"), "c_id")
     return named.select(
         F.col("rank").cast("int"), "name", "city", "customer_id", F.col("line_total").cast("decimal(19,4)").alias("purchase")
-    )
+    ).orderBy("rank")
 
 
 def nest_adjacent(ranked: DataFrame) -> DataFrame:

@@ -80,8 +80,10 @@ def top_customers_by_revenue(facts: DataFrame, customers: DataFrame, k: int = 10
     )
     best = top_k(per_customer, k, [F.col("revenue").desc(), F.col("customer_id").asc()])
     names = customers.select("customer_id", "name").join(best.select("customer_id"), "customer_id", "left_semi")
-    return best.join(names, "customer_id", "left").select(
-        F.col("rank").cast("int"), "customer_id", "name", "revenue", "orders"
+    return (
+        best.join(names, "customer_id", "left")
+        .select(F.col("rank").cast("int"), "customer_id", "name", "revenue", "orders")
+        .orderBy("rank")
     )
 
 
