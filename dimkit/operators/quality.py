@@ -10,7 +10,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+)
 
 
 def count_and_sum(df: DataFrame, cond: Column | None = None, *cols: str) -> DataFrame:
@@ -74,24 +82,37 @@ def value_frequencies(df: DataFrame, table_name: str, cols: Sequence[str]) -> Da
     )
 
 
-def distinct_count_profile(df: DataFrame, table_name: str, exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """The column in a type the HLL sketch accepts (int, bigint, string, binary)."""
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, (IntegerType, LongType, StringType, BinaryType)):
+        return F.col(name)
+    if isinstance(data_type, (ShortType, ByteType)):
+        return F.col(name).cast("int")
+    return F.col(name).cast("string")
+
+
+def distinct_count_profile(df: DataFrame, table_name: str, exact_below: int = 100, lg_k: int = 16) -> DataFrame:
     """Estimated distinct non-NULL values per column, exact for small counts.
 
-    One pass computes HyperLogLog++ estimates for every column. Columns whose
-    estimate could be under ``exact_below`` get an exact count in a second
-    pass over those columns only; their values are few, so the exact distinct
-    aggregation stays small after the map-side combine.
+    One pass builds an HLL sketch per column (relative error about
+    ``1.04 / sqrt(2 ** lg_k)``, 0.4% for the default) with a map-side merge of
+    sketches. Columns whose estimate could be under ``exact_below`` get an
+    exact count in a second pass over those columns only; their values are
+    few, so that aggregation stays small after the map-side combine.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols]).first()
-    margin = int(exact_below * (1 + 6 * rsd)) + 1
-    small = [c for c in cols if est[c] <= margin]
+    est = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(c) for c in cols]
+    ).first()
+    margin = int(exact_below * 1.1) + 1
+    small = [c for c in cols if (est[c] or 0) <= margin]
     exact: dict[str, int] = {}
     if small:
         row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
         exact = {c: row[c] for c in small}
     spark = df.sparkSession
-    rows = [(table_name, c, int(exact.get(c, est[c]))) for c in cols]
+    rows = [(table_name, c, int(exact.get(c, est[c] or 0))) for c in cols]
     return spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")
 
 

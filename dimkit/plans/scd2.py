@@ -55,7 +55,10 @@ def snapshot_keys(src: Sources, snapshot_date: dt.date, max_name: int = MAX_NAME
     Rows are made distinct first; a key with two distinct rows, or a name
     longer than ``max_name``, is held and its values are not used.
     """
-    rows = src.product_snapshot.filter(F.col("snapshot_date") == _d(snapshot_date)).distinct()
+    # Hashing by key first lets the distinct and the per-key aggregation share one shuffle.
+    rows = (
+        src.product_snapshot.filter(F.col("snapshot_date") == _d(snapshot_date)).repartition("product_id").distinct()
+    )
     per_key = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("__versions"),
         F.max(F.length("name")).alias("__longest"),
