@@ -2,6 +2,7 @@
 
 from dimkit.functions.expressions import (
     add_days,
+    collated_compare,
     convert_strict,
     date_parts,
     find_text,
@@ -16,6 +17,7 @@ from dimkit.functions.expressions import (
 
 __all__ = [
     "add_days",
+    "collated_compare",
     "convert_strict",
     "date_parts",
     "find_text",

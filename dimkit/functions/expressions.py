@@ -100,3 +100,11 @@ def fold_text(c: ColumnOrName) -> Column:
 def text_equal_ignoring_case(a: ColumnOrName, b: ColumnOrName) -> Column:
     """NULL-safe equality of two texts compared through :func:`fold_text`."""
     return fold_text(a).eqNullSafe(fold_text(b))
+
+
+def collated_compare(left: ColumnOrName, right: ColumnOrName, collation: str = "UTF8_LCASE_RTRIM") -> Column:
+    """Equality of two texts under one collation, for text from sources with different rules.
+
+    The default ignores case and trailing blanks letter by letter.
+    """
+    return F.collate(_col(left), collation) == F.collate(_col(right), collation)

@@ -22,19 +22,35 @@ _POS = "__key_pos"
 _OFFSET = "__key_offset"
 
 
+# Inputs up to this many rows are numbered in one task; the count is checked first.
+SINGLE_TASK_ROWS = 200_000
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     key: str,
     order: list[str | Column],
     start: int | Column = 0,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1, start + 2, ...`` in ``order``.
 
     ``order`` must be a total order of the rows (a unique business key), or
     rows that tie may swap keys between runs. ``start`` is the largest key
-    already in use, so keys continue across loads.
+    already in use, so keys continue across loads. An input whose counted
+    size is at most ``single_task_rows`` (typical for the keys a snapshot
+    adds) is numbered by one ordered window; larger inputs take the
+    distributed path. Both give every row its position in the sort order.
     """
+    base = F.lit(start) if isinstance(start, int) else start
+    if single_task_rows and df.count() <= single_task_rows:
+        ordered = Window.orderBy(*order)
+        return df.withColumn(key, (base + F.row_number().over(ordered)).cast("bigint"))
+    return _distributed_keys(df, key, order, base, partitions)
+
+
+def _distributed_keys(df: DataFrame, key: str, order: list, base: Column, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,7 +62,6 @@ def assign_surrogate_keys(
     sizes = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    base = F.lit(start) if isinstance(start, int) else start
     # One row per partition: the broadcast side is bounded by the partition count.
     return (
         numbered.join(F.broadcast(offsets), _PART)

@@ -4,9 +4,11 @@ from hypothesis import strategies as st
 from dimkit.operators.keys import assign_surrogate_keys
 
 
-def _keys(spark, ids, partitions, start=0):
+def _keys(spark, ids, partitions, start=0, single_task_rows=0):
     df = spark.createDataFrame([(i,) for i in ids], "business_key bigint").repartition(partitions)
-    out = assign_surrogate_keys(df, "sk", ["business_key"], start=start, partitions=partitions)
+    out = assign_surrogate_keys(
+        df, "sk", ["business_key"], start=start, partitions=partitions, single_task_rows=single_task_rows
+    )
     return {r["business_key"]: r["sk"] for r in out.collect()}
 
 
@@ -31,3 +33,8 @@ def test_keys_do_not_depend_on_partitioning(spark, ids, p1, p2):
     b = _keys(spark, sorted(ids, reverse=True), p2)
     assert a == b
     assert sorted(a.values()) == list(range(1, len(ids) + 1))
+
+
+def test_small_inputs_get_the_same_keys_in_one_task(spark):
+    ids = [5, 1, 99, 42, 7, 3]
+    assert _keys(spark, ids, 3, start=10) == _keys(spark, ids, 3, start=10, single_task_rows=1000)
