@@ -1,19 +1,24 @@
 """Fact loads: key lookup, quarantine, merge to the grain, append, mark, audit.
 
-Plan shape of one load (all line-level work shares one shuffle on
-``sales_order_id``):
+Plan shape of one load:
 
-1. Eligible order headers take ``c_id`` and ``d_id`` first, at order level.
-2. Order lines join their headers on ``sales_order_id``.
+1. Eligible order headers take ``c_id`` and ``d_id`` first, at order level,
+   before meeting the far larger order lines.
+2. Order lines join their headers on ``sales_order_id`` (a broadcast when the
+   filtered headers are small, else a sort-merge join that adaptive execution
+   splits when one order is hot).
 3. Repeated deliveries are removed on ``(sales_order_id,
-   sales_order_detail_id)``, which the join's partitioning already clusters.
-4. ``p_id`` is looked up; lines without price, customer, product or day are
-   quarantined with a reason.
-5. The rest merge per ``(sales_order_id, product_id)``; the same aggregation
+   sales_order_detail_id)``; ``p_id`` is looked up; lines without price,
+   customer, product or day are quarantined with a reason.
+4. The rest merge per ``(sales_order_id, product_id)``; the same aggregation
    checks that the declared grain is unique.
-6. Rows already in the fact table (a stopped earlier run) are skipped with an
+5. Rows already in the fact table (a stopped earlier run) are skipped with an
    anti join restricted to the months the run covers, the rest appended.
-7. Only then the mark advances and an audit row is written.
+6. Only then the run's ledger row, holding the new mark, is written.
+
+Both aggregations are keyed by two columns and combine map-side, so neither
+a product on a third of all lines nor a very large order gathers its rows in
+one task.
 """
 
 from __future__ import annotations
