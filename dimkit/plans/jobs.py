@@ -14,7 +14,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import text_equal_ignoring_case
@@ -315,6 +315,22 @@ def late_rows_missed_by_mark(spark: SparkSession, root: str) -> DataFrame:
     return lines.join(late, "sales_order_id").select("sales_order_id", "order_date", "loaded_at", "lines")
 
 
+def arrival_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per whole days between order date and arrival in the source.
+
+    ``orders_within`` is the running count of orders that arrived at most
+    that many days late: the share a date-based incremental load with that
+    lookback would still catch. The running sum runs over the aggregated
+    lags, one row per distinct lag.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), F.to_date("order_date"))
+    per_lag = sources(spark, root).order_header.groupBy(lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders")
+    )
+    running = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    return per_lag.select("lag_days", "orders", F.sum("orders").over(running).cast("bigint").alias("orders_within"))
+
+
 def orphan_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root)
     orders = src.order_header.select("sales_order_id", F.lit(True).alias("__order"))
@@ -668,3 +684,11 @@ r AS (
     FROM f JOIN cd ON cd.c_id = f.c_id)
 SELECT CAST(rank AS INTEGER) AS rank, name, city, customer_id, purchase FROM r WHERE rank <= 10
 """
+
+ARRIVAL_LAG_PROFILE_SQL = """
+SELECT lag_days, orders, CAST(sum(orders) OVER (ORDER BY lag_days) AS BIGINT) AS orders_within
+FROM (
+    SELECT date_diff('day', CAST(order_date AS DATE), CAST(loaded_at AS DATE)) AS lag_days, count(*) AS orders
+    FROM order_header
+    GROUP BY 1) l
+"""
