@@ -30,10 +30,13 @@ def _d(value: dt.date | str):
     return F.lit(str(value)).cast("date")
 
 
-def split_by_rule(df: DataFrame, violation) -> tuple[DataFrame, DataFrame]:
-    """``(kept, quarantined)`` by a condition that is true for violating rows."""
-    bad = F.coalesce(violation, F.lit(False))
-    return df.filter(~bad), df.filter(bad)
+def split_by_rule(df: DataFrame, rules: list[tuple[str, object]]) -> tuple[DataFrame, DataFrame]:
+    """``(kept, quarantined)``: rows breaking a rule go aside with the first rule's name as ``reason``."""
+    reason = F.lit(None).cast("string")
+    for name, broken in reversed(rules):
+        reason = F.when(F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(reason)
+    marked = df.withColumn("reason", reason)
+    return marked.filter(F.col("reason").isNull()).drop("reason"), marked.filter(F.col("reason").isNotNull())
 
 
 def customer_dimension_rows(src: Sources, valid_from: dt.date = FIRST_LOAD, open_date: str = OPEN_DATE):
@@ -49,10 +52,13 @@ def customer_dimension_rows(src: Sources, valid_from: dt.date = FIRST_LOAD, open
         F.min_by(F.struct("name", "city"), "address_id").alias("__kept")
     )
     flat = one_per_customer.select("customer_id", "__kept.name", "__kept.city")
-    violation = (F.length("name") > CUSTOMER_MAX_LEN["name"]) | F.col("city").isNull() | (
-        F.length("city") > CUSTOMER_MAX_LEN["city"]
-    )
-    kept, quarantined = split_by_rule(flat, violation)
+    rules = [
+        ("name_null", F.col("name").isNull()),
+        ("name_too_long", F.length("name") > CUSTOMER_MAX_LEN["name"]),
+        ("city_null", F.col("city").isNull()),
+        ("city_too_long", F.length("city") > CUSTOMER_MAX_LEN["city"]),
+    ]
+    kept, quarantined = split_by_rule(flat, rules)
     keyed = assign_surrogate_keys(kept, "c_id", ["customer_id"])
     dim = keyed.select(
         "c_id", "customer_id", "name", "city", _d(valid_from).alias("valid_from"), _d(open_date).alias("valid_to")
@@ -67,10 +73,13 @@ def product_dimension_rows(src: Sources, valid_from: dt.date = FIRST_LOAD, open_
     numbers the rest in ``product_id`` order.
     """
     enriched = enrich_product_hierarchy(src)
-    violation = (F.length("product_name") > PRODUCT_MAX_LEN["product_name"]) | (
-        F.length("product_number") > PRODUCT_MAX_LEN["product_number"]
-    )
-    kept, quarantined = split_by_rule(enriched, violation)
+    rules = [
+        ("name_null", F.col("product_name").isNull()),
+        ("name_too_long", F.length("product_name") > PRODUCT_MAX_LEN["product_name"]),
+        ("number_null", F.col("product_number").isNull()),
+        ("number_too_long", F.length("product_number") > PRODUCT_MAX_LEN["product_number"]),
+    ]
+    kept, quarantined = split_by_rule(enriched, rules)
     keyed = assign_surrogate_keys(kept, "p_id", ["product_id"])
     dim = keyed.select(
         "p_id",

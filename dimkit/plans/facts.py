@@ -292,12 +292,15 @@ def initial_star_load(
     """Build the star: write the three dimensions, then load facts up to ``mark``."""
     validate_sources(src)
     wh.create()
-    customers, _ = customer_dimension_rows(src, valid_from)
+    load_id = new_load_id()
+    customers, dropped = customer_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
     customers = wh.write_customer_dim(customers)
-    products, _ = product_dimension_rows(src, valid_from)
+    products, dropped = product_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
     products = wh.write_product_dim(products, valid_from)
     dates = wh.write_date_dim(date_dimension(wh.spark, days=calendar_days))
-    return load_facts(wh, src, "initial", customers, products, dates, None, mark, advance_to=mark)
+    return load_facts(wh, src, "initial", customers, products, dates, None, mark, advance_to=mark, load_id=load_id)
 
 
 def incremental_fact_load(
@@ -338,10 +341,15 @@ def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD
     """
     validate_sources(src)
     wh.create()
-    customers = wh.write_customer_dim(customer_dimension_rows(src, valid_from)[0])
-    products = wh.write_product_dim(product_dimension_rows(src, valid_from)[0], valid_from)
+    load_id = new_load_id()
+    customers, dropped = customer_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
+    customers = wh.write_customer_dim(customers)
+    products, dropped = product_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
+    products = wh.write_product_dim(products, valid_from)
     dates = wh.write_date_dim(date_dimension(wh.spark))
-    return load_facts(wh, src, "full", customers, products, dates, None, None)
+    return load_facts(wh, src, "full", customers, products, dates, None, None, load_id=load_id)
 
 
 def staged_keys(src: Sources, customers: DataFrame, products: DataFrame, dates: DataFrame, **bounds) -> DataFrame:

@@ -56,8 +56,11 @@ def snapshot_keys(src: Sources, snapshot_date: dt.date, max_name: int = MAX_NAME
     longer than ``max_name``, is held and its values are not used.
     """
     # Hashing by key first lets the distinct and the per-key aggregation share one shuffle.
+    # Rows without a key are rejected: they can match no dimension row.
     rows = (
-        src.product_snapshot.filter(F.col("snapshot_date") == _d(snapshot_date)).repartition("product_id").distinct()
+        src.product_snapshot.filter((F.col("snapshot_date") == _d(snapshot_date)) & F.col("product_id").isNotNull())
+        .repartition("product_id")
+        .distinct()
     )
     per_key = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("__versions"),

@@ -8,6 +8,7 @@ A warehouse is a folder of Parquet tables::
     d_date/                     date dimension
     f_sales/                    facts, partitioned by calendar_month
     quarantine/                 sale lines a load refused, with a reason
+    dim_quarantine/             dimension rows a load refused, with a reason
     loads/                      run ledger: one row per load run with its
                                 counts and the high-water mark it stored
 
@@ -61,6 +62,7 @@ QUARANTINE_SCHEMA = schema(
 LOADS_SCHEMA = schema(
     "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string, mark date"
 )
+DIM_QUARANTINE_SCHEMA = schema("load_id string, table_name string, business_key bigint, reason string")
 VERSIONS_SCHEMA = schema("version int, path string, as_of date, written_at timestamp_ntz")
 
 
@@ -97,6 +99,7 @@ class Warehouse:
         """Create the empty append-only tables (an existing table is left as it is)."""
         self._ensure("f_sales", FACT_SCHEMA, ("calendar_month",))
         self._ensure("quarantine", QUARANTINE_SCHEMA)
+        self._ensure("dim_quarantine", DIM_QUARANTINE_SCHEMA)
         self._ensure("loads", LOADS_SCHEMA)
         self._ensure("d_product_versions", VERSIONS_SCHEMA)
         return self
@@ -180,6 +183,22 @@ class Warehouse:
     def append_quarantine(self, rows: DataFrame) -> None:
         self._append(rows, "quarantine", QUARANTINE_SCHEMA)
 
+    def append_dim_quarantine(self, rows: DataFrame, table_name: str, key: str, load_id: str) -> None:
+        """Record dimension rows that broke a declared rule, with the rule as reason."""
+        self._append(
+            rows.select(
+                F.lit(load_id).alias("load_id"),
+                F.lit(table_name).alias("table_name"),
+                F.col(key).alias("business_key"),
+                "reason",
+            ),
+            "dim_quarantine",
+            DIM_QUARANTINE_SCHEMA,
+        )
+
+    def dim_quarantine(self) -> DataFrame:
+        return self._read("dim_quarantine", DIM_QUARANTINE_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
@@ -224,6 +243,7 @@ def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
     for name, schema, parts in [
         ("f_sales", FACT_SCHEMA, ("calendar_month",)),
         ("quarantine", QUARANTINE_SCHEMA, ()),
+        ("dim_quarantine", DIM_QUARANTINE_SCHEMA, ()),
         ("loads", LOADS_SCHEMA, ()),
         ("d_product_versions", VERSIONS_SCHEMA, ()),
     ]:

@@ -88,6 +88,9 @@ def test_initial_load_merges_lines_and_quarantines(spark, world, workdir):
     reasons = {r.sales_order_detail_id: r.reason for r in wh.quarantine().collect()}
     assert reasons == {3: "no_product", 4: "no_price"}
     assert wh.read_mark() == dt.date(2013, 12, 31)
+    assert [(r.table_name, r.business_key, r.reason) for r in wh.dim_quarantine().collect()] == [
+        ("d_product", 708, "name_too_long")
+    ]
     customers = {r.customer_id: (r.name, r.city) for r in wh.customer_dim().collect()}
     # Two home addresses: the smaller address id wins.
     assert customers == {100: ("F1  L1", "Oslo"), 200: ("F2 K L2", "Bergen"), 400: ("F4 Q L4", "Rome")}

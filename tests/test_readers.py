@@ -62,3 +62,13 @@ def test_stage_temp_names_a_frozen_copy(spark):
     df = spark.range(3)
     io.stage_temp(df, "staged_numbers")
     assert spark.table("staged_numbers").count() == 3
+
+
+def test_full_refresh_writes_a_new_location(spark, workdir):
+    import pytest
+
+    first = io.full_refresh(spark.range(3), f"{workdir}/t_v1")
+    second = io.full_refresh(spark.range(5), f"{workdir}/t_v2")
+    assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 5
+    with pytest.raises(Exception):
+        io.full_refresh(spark.range(1), first)
