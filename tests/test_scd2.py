@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dimkit.plans import scd2
@@ -160,3 +162,34 @@ def test_change_list_holds_closed_and_inserted_rows(spark, make_sources, workdir
         (3, "closed", "deleted", end),
         (4, "inserted", "new", OPEN),
     ]
+
+
+NAMES = ["A", "B", "a", "A "]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.dictionaries(st.integers(1, 5), st.sampled_from(NAMES), min_size=1, max_size=5),
+        min_size=1,
+        max_size=3,
+    )
+)
+def test_history_invariants_over_random_snapshots(spark, make_sources, workdir, snaps):
+    days = [dt.date(2012, 1, 1) + dt.timedelta(days=40 * i) for i in range(len(snaps))]
+    rows = [snap(day, pid, name) for day, s in zip(days, snaps) for pid, name in s.items()]
+    root = f"{workdir}/{abs(hash(str(snaps)))}"
+    wh, src, _ = history(spark, make_sources, root, [product(1, "A"), product(2, "B")], rows)
+    dim = wh.product_dim().collect()
+    assert len({r.p_id for r in dim}) == len(dim)
+    by_key = {}
+    for r in dim:
+        assert r.valid_from <= r.valid_to
+        by_key.setdefault(r.product_id, []).append(r)
+    for versions_of_key in by_key.values():
+        spans = sorted((r.valid_from, r.valid_to) for r in versions_of_key)
+        assert sum(1 for _, end in spans if end == OPEN) <= 1
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    last = snaps[-1]
+    current = {r.product_id: r.product_name for r in dim if r.valid_to == OPEN}
+    assert current == last
