@@ -257,6 +257,28 @@ def snapshot_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """List-price changes of each product between consecutive snapshots it appears in.
+
+    The product dimension does not track price, so this reads the snapshots
+    directly. Keys with two distinct rows in a snapshot are left out of that
+    snapshot, as the history does. One row per change: the product, the
+    snapshot date of the new price, the old and new price.
+    """
+    snap = sources(spark, root).product_snapshot.select("snapshot_date", "product_id", "list_price").distinct()
+    single = snap.groupBy("snapshot_date", "product_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("list_price").alias("list_price")
+    ).filter(F.col("__n") == 1)
+    per_product = Window.partitionBy("product_id").orderBy("snapshot_date")
+    with_previous = single.select(
+        "product_id",
+        "snapshot_date",
+        F.lag("list_price").over(per_product).alias("old_price"),
+        F.col("list_price").alias("new_price"),
+    )
+    return with_previous.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
+
+
 # sale lines and facts ----------------------------------------------------------
 
 
@@ -692,3 +714,18 @@ FROM (
     FROM order_header
     GROUP BY 1) l
 """
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH single AS (
+    SELECT snapshot_date, product_id, min(list_price) AS list_price
+    FROM (SELECT DISTINCT snapshot_date, product_id, list_price FROM product_snapshot) d
+    GROUP BY snapshot_date, product_id
+    HAVING count(*) = 1),
+prev AS (
+    SELECT product_id, snapshot_date,
+           lag(list_price) OVER (PARTITION BY product_id ORDER BY snapshot_date) AS old_price,
+           list_price AS new_price
+    FROM single)
+SELECT product_id, snapshot_date, old_price, new_price FROM prev
+WHERE old_price IS NOT NULL AND old_price <> new_price
+"""
