@@ -24,6 +24,7 @@ one task.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -224,7 +225,6 @@ def append_lines(
     Row counts are observed while writing, without extra passes.
     """
     load_id = load_id or new_load_id()
-    spark = wh.spark
     lines = staged
     if after is not None:
         lines = lines.filter(F.col("calendar_date") > _d(after))
@@ -234,7 +234,29 @@ def append_lines(
     # of a detail id share the order, so quarantined rows are distinct detail ids.
     rejected_seen = Observation("rejected")
     rejected = lines.filter(F.col("reason").isNotNull()).observe(rejected_seen, F.count(F.lit(1)).alias("n"))
-    wh.append_quarantine(rejected.select(F.lit(load_id).alias("load_id"), F.lit(batch).alias("batch"), "*"))
+    # The quarantine and the fact append read the same frozen lines and are
+    # independent, so they run as two concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        quarantine_done = pool.submit(
+            wh.append_quarantine, rejected.select(F.lit(load_id).alias("load_id"), F.lit(batch).alias("batch"), "*")
+        )
+        rows = _append_new_facts(wh, lines, after, until, load_id)
+        quarantine_done.result()
+    mark = advance_to
+    if mark is None:
+        # The range may already hold rows of a stopped run, so the mark is
+        # taken over the whole range, not over this run's rows alone.
+        mark = _in_range(wh, after, until).agg(F.max("calendar_date")).first()[0] or after
+    quarantined = int(rejected_seen.get["n"])
+    wh.record_load(batch, rows, quarantined, load_id, mark)
+    return LoadResult(load_id, batch, wh.facts([load_id]), rows, quarantined, mark)
+
+
+def _append_new_facts(
+    wh: Warehouse, lines: DataFrame, after: dt.date | None, until: dt.date | None, load_id: str
+) -> int:
+    """Merge the accepted lines, skip grains already stored, append; returns the rows appended."""
+    spark = wh.spark
     merged = merge_to_grain(lines.filter(F.col("reason").isNull()))
     keys = ["sales_order_id", "product_id"]
     missing = merged.join(_in_range(wh, after, until).select(*keys), keys, "left_anti")
@@ -247,15 +269,7 @@ def append_lines(
         rows_out = rows_out.repartitionByRange(n, "calendar_date", "sales_order_id")
     # Observed after the range shuffle: its sampling pass must not be counted.
     wh.append_facts(rows_out.observe(appended_seen, F.count(F.lit(1)).alias("n")))
-    rows = int(appended_seen.get["n"])
-    mark = advance_to
-    if mark is None:
-        # The range may already hold rows of a stopped run, so the mark is
-        # taken over the whole range, not over this run's rows alone.
-        mark = _in_range(wh, after, until).agg(F.max("calendar_date")).first()[0] or after
-    quarantined = int(rejected_seen.get["n"])
-    wh.record_load(batch, rows, quarantined, load_id, mark)
-    return LoadResult(load_id, batch, wh.facts([load_id]), rows, quarantined, mark)
+    return int(appended_seen.get["n"])
 
 
 def load_facts(
