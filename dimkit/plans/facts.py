@@ -44,10 +44,9 @@ from dimkit.plans.extract import (
     ALL_SALE_LINES_SQL,
     EXTRACT_SALES_SQL,
     eligible_orders,
-    extract_sales,
     order_lines,
 )
-from dimkit.plans.warehouse import FACT_COLUMNS, Warehouse, new_load_id
+from dimkit.plans.warehouse import Warehouse, new_load_id
 from dimkit.session import OPEN_DATE
 from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
 
@@ -366,15 +365,6 @@ def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD
     return load_facts(wh, src, "full", customers, products, dates, None, None, load_id=load_id)
 
 
-def staged_keys(src: Sources, customers: DataFrame, products: DataFrame, dates: DataFrame, **bounds) -> DataFrame:
-    """Staged sale lines (repeats kept) with their surrogate keys, for checks."""
-    return lookup_keys(extract_sales(src, **bounds), customers, products, dates)
-
-
-def published(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_COLUMNS)
-
-
 # Reference SQL (DuckDB, source tables as views) for key lookup and the first loads.
 def _keyed_lines_sql(lines_sql: str) -> str:
     return f"""

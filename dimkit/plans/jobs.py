@@ -21,8 +21,7 @@ from dimkit.functions.expressions import text_equal_ignoring_case
 from dimkit.operators import quality
 from dimkit.operators.keys import assign_surrogate_keys
 from dimkit.plans import export, extract, reports, scd2, survey
-from dimkit.plans.dimensions import FIRST_LOAD, product_dimension_rows
-from dimkit.plans.dimensions import CUSTOMER_DIMENSION_LOAD_SQL
+from dimkit.plans.dimensions import CUSTOMER_DIMENSION_LOAD_SQL, FIRST_LOAD, product_dimension_rows
 from dimkit.plans.facts import (
     INITIAL_MARK,
     INITIAL_STAR_LOAD_SQL,

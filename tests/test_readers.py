@@ -72,3 +72,16 @@ def test_full_refresh_writes_a_new_location(spark, workdir):
     assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 5
     with pytest.raises(Exception):
         io.full_refresh(spark.range(1), first)
+
+
+def test_insert_values_create_table_and_scan(spark, workdir):
+    from dimkit.schemas import schema
+
+    st = schema("id int, text string, last_update timestamp_ntz")
+    path = f"{workdir}/last_update_test"
+    empty = io.create_table(spark, path, st)
+    assert empty.count() == 0 and empty.schema == st
+    rows = tables.insert_values(spark, [(1, "first run", dt.datetime(2020, 1, 1, 8))], st)
+    tables.append_rows(rows.select("text", "id"), path, st)
+    got = io.scan_table(spark, path).collect()
+    assert [tuple(r) for r in got] == [(1, "first run", None)]
