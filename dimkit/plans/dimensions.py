@@ -111,7 +111,7 @@ def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, days: i
     )
 
 
-# Reference SQL (DuckDB, source tables as views) for the first dimension loads;
+# DuckDB SQL over the source tables (registered as views) for the first dimension loads;
 # surrogate keys follow business-key order.
 CUSTOMER_DIMENSION_LOAD_SQL = f"""
 WITH ranked AS (

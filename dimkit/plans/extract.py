@@ -169,7 +169,7 @@ def extract_sales(src: Sources, after: dt.date | None = None, until: dt.date | N
     )
 
 
-# Reference SQL (DuckDB, source tables as views) stating what the extracts return.
+# DuckDB SQL over the source tables (registered as views) stating what the extracts return.
 CUSTOMER_ROWS_SQL = """
 SELECT s.customer_id,
        p.first_name || ' ' || coalesce(p.middle_name, '') || ' ' || p.last_name AS name,

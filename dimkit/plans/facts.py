@@ -365,7 +365,7 @@ def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD
     return load_facts(wh, src, "full", customers, products, dates, None, None, load_id=load_id)
 
 
-# Reference SQL (DuckDB, source tables as views) for key lookup and the first loads.
+# DuckDB SQL over the source tables (registered as views) for key lookup and the first loads.
 def _keyed_lines_sql(lines_sql: str) -> str:
     return f"""
 SELECT l.*, cd.c_id, pd.p_id,

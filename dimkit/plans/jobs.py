@@ -624,7 +624,7 @@ def survey_text_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, source tables as views) for the checks and reports above.
+# DuckDB SQL over the source tables (registered as views) for the checks and reports above.
 FACT_GRAIN_DUPLICATES_SQL = f"""
 SELECT sales_order_id, product_id, customer_id, order_date, count(*) AS line_count
 FROM ({extract.EXTRACT_SALES_SQL}) s

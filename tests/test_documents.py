@@ -21,6 +21,7 @@ def _doc(body, prefix=""):
 
 
 def test_survey_values_first_element_and_rounding(spark):
+    # Made-up survey documents: prefixed, repeated, missing and padded elements.
     docs = [
         _doc("<TotalPurchaseYTD>-0.4</TotalPurchaseYTD><TotalPurchaseYTD>9</TotalPurchaseYTD><Gender>M</Gender>"
              "<YearlyIncome>0-25000</YearlyIncome><Education> Graduate Degree </Education><NumberCarsOwned>2</NumberCarsOwned>"),
