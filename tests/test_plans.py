@@ -36,3 +36,24 @@ def test_heavy_queries_stay_in_the_jvm(spark, data_dir):
         plan = _plan(df)
         for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
             assert bad not in plan
+
+
+READ_ONLY_JOBS = [
+    "extract_customers", "customers_with_several_home_addresses", "enrich_product_hierarchy", "extract_sales",
+    "lookup_fact_keys", "lookup_current_keys", "fact_grain_duplicates", "surplus_fact_rows", "late_rows_missed_by_mark",
+    "orphan_detail_rows", "detect_new_products", "detect_changed_products", "changed_products_ignoring_case",
+    "snapshot_duplicate_keys", "snapshot_change_summary", "null_profile", "failed_lookup_counts",
+    "duplicate_detail_rows", "value_frequencies", "constraint_violations", "category_default_counts",
+    "sensor_conversion_losses", "staff_json_rejects", "staff_json_export", "mark_gap_check", "cheapest_purchases",
+    "cheapest_purchases_json", "revenue_by_category_month", "revenue_by_city", "weekday_sales_profile",
+    "top_customers_by_revenue", "sales_by_product_version", "survey_listing", "survey_totals", "survey_text_count",
+    "arrival_lag_profile", "product_price_changes",
+]
+
+
+def test_no_python_or_cartesian_plans_in_jobs(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for name in READ_ONLY_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, root))
+        for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+            assert bad not in plan, (name, bad)
