@@ -107,3 +107,23 @@ def conversion_losses(lines: DataFrame) -> DataFrame:
         F.col("overflow").cast("bigint"),
         F.col("rejected").cast("bigint").alias("rejected_lines"),
     )
+
+
+# DuckDB SQL over the source tables (registered as views) for the typed readings.
+SENSOR_LOG_IMPORT_SQL = r"""
+WITH f AS (
+    SELECT line_id,
+           list_transform(string_split(line, ';'), lambda x: regexp_replace(x, '^[ \r]+|[ \r]+$', '', 'g')) AS p
+    FROM sensor_lines),
+ok AS (
+    SELECT * FROM f
+    WHERE len(p) = 7
+      AND regexp_matches(p[1], '^[+-]?[0-9]+$') AND TRY_CAST(p[1] AS INTEGER) IS NOT NULL
+      AND regexp_matches(p[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(p[2] AS DATE) IS NOT NULL)
+SELECT line_id, CAST(p[1] AS INTEGER) AS device_number, CAST(p[2] AS DATE) AS reading_date, p[3] AS reading_time,
+       TRY_CAST(replace(replace(p[4], '.', ''), ',', '.') AS DECIMAL(4,2)) AS temperature,
+       TRY_CAST(replace(replace(p[5], '.', ''), ',', '.') AS DECIMAL(4,2)) AS humidity,
+       TRY_CAST(replace(replace(p[6], '.', ''), ',', '.') AS DECIMAL(5,2)) AS co2,
+       TRY_CAST(replace(replace(p[7], '.', ''), ',', '.') AS DECIMAL(4,2)) AS dew_point
+FROM ok
+"""
