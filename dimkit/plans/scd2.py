@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from dimkit.operators.keys import assign_surrogate_keys
 from dimkit.operators.tables import update_where
+from dimkit.plans.dimensions import PRODUCT_DIMENSION_INIT_SQL
 from dimkit.plans.extract import enrich_hierarchy
 from dimkit.plans.warehouse import PRODUCT_DIM_SCHEMA, Warehouse
 from dimkit.session import OPEN_DATE
@@ -260,3 +261,118 @@ def as_of(dim: DataFrame, day: dt.date) -> DataFrame:
 
 def current_rows(dim: DataFrame, open_date: str = OPEN_DATE) -> DataFrame:
     return dim.filter(F.col("valid_to") == _d(open_date))
+
+
+# DuckDB SQL over the source tables (registered as views): the first-load product
+# dimension with the 2014-01-01 snapshot applied. The first load has one open
+# row per key, so no key returns; new keys are numbered before changed ones.
+def _snapshot_apply_sql(initial_sql: str) -> str:
+    return f"""
+WITH init AS ({initial_sql}),
+rows AS (SELECT DISTINCT * FROM product_snapshot WHERE snapshot_date = DATE '2014-01-01' AND product_id IS NOT NULL),
+keys AS (
+    SELECT product_id, count(*) AS versions, max(length(name)) AS longest, min(name) AS name,
+           min(product_number) AS product_number, min(product_subcategory_id) AS sub
+    FROM rows GROUP BY product_id),
+snap AS (
+    SELECT k.product_id, (k.versions > 1 OR k.longest > 50) AS held, k.name AS product_name, k.product_number,
+           coalesce(s.name, 'NONE') AS product_subcategory, coalesce(c.name, 'NONE') AS product_category
+    FROM keys k
+    LEFT JOIN product_subcategory s ON s.product_subcategory_id = k.sub
+    LEFT JOIN product_category c ON c.product_category_id = s.product_category_id),
+classes AS (
+    SELECT coalesce(i.product_id, s.product_id) AS product_id,
+           CASE WHEN s.product_id IS NOT NULL AND s.held THEN 'held'
+                WHEN s.product_id IS NOT NULL AND i.product_id IS NULL THEN 'new'
+                WHEN s.product_id IS NOT NULL AND (i.product_name IS DISTINCT FROM s.product_name
+                    OR i.product_number IS DISTINCT FROM s.product_number
+                    OR i.product_subcategory IS DISTINCT FROM s.product_subcategory
+                    OR i.product_category IS DISTINCT FROM s.product_category) THEN 'changed'
+                WHEN s.product_id IS NOT NULL THEN 'unchanged'
+                ELSE 'deleted' END AS class
+    FROM init i FULL OUTER JOIN snap s ON s.product_id = i.product_id),
+top AS (SELECT max(p_id) AS m FROM init),
+inserted AS (
+    SELECT s.*, c.class,
+           row_number() OVER (ORDER BY CASE WHEN c.class = 'new' THEN 0 ELSE 1 END, s.product_id) AS rn
+    FROM snap s JOIN classes c ON c.product_id = s.product_id
+    WHERE c.class IN ('new', 'changed'))
+SELECT i.p_id, i.product_id, i.product_name, i.product_number, i.product_subcategory, i.product_category,
+       i.valid_from,
+       CASE WHEN c.class IN ('changed', 'deleted') THEN DATE '2013-12-31' ELSE i.valid_to END AS valid_to
+FROM init i JOIN classes c ON c.product_id = i.product_id
+UNION ALL
+SELECT (SELECT m FROM top) + rn, product_id, product_name, product_number, product_subcategory, product_category,
+       DATE '2014-01-01', DATE '2099-12-31'
+FROM inserted
+"""
+
+
+SCD2_SNAPSHOT_APPLY_SQL = _snapshot_apply_sql(PRODUCT_DIMENSION_INIT_SQL)
+
+
+# Snapshot dates after the first load, in the order the history applies them.
+SNAPSHOT_DATES = ["2012-01-01", "2012-07-01", "2013-01-01", "2013-07-01", "2014-01-01", "2014-04-01"]
+
+
+def _history_step_sql(prev: str, day: str) -> str:
+    """DuckDB SQL of one snapshot applied to the dimension named ``prev``."""
+    return f"""(
+    WITH rows AS (SELECT DISTINCT * FROM product_snapshot WHERE snapshot_date = DATE '{day}' AND product_id IS NOT NULL),
+    keys AS (
+        SELECT product_id, count(*) AS versions, max(length(name)) AS longest, min(name) AS name,
+               min(product_number) AS product_number, min(product_subcategory_id) AS sub
+        FROM rows GROUP BY product_id),
+    snap AS (
+        SELECT k.product_id, (k.versions > 1 OR k.longest > 50) AS held, k.name AS product_name, k.product_number,
+               coalesce(s.name, 'NONE') AS product_subcategory, coalesce(c.name, 'NONE') AS product_category
+        FROM keys k
+        LEFT JOIN product_subcategory s ON s.product_subcategory_id = k.sub
+        LEFT JOIN product_category c ON c.product_category_id = s.product_category_id),
+    latest AS (
+        SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY valid_to DESC) AS rn FROM {prev}) r
+        WHERE rn = 1),
+    classes AS (
+        SELECT coalesce(l.product_id, s.product_id) AS product_id,
+               CASE WHEN s.product_id IS NOT NULL AND s.held THEN 'held'
+                    WHEN s.product_id IS NOT NULL AND l.product_id IS NULL THEN 'new'
+                    WHEN s.product_id IS NOT NULL AND l.valid_to = DATE '2099-12-31'
+                         AND l.product_name IS NOT DISTINCT FROM s.product_name
+                         AND l.product_number IS NOT DISTINCT FROM s.product_number
+                         AND l.product_subcategory IS NOT DISTINCT FROM s.product_subcategory
+                         AND l.product_category IS NOT DISTINCT FROM s.product_category THEN 'unchanged'
+                    WHEN s.product_id IS NOT NULL THEN 'changed'
+                    WHEN l.valid_to = DATE '2099-12-31' THEN 'deleted'
+                    ELSE 'absent' END AS class
+        FROM latest l FULL OUTER JOIN snap s ON s.product_id = l.product_id),
+    inserted AS (
+        SELECT s.*, row_number() OVER (ORDER BY CASE WHEN c.class = 'new' THEN 0 ELSE 1 END, s.product_id) AS rn
+        FROM snap s JOIN classes c ON c.product_id = s.product_id
+        WHERE c.class IN ('new', 'changed'))
+    SELECT d.p_id, d.product_id, d.product_name, d.product_number, d.product_subcategory, d.product_category,
+           d.valid_from,
+           CASE WHEN d.valid_to = DATE '2099-12-31' AND c.class IN ('changed', 'deleted')
+                THEN DATE '{day}' - INTERVAL 1 DAY ELSE d.valid_to END::DATE AS valid_to
+    FROM {prev} d JOIN classes c ON c.product_id = d.product_id
+    UNION ALL
+    SELECT (SELECT max(p_id) FROM {prev}) + rn, product_id, product_name, product_number, product_subcategory,
+           product_category, DATE '{day}', DATE '2099-12-31'
+    FROM inserted)"""
+
+
+def _history_sql(initial_sql: str, days: list[str]) -> str:
+    steps = [f"h0 AS ({initial_sql})"]
+    for i, day in enumerate(days, start=1):
+        steps.append(f"h{i} AS {_history_step_sql(f'h{i - 1}', day)}")
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM h{len(days)}"
+
+
+SCD2_HISTORY_REPLAY_SQL = _history_sql(PRODUCT_DIMENSION_INIT_SQL, SNAPSHOT_DATES)
+CURRENT_PRODUCT_DIMENSION_SQL = (
+    f"SELECT * FROM ({SCD2_HISTORY_REPLAY_SQL}) h WHERE valid_to = DATE '2099-12-31'"
+)
+PRODUCT_DIMENSION_AS_OF_SQL = (
+    f"SELECT * FROM ({SCD2_HISTORY_REPLAY_SQL}) h "
+    "WHERE valid_from <= DATE '2013-06-15' AND valid_to >= DATE '2013-06-15'"
+)
