@@ -366,14 +366,14 @@ def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD
 
 
 # DuckDB SQL over the source tables (registered as views) for key lookup and the first loads.
-def _keyed_lines_sql(lines_sql: str) -> str:
+def _keyed_lines_sql(lines_sql: str, products_sql: str = PRODUCT_DIMENSION_INIT_SQL) -> str:
     return f"""
 SELECT l.*, cd.c_id, pd.p_id,
        CASE WHEN l.order_date BETWEEN DATE '2010-01-01' AND DATE '2021-03-19'
             THEN CAST(date_diff('day', DATE '2010-01-01', l.order_date) + 1 AS INTEGER) END AS d_id
 FROM ({lines_sql}) l
 LEFT JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.customer_id = l.customer_id
-LEFT JOIN ({PRODUCT_DIMENSION_INIT_SQL}) pd ON pd.product_id = l.product_id
+LEFT JOIN ({products_sql}) pd ON pd.product_id = l.product_id
 """
 
 
@@ -390,15 +390,16 @@ UNION ALL SELECT 'd_id', count(*) FILTER (WHERE d_id IS NULL) FROM k
 """
 
 
-def _first_load_facts_sql(lines_sql: str) -> str:
+def loaded_facts_sql(lines_sql: str, products_sql: str = PRODUCT_DIMENSION_INIT_SQL) -> str:
+    """DuckDB SQL of the fact rows a load makes from the given sale lines and product keys."""
     return f"""
 SELECT sales_order_id, product_id, customer_id, order_date AS calendar_date, c_id, p_id, d_id,
        CAST(sum(line_total) AS DECIMAL(19,4)) AS line_total, CAST(sum(order_qty) AS SMALLINT) AS order_qty
-FROM (SELECT DISTINCT * FROM ({_keyed_lines_sql(lines_sql)}) k) d
+FROM (SELECT DISTINCT * FROM ({_keyed_lines_sql(lines_sql, products_sql)}) k) d
 WHERE line_total IS NOT NULL AND c_id IS NOT NULL AND p_id IS NOT NULL AND d_id IS NOT NULL
 GROUP BY sales_order_id, product_id, customer_id, order_date, c_id, p_id, d_id
 """
 
 
-INITIAL_STAR_LOAD_SQL = _first_load_facts_sql(EXTRACT_SALES_SQL)
-FULL_FACT_LOAD_SQL = _first_load_facts_sql(ALL_SALE_LINES_SQL)
+INITIAL_STAR_LOAD_SQL = loaded_facts_sql(EXTRACT_SALES_SQL)
+FULL_FACT_LOAD_SQL = loaded_facts_sql(ALL_SALE_LINES_SQL)

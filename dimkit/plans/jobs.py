@@ -21,10 +21,16 @@ from dimkit.functions.expressions import text_equal_ignoring_case
 from dimkit.operators import quality
 from dimkit.operators.keys import assign_surrogate_keys
 from dimkit.plans import export, extract, reports, scd2, survey
-from dimkit.plans.dimensions import CUSTOMER_DIMENSION_LOAD_SQL, FIRST_LOAD, product_dimension_rows
+from dimkit.plans.dimensions import (
+    CUSTOMER_DIMENSION_LOAD_SQL,
+    FIRST_LOAD,
+    PRODUCT_DIMENSION_INIT_SQL,
+    product_dimension_rows,
+)
 from dimkit.plans.facts import (
     INITIAL_MARK,
     INITIAL_STAR_LOAD_SQL,
+    loaded_facts_sql,
     LoadResult,
     current,
     full_fact_load,
@@ -728,3 +734,67 @@ prev AS (
 SELECT product_id, snapshot_date, old_price, new_price FROM prev
 WHERE old_price IS NOT NULL AND old_price <> new_price
 """
+
+# The incremental load keys products to the open versions of the history up to
+# the incremental snapshot; the reports read the initial and incremental facts.
+_HISTORY_TO_INCREMENTAL_SQL = scd2._history_sql(
+    PRODUCT_DIMENSION_INIT_SQL, [d for d in scd2.SNAPSHOT_DATES if d <= INCREMENTAL_SNAPSHOT.isoformat()]
+)
+_OPEN_PRODUCT_KEYS_SQL = (
+    f"SELECT product_id, p_id FROM ({_HISTORY_TO_INCREMENTAL_SQL}) h WHERE valid_to = DATE '2099-12-31'"
+)
+INCREMENTAL_FACT_LOAD_SQL = loaded_facts_sql(extract.INCREMENTAL_EXTRACT_SQL, _OPEN_PRODUCT_KEYS_SQL)
+_ALL_FACTS_SQL = f"({INITIAL_STAR_LOAD_SQL}) UNION ALL ({INCREMENTAL_FACT_LOAD_SQL})"
+
+FACT_TOTALS_SQL = f"""
+SELECT 'initial' AS load, count(*) AS fact_rows, CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,4)) AS line_total_sum,
+       CAST(coalesce(sum(order_qty), 0) AS BIGINT) AS order_qty_sum
+FROM ({INITIAL_STAR_LOAD_SQL}) i
+UNION ALL
+SELECT 'incremental', count(*), CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,4)), CAST(coalesce(sum(order_qty), 0) AS BIGINT)
+FROM ({INCREMENTAL_FACT_LOAD_SQL}) n
+"""
+
+NEXT_HIGH_WATER_MARK_SQL = f"""
+SELECT coalesce(max(calendar_date), DATE '2013-12-31') AS mark FROM ({INCREMENTAL_FACT_LOAD_SQL}) n
+"""
+
+REVENUE_BY_CITY_SQL = f"""
+SELECT cd.city, CAST(sum(f.line_total) AS DECIMAL(38,4)) AS revenue, count(DISTINCT f.customer_id) AS customers,
+       count(*) AS fact_rows
+FROM ({_ALL_FACTS_SQL}) f JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.c_id = f.c_id
+GROUP BY cd.city
+"""
+
+WEEKDAY_SALES_PROFILE_SQL = f"""
+SELECT CAST(dayofweek(f.calendar_date) + 1 AS SMALLINT) AS week_day_number, dayname(f.calendar_date) AS week_day_name,
+       CAST(sum(f.line_total) AS DECIMAL(38,4)) AS revenue, count(DISTINCT f.sales_order_id) AS orders,
+       count(*) AS fact_rows
+FROM ({_ALL_FACTS_SQL}) f
+GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH per AS (
+    SELECT customer_id, CAST(sum(line_total) AS DECIMAL(38,4)) AS revenue, count(DISTINCT sales_order_id) AS orders
+    FROM ({_ALL_FACTS_SQL}) f GROUP BY customer_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_id) AS rank FROM per)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.customer_id, cd.name, r.revenue, r.orders
+FROM ranked r LEFT JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.customer_id = r.customer_id
+WHERE r.rank <= 10
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+SELECT h.product_category, CAST(year(f.calendar_date) AS INTEGER) AS year, CAST(month(f.calendar_date) AS INTEGER) AS month,
+       CAST(sum(f.line_total) AS DECIMAL(38,4)) AS revenue, CAST(sum(f.order_qty) AS BIGINT) AS quantity,
+       count(*) AS fact_rows
+FROM ({_ALL_FACTS_SQL}) f JOIN ({scd2.SCD2_HISTORY_REPLAY_SQL}) h ON h.p_id = f.p_id
+GROUP BY 1, 2, 3
+"""
+
+SALES_BY_PRODUCT_VERSION_SQL = f"""
+SELECT h.product_id, h.valid_from, h.product_name, count(*) AS fact_rows,
+       CAST(sum(f.line_total) AS DECIMAL(38,4)) AS revenue
+FROM ({_ALL_FACTS_SQL}) f JOIN ({scd2.SCD2_HISTORY_REPLAY_SQL}) h ON h.p_id = f.p_id
+GROUP BY 1, 2, 3
+"""
