@@ -376,3 +376,115 @@ PRODUCT_DIMENSION_AS_OF_SQL = (
     f"SELECT * FROM ({SCD2_HISTORY_REPLAY_SQL}) h "
     "WHERE valid_from <= DATE '2013-06-15' AND valid_to >= DATE '2013-06-15'"
 )
+
+
+def _classes_sql(prev: str, day: str, fold: bool = False) -> str:
+    """DuckDB SQL classifying every key of the dimension ``prev`` and the snapshot of ``day``."""
+
+    def eq(a: str, b: str) -> str:
+        if fold:
+            a = f"replace(replace(lower(rtrim({a})), 'ß', 'ss'), 'ς', 'σ')"
+            b = f"replace(replace(lower(rtrim({b})), 'ß', 'ss'), 'ς', 'σ')"
+        return f"{a} IS NOT DISTINCT FROM {b}"
+
+    same = " AND ".join(eq(f"l.{c}", f"s.{c}") for c in TRACKED)
+    return f"""(
+    WITH rows AS (SELECT DISTINCT * FROM product_snapshot WHERE snapshot_date = DATE '{day}' AND product_id IS NOT NULL),
+    keys AS (
+        SELECT product_id, count(*) AS versions, max(length(name)) AS longest, min(name) AS name,
+               min(product_number) AS product_number, min(product_subcategory_id) AS sub
+        FROM rows GROUP BY product_id),
+    snap AS (
+        SELECT k.product_id, (k.versions > 1 OR k.longest > 50) AS held, k.name AS product_name, k.product_number,
+               coalesce(s.name, 'NONE') AS product_subcategory, coalesce(c.name, 'NONE') AS product_category
+        FROM keys k
+        LEFT JOIN product_subcategory s ON s.product_subcategory_id = k.sub
+        LEFT JOIN product_category c ON c.product_category_id = s.product_category_id),
+    latest AS (
+        SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY valid_to DESC) AS rn FROM {prev}) r
+        WHERE rn = 1)
+    SELECT coalesce(l.product_id, s.product_id) AS product_id,
+           CASE WHEN s.product_id IS NOT NULL AND s.held THEN 'held'
+                WHEN s.product_id IS NOT NULL AND l.product_id IS NULL THEN 'new'
+                WHEN s.product_id IS NOT NULL AND l.valid_to = DATE '2099-12-31' AND {same} THEN 'unchanged'
+                WHEN s.product_id IS NOT NULL THEN 'changed'
+                WHEN l.valid_to = DATE '2099-12-31' THEN 'deleted'
+                ELSE 'absent' END AS class,
+           (s.product_id IS NOT NULL AND NOT s.held AND l.product_id IS NOT NULL
+                AND l.valid_to <> DATE '2099-12-31') AS reappeared,
+           CASE WHEN l.valid_to = DATE '2099-12-31' THEN l.p_id END AS open_p_id,
+           CASE WHEN l.valid_to = DATE '2099-12-31' THEN l.valid_from END AS open_from,
+           s.product_name, s.product_number, s.product_subcategory, s.product_category
+    FROM latest l FULL OUTER JOIN snap s ON s.product_id = l.product_id)"""
+
+
+def _history_with(initial_sql: str, days: list[str], tail: str) -> str:
+    steps = [f"h0 AS ({initial_sql})"]
+    for i, day in enumerate(days, start=1):
+        steps.append(f"h{i} AS {_history_step_sql(f'h{i - 1}', day)}")
+    return "WITH " + ",\n".join(steps) + "\n" + tail
+
+
+_BEFORE = SNAPSHOT_DATES[: SNAPSHOT_DATES.index("2014-01-01")]
+_PREV = f"h{len(_BEFORE)}"
+_DETECT = "SELECT product_id, product_name, product_number, product_subcategory, product_category"
+
+DETECT_NEW_PRODUCTS_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL, _BEFORE, f"{_DETECT} FROM {_classes_sql(_PREV, '2014-01-01')} c WHERE class = 'new'"
+)
+DETECT_DELETED_PRODUCTS_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE,
+    f"SELECT open_p_id AS p_id, product_id, open_from AS valid_from FROM {_classes_sql(_PREV, '2014-01-01')} c "
+    "WHERE class = 'deleted'",
+)
+DETECT_CHANGED_PRODUCTS_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE,
+    f"{_DETECT}, reappeared FROM {_classes_sql(_PREV, '2014-01-01')} c WHERE class = 'changed'",
+)
+CHANGED_PRODUCTS_IGNORING_CASE_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE,
+    f"{_DETECT}, reappeared FROM {_classes_sql(_PREV, '2014-01-01', fold=True)} c WHERE class = 'changed'",
+)
+_STEP = f"h{len(_BEFORE) + 1}"
+_DIM = "p_id, product_id, product_name, product_number, product_subcategory, product_category, valid_from, valid_to"
+SCD2_INSERT_NEW_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE + ["2014-01-01"],
+    f"SELECT {_DIM} FROM {_STEP} WHERE valid_from = DATE '2014-01-01' "
+    f"AND product_id NOT IN (SELECT product_id FROM {_PREV})",
+)
+SCD2_EXPIRE_DELETED_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE + ["2014-01-01"],
+    f"SELECT {_DIM} FROM {_STEP} WHERE valid_to = DATE '2013-12-31' AND product_id IN "
+    f"(SELECT product_id FROM {_classes_sql(_PREV, '2014-01-01')} c WHERE class = 'deleted')",
+)
+SCD2_VERSION_CHANGED_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    _BEFORE + ["2014-01-01"],
+    f"SELECT {_DIM} FROM {_STEP} WHERE (valid_to = DATE '2013-12-31' OR valid_from = DATE '2014-01-01') "
+    f"AND product_id IN (SELECT product_id FROM {_classes_sql(_PREV, '2014-01-01')} c WHERE class = 'changed')",
+)
+SNAPSHOT_CHANGE_SUMMARY_SQL = _history_with(
+    PRODUCT_DIMENSION_INIT_SQL,
+    SNAPSHOT_DATES,
+    "\nUNION ALL\n".join(
+        f"SELECT DATE '{day}' AS snapshot_date, count(*) FILTER (WHERE class = 'new') AS new_keys, "
+        "count(*) FILTER (WHERE class = 'deleted') AS deleted_keys, "
+        "count(*) FILTER (WHERE class = 'changed') AS changed_keys, "
+        "count(*) FILTER (WHERE class = 'unchanged') AS unchanged_keys, "
+        f"count(*) FILTER (WHERE class = 'held') AS held_keys FROM {_classes_sql(f'h{i}', day)} c"
+        for i, day in enumerate(SNAPSHOT_DATES)
+    ),
+)
+SURROGATE_KEY_CONTINUATION_SQL = f"""
+WITH init AS ({PRODUCT_DIMENSION_INIT_SQL}),
+rows AS (SELECT DISTINCT * FROM product_snapshot WHERE snapshot_date = DATE '2012-01-01' AND product_id IS NOT NULL),
+keys AS (SELECT product_id FROM rows GROUP BY product_id HAVING count(*) = 1 AND max(length(name)) <= 50),
+new AS (SELECT product_id FROM keys WHERE product_id NOT IN (SELECT product_id FROM product))
+SELECT product_id, (SELECT max(p_id) FROM init) + row_number() OVER (ORDER BY product_id) AS p_id FROM new
+"""
