@@ -798,3 +798,21 @@ SELECT h.product_id, h.valid_from, h.product_name, count(*) AS fact_rows,
 FROM ({_ALL_FACTS_SQL}) f JOIN ({scd2.SCD2_HISTORY_REPLAY_SQL}) h ON h.p_id = f.p_id
 GROUP BY 1, 2, 3
 """
+
+# A day-by-day replay appends exactly the rows of one incremental run, and a
+# restarted load ends with the initial plus one incremental run.
+DAILY_INCREMENTAL_REPLAY_SQL = INCREMENTAL_FACT_LOAD_SQL
+INCREMENTAL_LOAD_RESTART_SQL = (
+    f"SELECT * FROM ({INITIAL_STAR_LOAD_SQL}) i UNION ALL SELECT * FROM ({INCREMENTAL_FACT_LOAD_SQL}) n"
+)
+# The stream loads every sale line of any date against the open versions.
+FACT_STREAM_LOAD_SQL = loaded_facts_sql(extract.ALL_SALE_LINES_SQL, _OPEN_PRODUCT_KEYS_SQL)
+
+LOOKUP_CURRENT_KEYS_SQL = f"""
+SELECT l.sales_order_detail_id, l.customer_id, l.product_id, l.order_date, cd.c_id, pd.p_id,
+       CASE WHEN l.order_date BETWEEN DATE '2010-01-01' AND DATE '2021-03-19'
+            THEN CAST(date_diff('day', DATE '2010-01-01', l.order_date) + 1 AS INTEGER) END AS d_id
+FROM ({extract.INCREMENTAL_EXTRACT_SQL}) l
+LEFT JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.customer_id = l.customer_id
+LEFT JOIN ({_OPEN_PRODUCT_KEYS_SQL}) pd ON pd.product_id = l.product_id
+"""
