@@ -127,3 +127,28 @@ SELECT line_id, CAST(p[1] AS INTEGER) AS device_number, CAST(p[2] AS DATE) AS re
        TRY_CAST(replace(replace(p[7], '.', ''), ',', '.') AS DECIMAL(4,2)) AS dew_point
 FROM ok
 """
+
+# DuckDB SQL over the source tables (registered as views) for the conversion losses.
+SENSOR_CONVERSION_LOSSES_SQL = r"""
+WITH f AS (
+    SELECT list_transform(string_split(line, ';'), lambda x: regexp_replace(x, '^[ \r]+|[ \r]+$', '', 'g')) AS p
+    FROM sensor_lines),
+c AS (
+    SELECT p, (len(p) = 7
+        AND regexp_matches(p[1], '^[+-]?[0-9]+$') AND TRY_CAST(p[1] AS INTEGER) IS NOT NULL
+        AND regexp_matches(p[2], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(p[2] AS DATE) IS NOT NULL) AS ok
+    FROM f),
+cols AS (
+    SELECT 'temperature' AS column_name, 4 AS i, 4 AS prec UNION ALL SELECT 'humidity', 5, 4
+    UNION ALL SELECT 'co2', 6, 5 UNION ALL SELECT 'dew_point', 7, 4),
+v AS (
+    SELECT cols.column_name, c.p[cols.i] AS raw, replace(replace(c.p[cols.i], '.', ''), ',', '.') AS cleaned, cols.prec
+    FROM c, cols WHERE c.ok)
+SELECT column_name,
+       count(*) FILTER (WHERE raw = '') AS blank,
+       count(*) FILTER (WHERE raw <> '' AND TRY_CAST(cleaned AS DECIMAL(38,6)) IS NULL AND TRY_CAST(cleaned AS DOUBLE) IS NULL) AS unreadable,
+       count(*) FILTER (WHERE raw <> '' AND (TRY_CAST(cleaned AS DECIMAL(38,6)) IS NOT NULL OR TRY_CAST(cleaned AS DOUBLE) IS NOT NULL)
+                        AND CASE WHEN prec = 5 THEN TRY_CAST(cleaned AS DECIMAL(5,2)) ELSE TRY_CAST(cleaned AS DECIMAL(4,2)) END IS NULL) AS overflow,
+       (SELECT count(*) FROM c WHERE NOT ok) AS rejected_lines
+FROM v GROUP BY column_name
+"""
