@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.expressions import text_equal_ignoring_case
 from dimkit.operators import quality
 from dimkit.operators.keys import assign_surrogate_keys
-from dimkit.plans import export, extract, reports, scd2, survey
+from dimkit.plans import export, extract, facts, reports, scd2, survey
 from dimkit.plans.dimensions import (
     CUSTOMER_DIMENSION_LOAD_SQL,
     FIRST_LOAD,
@@ -816,3 +816,48 @@ FROM ({extract.INCREMENTAL_EXTRACT_SQL}) l
 LEFT JOIN ({CUSTOMER_DIMENSION_LOAD_SQL}) cd ON cd.customer_id = l.customer_id
 LEFT JOIN ({_OPEN_PRODUCT_KEYS_SQL}) pd ON pd.product_id = l.product_id
 """
+
+
+def _rules_sql(table: str, source: str, not_null: list[str], max_len: dict[str, int], unique: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, 'not_null' AS rule, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM ({source}) t"
+        for c in not_null
+    ]
+    parts += [
+        f"SELECT '{table}', 'max_len', '{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM ({source}) t"
+        for c, n in max_len.items()
+    ]
+    keyed = " AND ".join(f"{c} IS NOT NULL" for c in unique)
+    parts.append(
+        f"SELECT '{table}', 'unique', '{','.join(unique)}', coalesce(sum(n - 1), 0) FROM "
+        f"(SELECT count(*) AS n FROM ({source}) t WHERE {keyed} GROUP BY {', '.join(unique)}) g"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+_STAGED_FACTS_SQL = f"""
+SELECT k.sales_order_id, k.sales_order_detail_id, k.customer_id, k.product_id, k.order_date, k.c_id, k.p_id, k.d_id,
+       k.line_total
+FROM ({facts._keyed_lines_sql(extract.EXTRACT_SALES_SQL)}) k
+"""
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [
+        _rules_sql(
+            "d_customer", extract.EXTRACT_CUSTOMERS_SQL, ["customer_id", "name", "city"],
+            {"name": 100, "city": 30}, ["customer_id"],
+        ),
+        _rules_sql(
+            "d_product", extract.ENRICH_PRODUCT_HIERARCHY_SQL,
+            ["product_id", "product_name", "product_number", "product_subcategory", "product_category"],
+            {"product_name": 50, "product_number": 25, "product_category": 50, "product_subcategory": 50},
+            ["product_id"],
+        ),
+        _rules_sql(
+            "f_sales", _STAGED_FACTS_SQL,
+            ["sales_order_id", "sales_order_detail_id", "customer_id", "product_id", "order_date", "c_id", "p_id",
+             "d_id", "line_total"],
+            {}, ["c_id", "p_id", "d_id", "sales_order_id"],
+        ),
+    ]
+)
