@@ -861,3 +861,24 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+_FAILED = "line_total IS NULL OR c_id IS NULL OR p_id IS NULL OR d_id IS NULL"
+MARK_GAP_CHECK_SQL = f"""
+WITH q AS (
+    SELECT DISTINCT sales_order_id, product_id FROM ({facts._keyed_lines_sql(extract.EXTRACT_SALES_SQL)}) k
+    WHERE {_FAILED}
+    UNION
+    SELECT DISTINCT sales_order_id, product_id
+    FROM ({facts._keyed_lines_sql(extract.INCREMENTAL_EXTRACT_SQL, _OPEN_PRODUCT_KEYS_SQL)}) k
+    WHERE {_FAILED}),
+src AS (SELECT DISTINCT sales_order_id, product_id FROM ({extract.ALL_SALE_LINES_SQL}) l),
+loaded AS (SELECT sales_order_id, product_id, count(*) AS loads FROM ({_ALL_FACTS_SQL}) f GROUP BY 1, 2),
+both_sides AS (
+    SELECT coalesce(s.sales_order_id, l.sales_order_id) AS sales_order_id,
+           coalesce(s.product_id, l.product_id) AS product_id,
+           s.sales_order_id IS NOT NULL AS in_source, coalesce(l.loads, 0) AS loads
+    FROM src s FULL OUTER JOIN loaded l ON l.sales_order_id = s.sales_order_id AND l.product_id = s.product_id)
+SELECT b.sales_order_id, b.product_id, b.in_source, b.loads, q.sales_order_id IS NOT NULL AS quarantined
+FROM both_sides b LEFT JOIN q ON q.sales_order_id = b.sales_order_id AND q.product_id = b.product_id
+WHERE NOT b.in_source OR b.loads <> 1
+"""
