@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, exact_dedup, packing, sharding, simhash
+from dimkit.llm import decontaminate, exact_dedup, language, packing, quality, sharding, simhash, toxicity
+from dimkit.llm.common import fold
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +53,26 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of each document, no shard holding more text than its byte limit."""
     return sharding.shards(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document's text is, by a model trained on the votes of heuristics."""
+    docs = table(spark, root, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document; a third of them are held out from learning."""
+    docs = table(spark, root, "documents")
+    held_out = fold("doc_id", 3) == 1
+    found = language.identify_languages(docs, language.language_samples(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of them are held out from learning."""
+    docs = table(spark, root, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, table(spark, root, "labels").filter(~held_out))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
