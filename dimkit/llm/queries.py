@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, exact_dedup, language, packing, quality, sharding, simhash, toxicity
+from dimkit.llm import decontaminate, exact_dedup, language, mixing, packing, quality, sharding, simhash, toxicity
 from dimkit.llm.common import fold
 
 
@@ -76,3 +76,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, root, "labels").filter(~held_out))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document; a tenth of them are held out from learning."""
+    docs = table(spark, root, "documents").withColumn("held_out", fold("doc_id", 10) == 0)
+    found = mixing.score_texts(docs, "NOT held_out", group_column="lang")
+    return found.withColumn("held_out", fold("doc_id", 10) == 0)
