@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, exact_dedup, language, mixing, packing, quality, sharding, simhash, toxicity
+from dimkit.llm import decontaminate, exact_dedup, language, line_dedup, mixing, packing, quality, sharding, simhash, toxicity
 from dimkit.llm.common import fold
 
 
@@ -83,3 +83,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").withColumn("held_out", fold("doc_id", 10) == 0)
     found = mixing.score_texts(docs, "NOT held_out", group_column="lang")
     return found.withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.repeated_lines(table(spark, root, "documents"))
