@@ -43,8 +43,8 @@ def local_session(cores: int = 8, app_name: str = "dimkit") -> SparkSession:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering the configured one.
 
-    ``spark.checkpoint.dir`` wins. Without it a fresh temporary folder is made,
-    which is only right for a single-machine session.
+    ``spark.checkpoint.dir`` wins. Without it a local session gets a fresh
+    temporary folder; any other session fails, as its executors share no disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="dimkit-ck-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -48,15 +48,15 @@ def test_survey_values_first_element_and_rounding(spark):
 
 def test_adjacent_purchases_of_one_customer_share_an_object(spark):
     ranked = spark.createDataFrame(
-        [(1, "Ed  Adams", "Oslo", 7, Decimal("2.2900")), (2, "Ed  Adams", "Oslo", 7, Decimal("21.4900")),
-         (3, "Bo", None, 8, Decimal("30.0000")), (4, "Ed  Adams", "Oslo", 7, Decimal("40.0000"))],
+        [(1, "Mo  Quist", "Varde", 5, Decimal("6.1500")), (2, "Mo  Quist", "Varde", 5, Decimal("17.8000")),
+         (3, "Bo", None, 8, Decimal("30.0000")), (4, "Mo  Quist", "Varde", 5, Decimal("40.0000"))],
         "rank int, name string, city string, customer_id bigint, purchase decimal(19,4)",
     )
     text = export.nest_adjacent(ranked).first().json
     assert text == (
-        '[{"Name":"Ed  Adams","City":"Oslo","CustomerID":7,"F":[{"Purchase":2.2900},{"Purchase":21.4900}]},'
+        '[{"Name":"Mo  Quist","City":"Varde","CustomerID":5,"F":[{"Purchase":6.1500},{"Purchase":17.8000}]},'
         '{"Name":"Bo","CustomerID":8,"F":[{"Purchase":30.0000}]},'
-        '{"Name":"Ed  Adams","City":"Oslo","CustomerID":7,"F":[{"Purchase":40.0000}]}]'
+        '{"Name":"Mo  Quist","City":"Varde","CustomerID":5,"F":[{"Purchase":40.0000}]}]'
     )
     assert export.nest_adjacent(ranked.limit(0)).first().json is None
 

@@ -15,11 +15,11 @@ def test_sensor_lines_are_typed_or_rejected(spark):
     lines = _lines(
         spark,
         [
-            "DeviceNumber;Date;Time;Temperature;Humidity;CO2;DewPt",
-            "10853910 ;2019-11-08 ;12:47:31 ;67,97 ;50,34 ;874,00 ;48,86 \r",
-            "10853910 ;2019-11-08 ;12:49:31 ;100,10 ;n/a ;1.169,29 ; ",
-            "10853910 ;08-11-2019 ;12:51:31 ;1,00 ;1,00 ;1,00 ;1,00 ",
-            "10853910 ;2019-11-08 ;12:53:31 ;1,00 ;1,00",
+            "unit;day;clock;t;h;c;d",
+            "4402 ;2022-02-27 ;06:10:05 ;21,35 ;40,12 ;512,50 ;7,25 \r",
+            "4402 ;2022-02-27 ;06:12:05 ;130,75 ;n/a ;2.040,00 ; ",
+            "4402 ;27-02-2022 ;06:14:05 ;1,00 ;1,00 ;1,00 ;1,00 ",
+            "4402 ;2022-02-27 ;06:16:05 ;1,00 ;1,00",
             "",
         ],
     )
@@ -27,8 +27,8 @@ def test_sensor_lines_are_typed_or_rejected(spark):
     got = {r.line_id: r for r in readings.collect()}
     assert set(got) == {1, 2}
     first = got[1]
-    assert (first.device_number, first.reading_date, first.reading_time) == (10853910, dt.date(2019, 11, 8), "12:47:31")
-    assert (first.temperature, first.co2, first.dew_point) == (Decimal("67.97"), Decimal("874.00"), Decimal("48.86"))
+    assert (first.device_number, first.reading_date, first.reading_time) == (4402, dt.date(2022, 2, 27), "06:10:05")
+    assert (first.temperature, first.co2, first.dew_point) == (Decimal("21.35"), Decimal("512.50"), Decimal("7.25"))
     second = got[2]
     assert (second.temperature, second.humidity, second.co2, second.dew_point) == (None, None, None, None)
     reasons = {r.line_id: r.reason for r in rejected.collect()}
@@ -74,15 +74,15 @@ def test_promotions_file_becomes_bridge_rows(spark, workdir):
     # A made-up promotions file.
     with open(path, "w", newline="") as f:
         f.write("PromotionName,ProductsInPromotion,StartDate,EndDate\r\n")
-        f.write('Holiday Sale,"3,4,5",18/12/1997 00:00,25/12/1997 00:00\r\n')
-        f.write("Single,7,01/02/1998 00:00,01/02/1998 00:00\r\n")
-        f.write('"Bikes, Road","1,2",05/01/2013 00:00,12/01/2013 00:00\r\n')
+        f.write('Spring Tune-up,"61,14,90",21/03/2016 00:00,02/04/2016 00:00\r\n')
+        f.write("Bell Day,33,09/06/2016 00:00,09/06/2016 00:00\r\n")
+        f.write('"Lamps, Locks","52,8",14/10/2015 00:00,30/10/2015 00:00\r\n')
     got = sorted(tuple(r) for r in promotion_bridge(read_promotions(spark, path)).collect())
     assert got == [
-        ("Bikes, Road", 1, dt.date(2013, 1, 5), dt.date(2013, 1, 12)),
-        ("Bikes, Road", 2, dt.date(2013, 1, 5), dt.date(2013, 1, 12)),
-        ("Holiday Sale", 3, dt.date(1997, 12, 18), dt.date(1997, 12, 25)),
-        ("Holiday Sale", 4, dt.date(1997, 12, 18), dt.date(1997, 12, 25)),
-        ("Holiday Sale", 5, dt.date(1997, 12, 18), dt.date(1997, 12, 25)),
-        ("Single", 7, dt.date(1998, 2, 1), dt.date(1998, 2, 1)),
+        ("Bell Day", 33, dt.date(2016, 6, 9), dt.date(2016, 6, 9)),
+        ("Lamps, Locks", 8, dt.date(2015, 10, 14), dt.date(2015, 10, 30)),
+        ("Lamps, Locks", 52, dt.date(2015, 10, 14), dt.date(2015, 10, 30)),
+        ("Spring Tune-up", 14, dt.date(2016, 3, 21), dt.date(2016, 4, 2)),
+        ("Spring Tune-up", 61, dt.date(2016, 3, 21), dt.date(2016, 4, 2)),
+        ("Spring Tune-up", 90, dt.date(2016, 3, 21), dt.date(2016, 4, 2)),
     ]

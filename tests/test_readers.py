@@ -19,9 +19,9 @@ def test_read_list_decodes_code_page_1252_and_keeps_header(spark, workdir):
 def test_read_delimited_keeps_blanks(spark, workdir):
     path = f"{workdir}/log.txt"
     with open(path, "w", newline="") as f:
-        f.write("10853910 ;2019-11-08 ;12:47:31 \r\n")
+        f.write("left ;two  ; x\r\n")
     row = io.read_delimited(spark, path, ["a", "b", "c"]).first()
-    assert tuple(row) == ("10853910 ", "2019-11-08 ", "12:47:31 ")
+    assert tuple(row) == ("left ", "two  ", " x")
 
 
 def test_read_documents_and_rooted_json(spark, workdir):
