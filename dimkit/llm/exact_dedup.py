@@ -142,12 +142,16 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`exact_duplicates` keeps."""
-    found = exact_duplicates(docs, id_column, text_column)
-    # Rows that agree in id and text are told apart by nothing but their count.
-    keep = found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
-    drop = stored(keep.filter("NOT kept OR copies > 1"), "dropped")
-    mark = docs.select("*", F.sha2(normalised(text_column), 256).alias("__digest"))
-    same = mark[id_column].eqNullSafe(drop["doc_id"]) & (mark["__digest"] == drop["text_sha256"])
-    single = mark.join(drop, same, "left_anti")
-    repeated = mark.join(drop.filter("kept"), same, "left_semi").dropDuplicates([id_column, "__digest"])
-    return single.unionByName(repeated).drop("__digest")
+    found = stored(exact_duplicates(docs, id_column, text_column), "duplicates")
+    ids = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept"))
+    aside = stored(ids.filter("rows > 1 OR NOT kept").select(F.col("doc_id").alias("__id"), "rows"), "set-aside")
+    single = docs.join(aside, docs[id_column].eqNullSafe(aside["__id"]), "left_anti")
+    repeated = aside.filter("rows > 1")
+    if repeated.isEmpty():
+        return single
+    # Rows that share an id are told apart by their texts, and those that agree in both by nothing.
+    again = docs.join(repeated, docs[id_column].eqNullSafe(repeated["__id"]), "left_semi")
+    again = again.withColumn("__digest", F.sha2(normalised(text_column), 256))
+    keep = found.filter("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__text"))
+    kept = again.join(keep, again[id_column].eqNullSafe(keep["__id"]) & (again["__digest"] == keep["__text"]), "left_semi")
+    return single.unionByName(kept.dropDuplicates([id_column, "__digest"]).drop("__digest"))

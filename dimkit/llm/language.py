@@ -60,13 +60,12 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 def phrases(word: str, steps: list[dict[str, int]]) -> int:
     """The number of longest matches that ``word`` consists of; an unknown character is a phrase of its own."""
-    count, state = 1, 0
+    count = state = 0
     for char in word:
         after = steps[state].get(char)
-        if after is None:
-            count += state != 0
+        if after is None or state == 0:  # a new phrase begins
+            count += 1
             after = steps[0].get(char, 0)
-            count += after == 0
         state = after
     return count
 

@@ -149,7 +149,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("removed_lines", i.cast("long"))), "\n")
     return source.join(found, "row", "left").select(
         "doc_id",
-        F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),
         F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
     )

@@ -124,57 +124,65 @@ def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1.0, r
 SCALE = 10.0  # brings shape frequencies to the size that the penalty expects
 
 
-def _described(docs: DataFrame, text_column: str, with_features: bool) -> DataFrame:
+def described(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Votes and shape frequencies of each document, stored, so that texts are read once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_rows(batches):
-            seen = [describe(t) for t in batch.column("text").to_pylist()]
-            votes = pa.array(["".join(map(str, v)) for v, _ in seen])
-            features = pa.array([f.tobytes() if with_features else None for _, f in seen], pa.binary())
-            yield pa.RecordBatch.from_arrays([votes, features], ["votes", "features"])
+            votes, features = zip(*map(describe, batch.column("text").to_pylist()), strict=True)
+            columns = [pa.array("".join(map(str, v)) for v in votes), pa.array(f.tobytes() for f in features)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "votes", "features"])
+
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    kind = docs.schema[id_column].dataType.simpleString()
+    return stored(rows.mapInArrow(run, f"doc_id {kind}, votes string, features binary"), "votes")
 
-    return docs.select(F.col(text_column).alias("text")).mapInArrow(run, "votes string, features binary")
 
+def _matrix(features: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(features), dtype=np.float32).reshape(-1, SHAPES)
 
-def fit_quality(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = SAMPLE_DOCUMENTS
-) -> tuple[np.ndarray, float, np.ndarray]:
+
+def fit_quality(seen: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, float, np.ndarray]:
     """The linear model: weights, intercept and the usual shape frequencies of good text.
 
-    Every document's votes count; about ``sample`` documents fit the model.
+    The votes of every document in ``seen`` (see :func:`described`) count;
+    about ``sample`` documents fit the model.
     """
-    patterns = _described(docs, text_column, False).groupBy("votes").count().orderBy("votes").collect()
+    patterns = seen.groupBy("votes").count().orderBy("votes").collect()
     if not patterns:
         return np.zeros(SHAPES), 0.0, np.zeros(SHAPES)
     votes = np.array([[int(v) for v in r["votes"]] for r in patterns])
     good = dict(zip((r["votes"] for r in patterns), good_probabilities(votes, np.array([r["count"] for r in patterns])), strict=True))
-    drawn = _described(hash_sample(docs, id_column, sample), text_column, True).toPandas()
-    features = np.stack([np.zeros(SHAPES, np.float32), *(np.frombuffer(f, dtype=np.float32) for f in drawn["features"])])
-    target = np.array([0.0, *(good[v] for v in drawn["votes"])])
+    drawn = hash_sample(seen, "doc_id", sample).select("votes", "features").toPandas()
+    features, target = _matrix(drawn["features"]), np.array([good[v] for v in drawn["votes"]])
     usual = target @ features / max(1e-9, float(target @ features[:, :-1].sum(axis=1)))
-    weights, bias = fit_linear(filled(features, usual)[1:] * SCALE, target[1:])
+    weights, bias = fit_linear(filled(features, usual) * SCALE, target)
     return weights * SCALE, bias, usual
 
 
-def score_quality(docs: DataFrame, model: tuple[np.ndarray, float, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``score`` (0 to 1) and ``keep`` (``KEEP_FROM`` or more).
 
-    Texts without words, also NULL, score 0.
+    The model is trained on ``docs`` itself. Texts without words, also NULL,
+    score 0.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    seen = described(docs, id_column, text_column)
+    shipped = docs.sparkSession.sparkContext.broadcast(fit_quality(seen))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias, usual = shipped.value
         for batch in text_rows(batches):
-            features = np.stack([describe(t)[1] for t in batch.column("text").to_pylist()])
-            score = np.where(features.any(axis=1), 1 / (1 + np.exp(-np.clip(filled(features, usual) @ weights + bias, -30, 30))), 0.0)
+            features = _matrix(batch.column("features").to_pylist())
+            score = 1 / (1 + np.exp(-np.clip(filled(features, usual) @ weights + bias, -30, 30)))
+            score = np.where(features.any(axis=1), score, 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(score >= KEEP_FROM)], ["doc_id", "score", "keep"])
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {docs.schema[id_column].dataType.simpleString()}, score double, keep boolean")
+    kind = seen.schema["doc_id"].dataType.simpleString()
+    return seen.select("doc_id", "features").mapInArrow(run, f"doc_id {kind}, score double, keep boolean")
 
 
 def drop_low_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that the model keeps. Rows that repeat an id count as one document."""
-    scored = score_quality(docs, fit_quality(docs, id_column, text_column), id_column, text_column)
+    scored = score_quality(docs, id_column, text_column)
     drop = stored(scored.filter("NOT keep").select(F.col("doc_id").alias("__drop")).distinct(), "low-quality")
     return docs.join(drop, docs[id_column].eqNullSafe(drop["__drop"]), "left_anti")

@@ -57,8 +57,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good each document's text is, by a model trained on the votes of heuristics."""
-    docs = table(spark, root, "documents")
-    return quality.score_quality(docs, quality.fit_quality(docs))
+    return quality.score_quality(table(spark, root, "documents"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
