@@ -1,92 +1,163 @@
 """Remove lines that nearly repeat an earlier line anywhere in the corpus.
 
 Two lines match when the Jaccard similarity of their sets of words is at least
-``SIMILARITY``. The join is exact and meets all such pairs by three filters:
+``SIMILARITY``. The join is exact; these filters lose no such pair:
 
 * prefix: with words in order of rarity, two matching lines share a word among
   the first few of each;
 * length: their numbers of words differ by a fifth at most;
-* position: where the shared word stands, enough words must still follow.
-
-Lines with equal sets count once. A line is removed as soon as one earlier
-match is known, so each line first meets the earliest candidate for each of its
-rare words. Only lines without a match there meet all their candidates. A
-thousand variants of one line thus cost about a thousand comparisons for each
-word, not a million.
+* position: where the shared word stands, enough words must still follow;
+* parity: each of 64 bits says whether an odd number of a line's words falls on
+  it, so two lines differ in no more bits than words.
+
+Lines with equal sets count once. Texts stay where they are: only positions and
+prefixes move, and words are fetched for lines with candidates alone. A line is
+removed as soon as one earlier match is known, so each first meets one earlier
+candidate for each of its rare words, and only lines that these do not settle
+meet the others. A thousand variants of one line thus cost about a thousand
+comparisons for each word, not a million.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimkit.llm.common import shuffle_partitions, stored, text_rows
 
 SIMILARITY = 0.8
 FREQUENT_WORDS = 50_000
+CACHED_WORDS = 300_000
+COUNTED_WORDS = 500_000
 WORD = re.compile(r"[^\W_]+")
+SORTED_ROWS = 100_000
+SET_COLUMNS = "size int, parity long, prefix array<int>"
+
+
+def word_hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) >> 2
+
+
+class _WordNumbers(dict):
+    """Per word a number that identifies it and grows with its frequency: rare words have their hash, frequent ones a rank above all hashes."""
+
+    def __init__(self, frequent: list[int]):
+        super().__init__()
+        self.frequent = {hashed: (1 << 62) + len(frequent) - i for i, hashed in enumerate(frequent)}
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        hashed = word_hash(word)
+        number = self[word] = self.frequent.get(hashed, hashed)
+        return number
 
-def line_words(line: str) -> list[str]:
-    """The distinct words of a line: lower-case runs of letters and digits, sorted."""
-    return sorted(set(WORD.findall(line.lower())))
+    def of_line(self, line: str) -> list[int]:
+        """The distinct words of a line (lower-case runs of letters and digits), rarest first."""
+        return sorted(set(map(self.__getitem__, WORD.findall(line.lower()))))
 
 
-def prefix_size(n: int, similarity: float = SIMILARITY) -> int:
-    return n - int(np.ceil(similarity * n - 1e-9)) + 1
+def prefix_sizes(n: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """How many of its ``n`` words a line must show; none where one word more or less is too much."""
+    return np.where(n < similarity * (n + 1) - 1e-9, 0, n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1)
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(map(word_hash, count), pa.int64()), pa.array(count.values(), pa.int64())], ["word", "n"])
+
+    count = Counter()
     for batch in text_rows(batches, 64):
-        rows = [
-            (row, at, " ".join(words))
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True)
-            for at, line in enumerate((text or "").split("\n"))
-            if (words := line_words(line))
-        ]
-        row, at, words = zip(*rows, strict=True) if rows else ((), (), ())
-        digest = pa.array([xxhash.xxh3_128_digest(w.encode("utf-8", "replace")) for w in words], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(at, pa.int64()), digest, pa.array(words, pa.string())], ["row", "line", "digest", "words"])
+        for text in batch.column("text").to_pylist():
+            count.update(WORD.findall((text or "").lower()))
+        if len(count) > COUNTED_WORDS:
+            yield counted()
+            count.clear()
+    yield counted()
+
+
+def _line_sets(frequent: Broadcast, similarity: float):
+    """Per line with words: where it is, a digest of its set of words, and what the filters need."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _WordNumbers(frequent.value)
+        for batch in text_rows(batches, 64):
+            found = [
+                (i, at, words)
+                for i, text in enumerate(batch.column("text").to_pylist())
+                for at, line in enumerate((text or "").split("\n"))
+                if (words := numbers.of_line(line))
+            ]
+            if not found:
+                continue
+            of, line, sets = zip(*found, strict=True)
+            sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+            starts = np.cumsum(sizes) - sizes
+            words = np.fromiter((w for s in sets for w in s), np.int64, sizes.sum())
+            data = words.tobytes()
+            digests = [xxhash.xxh3_128_digest(data[8 * a : 8 * (a + n)]) for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+            parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
+            shown = prefix_sizes(sizes, similarity)
+            inside = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(shown, sizes)
+            prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(shown)), pa.int32()), pa.array(words[inside].astype(np.int32)))
+            place = [batch.column(c).take(pa.array(of)) for c in ("doc_id", "row")]
+            columns = [*place, pa.array(line, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(parity), prefix]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "digest", "size", "parity", "prefix"])
+
+    return run
 
 
 def _candidates(similarity: float, all_earlier: bool):
-    """Pairs of a set and an earlier one that share a prefix word and pass the length and position filters."""
+    """Pairs of a set and an earlier one that share a prefix word and pass the other filters.
+
+    Either all of them, or per set and word the nearest, with ``more`` where others may follow.
+    """
 
-    def within(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, open_: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for i in np.flatnonzero(open_[1:]) + 1:
-            n, m = sizes[i], sizes[:i]
+    def pairs(word: np.ndarray, ids: np.ndarray, open_: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Compares each row with the one before it, then with the one before that, up to the first row of its word."""
+        first = np.searchsorted(word, word)
+        at = np.flatnonzero(open_)
+        back = 1
+        while len(at := at[at - back >= first[at]]):
+            other = at - back
+            n, m = size[at], size[other]
             need = np.ceil(similarity / (1 + similarity) * (n + m) - 1e-9)
-            left = np.minimum(n - places[i], m - places[:i])
-            fits = np.flatnonzero((left >= need) & (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9))
-            fits = fits if all_earlier else fits[:1]
-            yield np.full(len(fits), ids[i]), ids[fits]
+            fits = np.bitwise_count((parity[at] ^ parity[other]).view(np.uint64)) <= n + m - 2 * need
+            fits &= np.minimum(n - place[at], m - place[other]) >= need
+            # Words are known by 32 bits here, so one set may come twice under one number.
+            fits &= (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9) & (ids[at] != ids[other])
+            yield ids[at[fits]], ids[other[fits]], other[fits] > first[at[fits]]
+            at = at if all_earlier else at[~fits]
+            back += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows come sorted by word and set; the last word of a batch may go on in the next."""
-        names = ("word", "id", "size", "place", "open")
-        held = [np.empty(0, dtype=np.int64)] * len(names)
+        names = ("word", "id", "open", "size", "place", "parity")
+        parts = []
         for batch in _then_none(batches):
-            new = [batch.column(c).to_numpy(zero_copy_only=False) for c in names] if batch is not None else [h[:0] for h in held]
-            rows = [np.concatenate(pair) for pair in zip(held, new, strict=True)]
-            starts = np.flatnonzero(np.concatenate([[True], rows[0][1:] != rows[0][:-1]])) if len(rows[0]) else np.array([0])
-            ends = np.append(starts[1:], len(rows[0]))
-            keep = len(starts) - (batch is not None)
-            later, earlier = [], []
-            for a, b in zip(starts[:keep], ends[:keep], strict=True):
-                if b - a > 1:
-                    for x, y in within(*(r[a:b] for r in rows[1:])):
-                        later.append(x)
-                        earlier.append(y)
-            held = [r[starts[-1] :] for r in rows]
-            if later:
-                pairs = np.unique(np.stack([np.concatenate(later), np.concatenate(earlier)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["later", "earlier"])
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                parts.append([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
+                if sum(len(p[0]) for p in parts) < SORTED_ROWS or parts[0][0][0] == parts[-1][0][-1]:
+                    continue
+            if not parts:
+                continue
+            rows = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            whole = len(rows[0]) if batch is None else np.searchsorted(rows[0], rows[0][-1])
+            parts = [[r[whole:] for r in rows]]
+            found = [np.concatenate(column) for column in zip(*pairs(*(r[:whole] for r in rows)), strict=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["later", "earlier", "more"])
 
     return run
 
@@ -96,15 +167,32 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The later sets of pairs whose words are similar enough."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    needed = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-    words = stored(sets.join(needed, "id", "left_semi").select("id", F.split("words", " ").alias("words")), "line-words")
-    both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
-    shared = F.size(F.array_intersect("a", "b"))
-    similar = shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9
-    return stored(both.filter(similar).select(F.col("later").alias("id")).distinct(), "repeated-lines")
+def _wanted_words(frequent: Broadcast):
+    """The words of the ``wanted`` lines of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _WordNumbers(frequent.value)
+        for batch in text_rows(batches, 64):
+            ids, words = [], []
+            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
+                lines = text.split("\n")
+                ids += [w["id"] for w in wanted]
+                words += [numbers.of_line(lines[w["line"]]) for w in wanted]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["id", "words"])
+
+    return run
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_rows(batches, 64):
+        counts, texts = [], []
+        for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed_lines").to_pylist(), strict=True):
+            lines = [] if text is None else text.split("\n")
+            gone = set(removed)
+            counts.append(len(lines))
+            texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text)
+        columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), batch.column("removed_lines"), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "removed_lines", "text"])
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -115,41 +203,41 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     no lines and stays NULL; rows that repeat an id are taken in input order.
     """
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    lines = source.select("row", "text").mapInArrow(_line_sets, "row long, line long, digest binary, words string")
-    ids = stored(source.select("row", "doc_id"), "line-documents")
+    id_type = T.StructType([T.StructField("doc_id", source.schema["doc_id"].dataType)])
+    schema = lambda ddl: T.StructType([*id_type, *T.StructType.fromDDL(ddl)])
+    counts = source.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = docs.sparkSession.sparkContext.broadcast([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()])
+
+    lines = stored(source.mapInArrow(_line_sets(frequent, similarity), schema(f"row long, line long, digest binary, {SET_COLUMNS}")), "lines")
     # Sets are numbered by their first occurrence, so a smaller number is an earlier line.
-    firsts = lines.join(ids, "row").groupBy("digest").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.first("words").alias("words"))
-    ordered = firsts.repartitionByRange(shuffle_partitions(docs), "first").sortWithinPartitions("first")
-    sets = stored(ordered.select(F.monotonically_increasing_id().alias("id"), "digest", "first", "words"), "line-sets")
-    counts = sets.select(F.explode(F.split("words", " ")).alias("word")).groupBy("word").count()
-    often = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()}
-    frequent = docs.sparkSession.sparkContext.broadcast(often)
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = frequent.value
-        for batch in text_rows(batches, 1000):
-            out = []
-            for number, words in zip(batch.column("id").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                ranked = sorted((count.get(w, 0), xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) >> 1) for w in words.split(" "))
-                out += [(ranked[i][1], number, len(ranked), i) for i in range(prefix_size(len(ranked), similarity))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["word", "id", "size", "place"])
-
-    rows = sets.select("id", "words").mapInArrow(prefixes, "word long, id long, size long, place long")
-    by_word = lambda df: df.repartition(shuffle_partitions(docs), "word").sortWithinPartitions("word", "id")
-    rows = stored(by_word(rows.withColumn("open", F.lit(True))), "line-prefixes")
-    kind = "later long, earlier long"
-    repeated = _verified(by_word(rows).mapInArrow(_candidates(similarity, False), kind), sets, similarity)
-    rest = by_word(rows.join(repeated.withColumn("known", F.lit(True)), "id", "left").select("word", "id", "size", "place", F.col("known").isNull().alias("open")))
-    repeated = repeated.unionByName(_verified(rest.mapInArrow(_candidates(similarity, True), kind), sets, similarity))
-    marked = stored(sets.join(repeated.withColumn("known", F.lit(True)), "id", "left").select("digest", "first.row", "first.line", F.col("known").isNotNull().alias("similar")), "line-marks")
-    # An equal set occurs again, or the set itself has an earlier match.
-    found = lines.select("row", "line", "digest").join(marked.toDF("digest", "first_row", "first_line", "similar"), "digest")
-    found = found.filter("similar OR row != first_row OR line != first_line").groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    parts = F.split("text", "\n")
-    kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("removed_lines", i.cast("long"))), "\n")
-    return source.join(found, "row", "left").select(
-        "doc_id",
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
-        F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),
-        F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
-    )
+    firsts = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "line", "size", "parity", "prefix")).alias("first"))
+    ordered = firsts.select("first.*").repartitionByRange(shuffle_partitions(docs), "doc_id", "row", "line").sortWithinPartitions("doc_id", "row", "line")
+    sets = stored(ordered.select(F.monotonically_increasing_id().alias("id"), "row", "line", "size", "parity", "prefix"), "line-sets")
+    prefixes = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+
+    def similar(rows: DataFrame, all_earlier: bool) -> tuple[DataFrame, DataFrame]:
+        """Sets with an earlier match among their candidates, and all candidate pairs."""
+        by_word = rows.repartition(shuffle_partitions(docs), "word").sortWithinPartitions("word", "id")
+        found = by_word.mapInArrow(_candidates(similarity, all_earlier), "later long, earlier long, more boolean")
+        pairs = stored(found.groupBy("later", "earlier").agg(F.max("more").alias("more")), "line-pairs")
+        needed = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+        wanted = stored(sets.select("id", "row", "line").join(needed, "id").groupBy("row").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), "wanted-lines")
+        words = stored(source.join(wanted, "row").select("text", "wanted").mapInArrow(_wanted_words(frequent), "id long, words array<long>"), "line-words")
+        both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
+        shared = F.size(F.array_intersect("a", "b"))
+        matches = both.filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
+        return stored(matches.select(F.col("later").alias("id")).distinct(), "repeated-lines"), pairs
+
+    repeated, pairs = similar(prefixes.withColumn("open", F.lit(True)), False)
+    unsettled = stored(pairs.filter("more").select(F.col("later").alias("id")).distinct().join(repeated, "id", "left_anti"), "unsettled-lines")
+    their_words = stored(prefixes.join(unsettled, "id", "left_semi").select("word").distinct(), "unsettled-words")
+    again = prefixes.join(their_words, "word", "left_semi").join(unsettled.withColumn("open", F.lit(True)), "id", "left").fillna(False, "open")
+    repeated = repeated.unionByName(similar(again, True)[0])
+
+    # What stays of the lines with words is the first occurrence of each set without an earlier match.
+    kept = sets.join(repeated, "id", "left_anti").select("row", "line", F.lit(True).alias("stays"))
+    places = lines.select("row", "line", F.lit(False).alias("stays")).unionByName(kept)
+    of = lambda stays: F.collect_list(F.when(F.col("stays") == stays, F.col("line")))
+    removed = places.groupBy("row").agg(F.sort_array(F.array_except(of(False), of(True))).alias("removed_lines")).filter(F.size("removed_lines") > 0)
+    marked = source.join(stored(removed, "removed-lines"), "row", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<long>")))
+    return marked.select("doc_id", "text", "removed_lines").mapInArrow(_without_lines, schema("n_lines long, removed_lines array<long>, text string"))
