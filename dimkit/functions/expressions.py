@@ -89,12 +89,14 @@ def fixed_char(c: ColumnOrName, n: int) -> Column:
 def fold_text(c: ColumnOrName) -> Column:
     """Text with trailing blanks removed and case folded, accents kept.
 
-    Spark lower-cases letter by letter, so the folds that turn one letter
-    into another sequence are added: 'ß' becomes 'ss' and final sigma 'ς'
-    becomes 'σ', as Unicode case folding does.
+    Going to upper case and back joins letters that differ in lower case only
+    ('ſ' and 's', 'ß' and 'ss'), as Unicode case folding does. The dotless 'ı'
+    is kept apart from 'i', and final sigma 'ς' becomes 'σ'. Catalyst drops
+    the inner one of two directly nested case conversions; the translation
+    between them prevents that.
     """
-    lowered = F.lower(F.rtrim(_col(c)))
-    return F.translate(F.replace(lowered, F.lit("ß"), F.lit("ss")), "ς", "σ")
+    lowered = F.translate(F.lower(F.rtrim(_col(c))), "ı", "\ue000")
+    return F.translate(F.lower(F.translate(F.upper(lowered), "\ue000", "ı")), "ς", "σ")
 
 
 def text_equal_ignoring_case(a: ColumnOrName, b: ColumnOrName) -> Column:

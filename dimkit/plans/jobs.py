@@ -270,7 +270,7 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     snapshot, as the history does. One row per change: the product, the
     snapshot date of the new price, the old and new price.
     """
-    snap = sources(spark, root).product_snapshot.select("snapshot_date", "product_id", "list_price").distinct()
+    snap = sources(spark, root).product_snapshot.distinct()
     single = snap.groupBy("snapshot_date", "product_id").agg(
         F.count(F.lit(1)).alias("__n"), F.min("list_price").alias("list_price")
     ).filter(F.col("__n") == 1)
@@ -723,7 +723,7 @@ FROM (
 PRODUCT_PRICE_CHANGES_SQL = """
 WITH single AS (
     SELECT snapshot_date, product_id, min(list_price) AS list_price
-    FROM (SELECT DISTINCT snapshot_date, product_id, list_price FROM product_snapshot) d
+    FROM (SELECT DISTINCT * FROM product_snapshot) d
     GROUP BY snapshot_date, product_id
     HAVING count(*) = 1),
 prev AS (

@@ -1,7 +1,7 @@
 """Queries over the XML survey document stored with each person.
 
 The document is parsed once per row with ``from_xml`` against an explicit
-schema (namespace prefixes ignored, surrounding blanks kept). Every element
+schema (elements of other namespaces left out, surrounding blanks kept). Every element
 is read as an array of texts, so a repeated element keeps all its values in
 document order and a missing one is NULL.
 """
@@ -24,13 +24,26 @@ SURVEY_ELEMENTS = [
     "CommuteDistance",
 ]
 SURVEY_XML_SCHEMA = ", ".join(f"{e} array<string>" for e in SURVEY_ELEMENTS)
-XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+NAMESPACE = "urn:example:schemas:individual-survey"
+XML_OPTIONS = {"ignoreNamespace": "false", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+
+
+def _in_namespace(text: Column) -> Column:
+    """The document with plain names for elements of the survey's namespace only.
+
+    Prefixes bound to the namespace are dropped. Where it is not the default,
+    names without a prefix belong to no namespace and are marked first.
+    """
+    uri = rf"""\s*=\s*["']{NAMESPACE}["']"""
+    prefixes = F.array_join(F.regexp_extract_all(text, F.lit(rf"xmlns:([\w.-]+){uri}"), F.lit(1)), "|")
+    marked = F.when(text.rlike(rf"\sxmlns{uri}"), text).otherwise(F.regexp_replace(text, r"<(/?)(?=[\w.-]+[\s/>])", "<$1other."))
+    return F.when(prefixes == "", marked).otherwise(F.regexp_replace(marked, F.concat(F.lit("<(/?)(?:"), prefixes, F.lit("):")), F.lit("<$1")))
 
 
 def parse_survey(person: DataFrame, column: str = "demographics") -> DataFrame:
     """Persons with a document, plus the parsed struct ``survey``."""
     return person.filter(F.col(column).isNotNull()).select(
-        "business_entity_id", "last_name", F.from_xml(F.col(column), SURVEY_XML_SCHEMA, XML_OPTIONS).alias("survey")
+        "business_entity_id", "last_name", F.from_xml(_in_namespace(F.col(column)), SURVEY_XML_SCHEMA, XML_OPTIONS).alias("survey")
     )
 
 
@@ -46,7 +59,7 @@ def xml_exists(element: str, needle: str) -> Column:
 
 def rounded_purchases() -> Column:
     """TotalPurchaseYTD rounded to a whole number, halves away from zero."""
-    return F.round(xml_value("TotalPurchaseYTD").try_cast("decimal(38,10)"), 0).cast("decimal(18,0)")
+    return xml_value("TotalPurchaseYTD").try_cast("decimal(18,0)")
 
 
 def survey_attributes(person: DataFrame) -> DataFrame:

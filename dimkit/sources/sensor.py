@@ -76,6 +76,10 @@ def type_sensor_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings, rejected
 
 
+# A number in plain or exponent form, without words such as NaN or type suffixes.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def conversion_losses(lines: DataFrame) -> DataFrame:
     """Per reading column: fields blank, unreadable as a number, or too large for the type.
 
@@ -89,11 +93,11 @@ def conversion_losses(lines: DataFrame) -> DataFrame:
         raw = _field(i)
         cleaned = F.replace(F.replace(raw, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
         blank = raw == ""
-        is_number = cleaned.try_cast("decimal(38,6)").isNotNull() | cleaned.try_cast("double").isNotNull()
+        is_number = cleaned.rlike(NUMBER)
         fits = cleaned.try_cast(f"decimal({p},{s})").isNotNull()
         aggs += [
             F.count_if(ok & blank).alias(f"{name}_blank"),
-            F.count_if(ok & ~blank & ~is_number).alias(f"{name}_unreadable"),
+            F.count_if(ok & ~blank & ~is_number & ~fits).alias(f"{name}_unreadable"),
             F.count_if(ok & ~blank & is_number & ~fits).alias(f"{name}_overflow"),
         ]
     counted = classified.agg(*aggs)
@@ -146,8 +150,8 @@ v AS (
     FROM c, cols WHERE c.ok)
 SELECT column_name,
        count(*) FILTER (WHERE raw = '') AS blank,
-       count(*) FILTER (WHERE raw <> '' AND TRY_CAST(cleaned AS DECIMAL(38,6)) IS NULL AND TRY_CAST(cleaned AS DOUBLE) IS NULL) AS unreadable,
-       count(*) FILTER (WHERE raw <> '' AND (TRY_CAST(cleaned AS DECIMAL(38,6)) IS NOT NULL OR TRY_CAST(cleaned AS DOUBLE) IS NOT NULL)
+       count(*) FILTER (WHERE raw <> '' AND NOT regexp_matches(cleaned, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')) AS unreadable,
+       count(*) FILTER (WHERE raw <> '' AND regexp_matches(cleaned, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
                         AND CASE WHEN prec = 5 THEN TRY_CAST(cleaned AS DECIMAL(5,2)) ELSE TRY_CAST(cleaned AS DECIMAL(4,2)) END IS NULL) AS overflow,
        (SELECT count(*) FROM c WHERE NOT ok) AS rejected_lines
 FROM v GROUP BY column_name

@@ -46,6 +46,17 @@ def test_survey_values_first_element_and_rounding(spark):
     assert counts == {"Graduate Degree": 3, "IndividualSurvey": 4}
 
 
+def test_survey_elements_of_other_namespaces_do_not_count(spark):
+    # Made-up survey documents that mix namespaces.
+    docs = [
+        f'<IndividualSurvey xmlns="{NS}" xmlns:o="urn:other"><o:Gender>F</o:Gender><Gender>M</Gender><TotalPurchaseYTD>2.49999999999</TotalPurchaseYTD></IndividualSurvey>',
+        f'<s:IndividualSurvey xmlns:s="{NS}"><Gender>F</Gender><s:Gender>M</s:Gender><s:TotalPurchaseYTD>2.5</s:TotalPurchaseYTD></s:IndividualSurvey>',
+        "<IndividualSurvey><Gender>F</Gender></IndividualSurvey>",
+    ]
+    rows = sorted(survey.survey_attributes(_people(spark, docs)).collect())
+    assert [(r.gender, r.total_purchase_ytd) for r in rows] == [("M", 2), ("M", 3), (None, None)]
+
+
 def test_adjacent_purchases_of_one_customer_share_an_object(spark):
     ranked = spark.createDataFrame(
         [(1, "Mo  Quist", "Varde", 5, Decimal("6.1500")), (2, "Mo  Quist", "Varde", 5, Decimal("17.8000")),

@@ -1,4 +1,5 @@
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -61,3 +62,10 @@ def test_case_folding_ignores_case_and_trailing_blanks_not_accents(spark):
     got = [r[0] for r in df.select(text_equal_ignoring_case("a", "b")).collect()]
     assert got == [True, True, False, True, False]
     assert df.select(fold_text(F.lit(" Ab "))).first()[0] == " ab"
+
+
+def test_case_folding_equals_unicode(spark):
+    letters = [chr(c) for c in range(0x20, 0x2000) if chr(c).isalpha() and unicodedata.category(chr(c)) != "Lo" and not 0x13A0 <= c < 0x1400]
+    df = spark.createDataFrame([(c, c.casefold()) for c in letters], "letter string, folded string")
+    assert df.filter(fold_text("letter") != fold_text("folded")).collect() == []
+    assert df.select(fold_text("letter")).distinct().count() == len({c.casefold() for c in letters})

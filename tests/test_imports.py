@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from dimkit.sources import sensor, staff
 from dimkit.sources.promotions import promotion_bridge, read_promotions
 
@@ -69,6 +71,28 @@ def test_staff_documents_are_shredded_and_quarantined(spark):
     assert exported[(0, 1)] == '{"JobTitle":"Buyer","BirthDate":"1980-03-01","MaritalStatus":"M"}'
 
 
+def test_staff_documents_are_read_as_whole_json(spark):
+    # Invented documents; the first three have text after the document.
+    bodies = ['[{"Name": "Pia"}] rest', '[{"Name": "Pia"}]]', '[{"Name": "Pia"}], []', "", '[{"Name": "Pia", "Name": "Ida"}]\r\n', "[]"]
+    rows, rejects = staff.import_staff(_docs(spark, bodies))
+    assert [(r.doc_id, r.name.strip()) for r in rows.collect()] == [(4, "Ida")]
+    assert sorted((r.doc_id, r.reason) for r in rejects.collect()) == [(i, "invalid_json") for i in range(4)]
+
+
+def test_malformed_rooted_file_fails(spark, workdir):
+    with open(f"{workdir}/people.json", "w") as f:
+        f.write('{"people": [{"Name": "Pia" "Age": 3}]}')
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        staff.read_rooted_json(spark, f"{workdir}/people.json", "people", "Name string").collect()
+
+
+def test_only_numbers_overflow(spark):
+    # Made-up readings: words and suffixes that a cast to double would take for numbers.
+    lines = _lines(spark, [f"7 ;2021-05-04 ;10:00:00 ;{t} ;1,00 ;1,00 ;1,00" for t in ("NaN", "Infinity", "5d", "1234,5", "-,5", "")])
+    losses = {r.column_name: (r.blank, r.unreadable, r.overflow) for r in sensor.conversion_losses(lines).collect()}
+    assert losses["temperature"] == (1, 3, 1)
+
+
 def test_promotions_file_becomes_bridge_rows(spark, workdir):
     path = f"{workdir}/promotions.csv"
     # A made-up promotions file.
