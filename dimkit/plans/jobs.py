@@ -44,6 +44,7 @@ from dimkit.schemas import schema
 from dimkit.session import scratch_path
 from dimkit.sources import sensor, staff
 from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
+from dimkit.sources.io import full_refresh
 
 INCREMENTAL_SNAPSHOT = dt.date(2014, 1, 1)
 PREVIOUS_SNAPSHOT = dt.date(2013, 7, 1)
@@ -58,6 +59,7 @@ PROFILED_COLUMNS = {
     "order_header": ["status", "online_order_flag"],
     "entity_address": ["address_type_id"],
 }
+KEPT_PRODUCT_COLUMNS = ["color", "size", "weight", "standard_cost", "sell_start_date", "sell_end_date"]
 DIM_COLUMNS = scd2.DIM_COLUMNS
 DETECT_COLUMNS = ["product_id", *scd2.TRACKED]
 
@@ -284,6 +286,27 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return with_previous.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
 
 
+def product_table_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The product table brought to the newest snapshot: updated, extended and without products that are gone.
+
+    A product with two distinct rows in the snapshot is held: it stays as it
+    is, or stays missing. The new table goes to a new location.
+    """
+    src = sources(spark, root)
+    newest = src.product_snapshot.agg(F.max("snapshot_date")).first()[0]
+    synced = ["name", "product_number", "product_subcategory_id", "list_price"]
+    rows = src.product_snapshot.filter(F.col("snapshot_date") == F.lit(newest)).select("product_id", *synced).distinct()
+    source = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("versions"), F.first(F.struct(*synced)).alias("new"))
+    product = src.product.select("product_id", *synced, *KEPT_PRODUCT_COLUMNS, F.lit(True).alias("present"))
+    single = F.col("versions") == 1
+    table = source.join(product, "product_id", "left").filter(single | F.col("present")).select(
+        "product_id",
+        *[F.when(single, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in synced],
+        *KEPT_PRODUCT_COLUMNS,
+    )
+    return spark.read.schema(table.schema).parquet(full_refresh(table, scratch_path(spark, "product")))
+
+
 # sale lines and facts ----------------------------------------------------------
 
 
@@ -588,6 +611,11 @@ def sensor_log_import(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(sensor.READING_SCHEMA).parquet(f"{out}/readings")
 
 
+def sensor_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When each device logged nothing although readings were due every two minutes."""
+    return sensor.reading_gaps(sensor.type_sensor_log(sources(spark, root).sensor_lines)[0], interval_seconds=120)
+
+
 def sensor_conversion_losses(spark: SparkSession, root: str) -> DataFrame:
     return sensor.conversion_losses(sources(spark, root).sensor_lines)
 
@@ -720,6 +748,19 @@ FROM (
     GROUP BY 1) l
 """
 
+PRODUCT_TABLE_SYNC_SQL = """
+WITH s AS (
+    SELECT DISTINCT product_id, name, product_number, product_subcategory_id, list_price FROM product_snapshot
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM product_snapshot)),
+held AS (SELECT product_id FROM s GROUP BY product_id HAVING count(*) > 1)
+SELECT s.*, p.color, p.size, p.weight, p.standard_cost, p.sell_start_date, p.sell_end_date
+FROM s LEFT JOIN product p USING (product_id) WHERE product_id NOT IN (FROM held)
+UNION ALL
+SELECT product_id, name, product_number, product_subcategory_id, list_price, color, size, weight, standard_cost,
+       sell_start_date, sell_end_date
+FROM product WHERE product_id IN (FROM held)
+"""
+
 PRODUCT_PRICE_CHANGES_SQL = """
 WITH single AS (
     SELECT snapshot_date, product_id, min(list_price) AS list_price

@@ -7,7 +7,7 @@ readings that do not fit their column become NULL and are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import locale_decimal
@@ -113,6 +113,31 @@ def conversion_losses(lines: DataFrame) -> DataFrame:
     )
 
 
+def reading_gaps(readings: DataFrame, interval_seconds: int) -> DataFrame:
+    """Pairs of neighbouring readings of a device that are at least two intervals apart.
+
+    Neighbours are found within each day first and then between the days of a
+    device, so a busy device is spread over as many tasks as it has days.
+    Readings without a valid time of day are left out.
+    """
+    timed = readings.filter(F.col("reading_time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"))
+    clock = F.split("reading_time", ":")
+    second = F.unix_date("reading_date").cast("long") * 86400 + clock[0].cast("int") * 3600 + clock[1].cast("int") * 60 + clock[2].cast("int")
+    instants = timed.select("device_number", F.col("reading_date").alias("day"), second.alias("next")).distinct()
+    in_day = Window.partitionBy("device_number", "day").orderBy("next")
+    within = instants.select("device_number", F.lag("next").over(in_day).alias("last"), "next")
+    days = instants.groupBy("device_number", "day").agg(F.min("next").alias("next"), F.max("next").alias("latest"))
+    between = days.select("device_number", F.lag("latest").over(Window.partitionBy("device_number").orderBy("day")).alias("last"), "next")
+    gaps = within.unionByName(between).filter(F.col("next") - F.col("last") >= 2 * interval_seconds)
+    instant = lambda c: F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {c})")
+    return gaps.select(
+        "device_number",
+        instant("last").alias("last_reading"),
+        instant("next").alias("next_reading"),
+        (F.floor((F.col("next") - F.col("last")) / interval_seconds) - 1).cast("bigint").alias("missing_readings"),
+    )
+
+
 # DuckDB SQL over the source tables (registered as views) for the typed readings.
 SENSOR_LOG_IMPORT_SQL = r"""
 WITH f AS (
@@ -132,6 +157,18 @@ SELECT line_id, CAST(p[1] AS INTEGER) AS device_number, CAST(p[2] AS DATE) AS re
 FROM ok
 """
 
+# DuckDB SQL over the source tables (registered as views) for gaps between readings due every two minutes.
+SENSOR_READING_GAPS_SQL = rf"""
+WITH r AS (
+    SELECT DISTINCT device_number, reading_date + CAST(reading_time AS TIME) AS instant
+    FROM ({SENSOR_LOG_IMPORT_SQL}) i
+    WHERE regexp_matches(reading_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')),
+n AS (SELECT device_number, lag(instant) OVER (PARTITION BY device_number ORDER BY instant) AS last_reading, instant AS next_reading FROM r)
+SELECT device_number, last_reading, next_reading,
+       CAST(date_diff('second', last_reading, next_reading) // 120 - 1 AS BIGINT) AS missing_readings
+FROM n WHERE date_diff('second', last_reading, next_reading) >= 240
+"""
+
 # DuckDB SQL over the source tables (registered as views) for the conversion losses.
 SENSOR_CONVERSION_LOSSES_SQL = r"""
 WITH f AS (
