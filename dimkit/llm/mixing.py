@@ -1,282 +1,356 @@
-"""Score texts by logistic mixing of bit predictors.
-
-The model spells a token byte by byte and bit by bit. For each bit, predictors
-that know the last 1, 2, 3, 4 or 6 bytes of the token look up hashed counts of
-zeros and ones. Their log-odds are mixed with weights that a gate selects by
-the longest context seen before; a refinement stage then corrects the mixed
-probability by what really followed such predictions. Weights and refinements
-are learned online, one batch of tokens after another.
-
-Counts come from every distinct token of the training documents. A token that
-the training documents hold often needs no spelling: its probability there and
-its spelled probability are mixed in turn, with the share of new tokens
-estimated from the tokens seen once. The bits per byte of a text follow from
-its score.
-
-A document mixes whole models in the same way: token frequencies are kept for
-each of the largest groups of training documents (such as languages), and for
-texts that repeat their words; as a text goes on, the models that foretold it
-best gain weight. Since this mixture has a closed form, a token's score under
-each model does not depend on its neighbours, and each distinct token is scored
-once. Frequent tokens, ``FREQUENT`` at most, travel to the executors;
-the others, none of which is frequent, are joined.
+"""Score texts by context mixing: how many bits a compressor would need for them.
+
+A text is read byte by byte and bit by bit. For each bit, predictors that know
+the last 1, 2, 3, 4 or 6 bytes, or the word so far, look up how often zeros and
+ones followed in the training documents; one more foretells that the text
+repeats itself. Their log-odds are mixed with weights that the longest known
+context selects. The weights adapt along each text and start from what all
+training documents taught.
+
+The counts are a table keyed by context and next byte, which grows with the
+corpus. Documents are taken in chunks. Each chunk asks once for every distinct
+key in it, and the answers travel back to its texts. Keys and answers are
+packed, thousands to a row.
+
+What a training document added to the counts must not foretell it, so one
+occurrence is taken off when it is scored: its bits compare with those of new
+documents.
 """
 
 from __future__ import annotations
 
+import functools
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.common import hash_sample, stored, text_rows
+from dimkit.llm.common import shuffle_partitions, stored, text_rows
 
 ORDERS = (1, 2, 3, 4, 6)
-SLOT_BITS = 18
-SLOTS = 1 << SLOT_BITS
-CHUNKS = 64
-FREQUENT = 20_000
-SAMPLE_TOKENS = 100_000
-HELD_TOKENS = 200_000
-END = "\n"  # the token after a text's last word
-GROUPS = 4  # groups of training documents with frequencies of their own; the others share one
-REPEAT_RATES = (0.002, 0.1, 0.9)  # chances that a word repeats the one before it
-STEPS = 24  # refinement cells between log-odds of -12 and 12
-RATE = 0.02
-
-
-def tokens(text: str | None) -> tuple[Counter, Counter]:
-    """The tokens of a text (words with A-Z in lower case, and one end), and those that repeat the one before."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    counts = Counter(words)
-    counts[END.encode()] = 1
-    return counts, Counter(a for a, b in zip(words, words[1:], strict=False) if a == b)
-
-
-def bits_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each bit that spells the words and their ends: word number, bit, node in its byte, slot per order."""
-    flat = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 1 for w in words])
-    owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    history = np.zeros(len(flat), dtype=np.uint64)
-    shifts = np.arange(7, -1, -1).astype(np.uint64)
-    bit = (flat[:, None] >> shifts & np.uint64(1)).astype(np.int8)
-    node = (np.uint64(256) | flat)[:, None] >> (shifts + np.uint64(1))
-    slots = np.empty((len(ORDERS), len(flat), 8), dtype=np.int32)
-    for back in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(flat), dtype=np.uint64)
-        before[back:] = flat[:-back] if back < len(flat) else 0
-        history |= np.where(place >= back, before, 0).astype(np.uint64) << np.uint64(8 * (back - 1))
-        if back in ORDERS:
-            context = (history * np.uint64(0x9E3779B97F4A7C15 + 2 * back)) ^ (history >> np.uint64(29))
-            mixed = (context[:, None] + node * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xFF51AFD7ED558CCD)
-            slots[ORDERS.index(back)] = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-    return np.repeat(owner, 8), bit.ravel(), node.ravel().astype(np.int16), slots.reshape(len(ORDERS), -1)
-
-
-class Mixer:
-    """Counts of zeros and ones (order x slot x 2), with the weights and refinements learned over them."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.full((len(ORDERS) + 1, len(ORDERS)), 0.4)
-        centres = 1 / (1 + np.exp(-np.linspace(-12, 12, STEPS + 1)))
-        self.refined = np.tile(centres, (256, 1))
-
-    def _mix(self, bit, node, slots, leave_out: bool) -> tuple[np.ndarray, ...]:
-        inputs, gate = np.empty(slots.shape), np.zeros(len(bit), dtype=np.int64)
-        for i, slot in enumerate(slots):
-            zeros, ones = self.counts[i, slot, 0], self.counts[i, slot, 1]
-            if leave_out:  # what a token added to the counts itself must not predict it
-                zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0)
-            inputs[i] = np.log((ones + 0.2) / (zeros + 0.2))
-            gate[zeros + ones > 0] = i + 1
-        logit = np.clip(np.einsum("ib,bi->b", inputs, self.weights[gate]), -11.9, 11.9)
-        cell = (logit + 12) * STEPS / 24
-        low = cell.astype(np.int64)
-        part = cell - low
-        better = self.refined[node, low] * (1 - part) + self.refined[node, low + 1] * part
-        return inputs, gate, logit, low + (part > 0.5), better
-
-    def learn(self, words: list[bytes], batch: int = 500) -> None:
-        for start in range(0, len(words), batch):
-            _, bit, node, slots = bits_of(words[start : start + batch])
-            inputs, gate, logit, near, _ = self._mix(bit, node, slots, True)
-            error = bit - 1 / (1 + np.exp(-logit))
-            for g in range(len(self.weights)):
-                at = gate == g
-                if at.any():
-                    self.weights[g] += RATE * (inputs[:, at] @ error[at]) / np.sqrt(at.sum())
-            seen = np.bincount(node * (STEPS + 1) + near, minlength=self.refined.size).reshape(self.refined.shape)
-            ones = np.bincount(node * (STEPS + 1) + near, bit, minlength=self.refined.size).reshape(self.refined.shape)
-            self.refined += (ones - seen * self.refined) / (seen + 50)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability that each word is spelled so, with its end."""
-        out = np.empty(len(words))
-        for start in range(0, len(words), 2000):
-            part = words[start : start + 2000]
-            owner, bit, node, slots = bits_of(part)
-            _, _, logit, _, better = self._mix(bit, node, slots, False)
-            one = np.clip((1 / (1 + np.exp(-logit)) + better) / 2, 1e-6, 1 - 1e-6)
-            out[start : start + len(part)] = np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), minlength=len(part))
+INPUTS = len(ORDERS) + 2  # and the word so far, and the text's own repetition
+CHUNK_BYTES = 16_000_000
+PART_BYTES = 2_000_000  # of a chunk, looked at together
+STEP = 32  # bytes between two changes of the weights
+RATE = 0.002
+LONG = (3, 4)  # the predictors, by number, whose contexts select the weights when known
+SCALE = 12  # log-odds are kept as whole twelfths
+END = 255  # follows each text; no UTF-8 text holds this byte
+SPACES = np.isin(np.arange(256), [*b" \t\n\r\x0b\x0c", END])
+LOWER = np.array([*range(65), *range(97, 123), *range(91, 256)])
+ODD = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)[LOWER]
+# Per difference of a foretold byte and the real one: 1 for bits foretold right, -1 for the first wrong one, then 0.
+AGREES = np.array([[0 if d >> (8 - i) else -1 if d >> (7 - i) else 1 for i in range(8)] for d in range(256)], dtype=np.int8)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ x >> np.uint64(29)) * np.uint64(0xFF51AFD7ED558CCD)
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.full(n, x, dtype=np.uint64)) for x in (ODD, pow(ODD, -1, 1 << 64)))
+
+
+class Part:
+    """Some texts as one row of bytes, each with its end and filled up to whole steps."""
+
+    def __init__(self, texts: list[bytes]):
+        self.sizes = np.array([len(t) + 1 for t in texts])
+        self.steps = (self.sizes + max(ORDERS) + STEP - 1) // STEP
+        self.first = np.cumsum(self.steps) - self.steps
+        filled = (t.ljust(n * STEP, b"\xff") for t, n in zip(texts, self.steps.tolist(), strict=True))
+        self.bytes = np.frombuffer(b"".join(filled), dtype=np.uint8)
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        self.at = np.arange(len(self.owner)) + np.repeat(self.first * STEP - (np.cumsum(self.sizes) - self.sizes), self.sizes)
+        n = len(self.bytes)
+        up, down = _powers(1 << n.bit_length())
+        sums = np.append(np.uint64(0), np.cumsum(LETTERS[self.bytes] * up[:n]))
+        space = SPACES[self.bytes]
+        start = np.maximum.accumulate(np.where(np.append(True, space[:-1]), np.arange(n), 0))
+        self.word = _mixed((sums[:-1] - sums[start]) * down[start])  # of the letters before each byte
+        # Where a word ends, and, as a token of its own, where the text does.
+        worded = space[self.at] & (start[self.at] < self.at)
+        self.token_owner = np.append(self.owner[worded], np.arange(len(texts)))
+        self.tokens = np.append(self.word[self.at[worded]], np.full(len(texts), ODD, dtype=np.uint64))
+
+    def keys(self) -> Iterator[np.ndarray]:
+        """Per predictor the key of each byte: 56 bits for the context, 8 for the byte itself."""
+        byte = self.bytes[self.at].astype(np.uint64)
+        padded = np.append(np.full(max(ORDERS), END, dtype=np.uint8), self.bytes).astype(np.uint64)
+        history = np.zeros(len(self.at), dtype=np.uint64)
+        for back in range(1, max(ORDERS) + 1):
+            history |= padded[self.at + (max(ORDERS) - back)] << np.uint64(8 * (back - 1))
+            if back in ORDERS:
+                yield _mixed(history + np.uint64(back << 56)) & np.uint64(~255 & (1 << 64) - 1) | byte
+        yield self.word[self.at] & np.uint64(~255 & (1 << 64) - 1) | byte
+
+    def repetition(self, six: np.ndarray) -> np.ndarray:
+        """Log-odds of the bits of each byte by what followed the same six bytes (by their keys) earlier in the text."""
+        n = np.arange(len(six), dtype=np.uint64)
+        six = _mixed((six >> np.uint64(8)) + self.owner.astype(np.uint64) * np.uint64(ODD))
+        order = np.sort(six >> np.uint64(32) << np.uint64(32) | n)
+        same = order[1:] >> np.uint64(32) == order[:-1] >> np.uint64(32)
+        place, before = ((order[x] & np.uint64(0xFFFFFFFF)).astype(np.int64)[same] for x in (slice(1, None), slice(None, -1)))
+        byte = self.bytes[self.at]
+        right = np.zeros(len(six), dtype=bool)
+        right[place] = byte[place] == byte[before]
+        wrong = np.maximum.accumulate(np.where(right, -1, np.arange(len(six))))
+        run = place - 1 - np.append(-1, wrong)[place]
+        out = np.zeros((len(six), 8), dtype=np.int8)
+        strength = np.minimum(SCALE * (1 + np.log2(1 + np.maximum(run, 0))), 100).astype(np.int8)
+        out[place] = AGREES[byte[place] ^ byte[before]] * strength[:, None]
         return out
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens with their counts by group of training texts (-1: not learned from), added up in bounded dictionaries."""
-    held: dict[int, Counter] = {}
-
-    def out() -> Iterator[pa.RecordBatch]:
-        for group, counts in held.items():
-            columns = [pa.array([group] * len(counts), pa.int32()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "token", "n"])
-        held.clear()
-
+def parts(texts: list[bytes]) -> Iterator[tuple[int, Part]]:
+    """The texts in parts of about ``PART_BYTES``, with the number of the first text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= PART_BYTES or i == len(texts) - 1:
+            yield start, Part(texts[start : i + 1])
+            start, size = i + 1, 0
+
+
+def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.array([], dtype=np.int64)
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
+def log_odds(keys: np.ndarray, counts: np.ndarray, own: int) -> np.ndarray:
+    """For sorted keys the log-odds of each of the byte's bits, ``own`` occurrences of the byte itself left out."""
+    sums = np.append(0, np.cumsum(counts))
+    out = np.empty((len(keys), 8), dtype=np.int8)
+    right = counts
+    for bit in range(7, -1, -1):
+        node = keys >> np.uint64(8 - bit)
+        first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        size = np.diff(np.append(first, len(keys)))
+        both = np.repeat(sums[first + size] - sums[first], size)
+        out[:, bit] = np.clip(np.rint(SCALE * np.log((np.maximum(right - own, 0) + 0.2) / (both - right + 0.2))), -127, 127)
+        right = both
+    return out
+
+
+class Answers:
+    """A table of distinct keys with an answer each."""
+
+    def __init__(self, keys: np.ndarray, answers: np.ndarray):
+        spread = keys * np.uint64(ODD)
+        order = np.argsort(spread)
+        self.spread, self.answers = np.append(spread[order], np.uint64(0)), answers[order]
+        self.shift = np.uint64(63 - len(keys).bit_length())
+        slots = np.bincount((self.spread[:-1] >> self.shift).astype(np.int64), minlength=1 << (64 - int(self.shift)))
+        self.first = np.cumsum(slots) - slots
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        spread = keys * np.uint64(ODD)
+        at = self.first[(spread >> self.shift).view(np.int64)]
+        left = np.flatnonzero(self.spread[at] != spread)
+        while len(left):
+            at[left] += 1
+            if at[left].max() >= len(self.answers):
+                raise RuntimeError("the documents changed between two reads")
+            left = left[self.spread[at[left]] != spread[left]]
+        return self.answers[at]
+
+
+def mixer_inputs(part: Part, answers: Answers) -> np.ndarray:
+    """What each predictor says of each bit of the part; nothing of the filling."""
+    inputs = np.zeros((len(part.bytes), 8, INPUTS), dtype=np.int8)
+    for i, keys in enumerate(part.keys()):
+        inputs[part.at, :, i] = answers(keys)
+        if i == len(ORDERS) - 1:
+            inputs[part.at, :, -1] = part.repetition(keys)
+    return inputs
+
+
+def first_weights() -> np.ndarray:
+    return np.full((INPUTS, len(LONG) + 1), 0.3 / SCALE, dtype=np.float32)
+
+
+def mix(part: Part, inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each text needs, and the weights after it. ``inputs``: byte x bit x predictor, in twelfths."""
+    gate = np.zeros(len(inputs), dtype=np.int8)
+    for i, known in enumerate(LONG, 1):
+        gate[inputs[:, 0, known] != 0] = i
+    table, gates = inputs.reshape(-1, STEP * 8, INPUTS), gate.reshape(-1, STEP)
+    order = np.argsort(-part.steps, kind="stable")
+    first, steps = part.first[order], part.steps[order]
+    held = np.repeat(weights[None], len(order), axis=0)
+    bits = np.zeros(len(order))
+    sets = np.eye(weights.shape[1], dtype=np.float32)
+    going = np.searchsorted(-steps, -np.arange(steps[0]))  # texts that go on at each step
+    for step, n in enumerate(going.tolist()):
+        x = table[first[:n] + step].astype(np.float32)
+        chosen = np.repeat(sets[gates[first[:n] + step]], 8, axis=1)
+        odds = np.exp(-np.clip(np.einsum("tbg,tbg->tb", x @ held[:n], chosen), -14, 14))  # against the real bit
+        bits[:n] += np.log(1 + odds).sum(axis=1)
+        held[:n] += RATE / SCALE**2 * (x.transpose(0, 2, 1) @ (chosen * (odds / (1 + odds))[..., None]))
+    back = np.argsort(order)
+    return bits[back] / math.log(2) - (part.steps * STEP - part.sizes) * 8, held[back]  # a bit of the filling counts 1
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, all first bytes before all second ones, which compresses well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), dtype=np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]]:
+    """The rows of each value of ``column``, by which they come sorted."""
+    rows = []
     for batch in text_rows(batches, 64):
-        for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist(), strict=True):
-            held.setdefault(part, Counter()).update(tokens(text)[0])
-        if sum(map(len, held.values())) > HELD_TOKENS:
-            yield from out()
-    yield from out()
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counts of zeros and ones over its tokens, in ``CHUNKS`` pieces."""
-    counts = np.zeros((len(ORDERS), SLOTS * 2), dtype=np.int64)
-    for batch in text_rows(batches, 5000):
-        _, bit, _, slots = bits_of(batch.column("token").to_pylist())
-        for i, slot in enumerate(slots):
-            counts[i] += np.bincount(slot * 2 + bit, minlength=SLOTS * 2)
-    if counts.any():
-        pieces = np.split(counts.ravel().astype(np.float32), CHUNKS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([p.tobytes() for p in pieces])], ["chunk", "counts"])
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in text_rows(batches, 16):
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            part = np.frombuffer(counts, dtype=np.float32)
-            totals[chunk] = totals[chunk] + part if chunk in totals else part
-    yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["chunk", "counts"])
-
-
-def fit_mixer(vocabulary: DataFrame) -> Mixer:
-    """Learn to spell the tokens of ``vocabulary`` (``token``, ``n``) that have a count above 0."""
-    known = vocabulary.filter("n > 0")
-    pieces = known.select("token").mapInArrow(_count_bits, "chunk int, counts binary")
-    summed = pieces.repartition(CHUNKS, "chunk").mapInArrow(_add_counts, "chunk int, counts binary").collect()
-    counts = np.zeros((CHUNKS, len(ORDERS) * SLOTS * 2 // CHUNKS), dtype=np.float32)
-    for row in summed:
-        counts[row["chunk"]] = np.frombuffer(row["counts"], dtype=np.float32)
-    mixer = Mixer(counts.reshape(len(ORDERS), SLOTS, 2))
-    drawn = hash_sample(known, "token", SAMPLE_TOKENS).select("token").orderBy(F.xxhash64(F.lit("order"), "token"))
-    mixer.learn([bytes(r["token"]) for r in drawn.collect()])
-    return mixer
-
-
-def score_texts(
-    docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text", group_column: str | None = None
-) -> DataFrame:
-    """One row per row of ``docs``: id, token counts, ``base_score`` and ``score``.
-
-    The condition ``learn`` picks the rows to learn from, ``group_column`` tells
-    them apart while learning; neither matters when a text is scored.
-    ``base_score`` is the log10 probability under smoothed token frequencies,
-    ``score`` that of the mixed model; ``train_tokens`` is the number of tokens
-    learned from. NULL and empty texts consist of the end alone. Without rows
-    to learn from, ``n_known`` is 0 and tokens are only spelled.
+        for row in batch.to_pylist():
+            if rows and rows[0][column] != row[column]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
+PIECE = "bucket int, chunk long, learn boolean, token boolean, n int, keys binary, counts binary"
+ANSWER = "chunk long, token boolean, n int, keys binary, answers binary, distinct long, total long"
+
+
+def _asked(buckets: int) -> Callable:
+    """The distinct keys and tokens of each chunk with their counts, cut into buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, "chunk"):
+            for learn in (False, True):
+                texts = [r["text"] for r in rows if r["learn"] == learn]
+                found = {False: [], True: []}
+                for _, part in parts(texts):
+                    for token, keys in [(True, part.tokens), *((False, k) for k in part.keys())]:
+                        found[token].append(np.unique(keys, return_counts=True))
+                for token, pairs in found.items():
+                    if not pairs:
+                        continue
+                    keys, counts = added(*(np.concatenate(c) for c in zip(*pairs, strict=True)))
+                    # Keys of one context differ in the last byte only and share a bucket.
+                    edges = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64((1 << 32) // buckets + 1))
+                    out = [
+                        (b, rows[0]["chunk"] * 2 + learn, learn, token, int(hi - lo), _packed(keys[lo:hi]), pa.compress(counts[lo:hi].tobytes(), "zstd", asbytes=True))
+                        for b, (lo, hi) in enumerate(zip(edges[:-1], edges[1:], strict=True))
+                        if hi > lo
+                    ]
+                    names = ["bucket", "chunk", "learn", "token", "n", "keys", "counts"]
+                    kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
+
+    return run
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of each bucket and answers every chunk that asked."""
+    for group in _groups(batches, "bucket"):
+        for token in (False, True):
+            rows = [r for r in group if r["token"] == token]
+            if not rows:
+                continue
+            asked = [_unpacked(r["keys"], r["n"]) for r in rows]
+            counts = [np.frombuffer(pa.decompress(r["counts"], 8 * r["n"], "zstd", asbytes=True), dtype=np.int64) * r["learn"] for r in rows]
+            keys, n = added(np.concatenate(asked), np.concatenate(counts))
+            tables = (n, n) if token else (log_odds(keys, n, 0), log_odds(keys, n, 1))
+            sums = (int((n > 0).sum()), int(n.sum())) if token else (0, 0)
+            for row, own in zip(rows, asked, strict=True):
+                answers = pa.compress(tables[row["learn"]][np.searchsorted(keys, own)].tobytes(), "zstd", asbytes=True)
+                out = [row["chunk"], token, row["n"], row["keys"], answers, *sums]
+                sums = (0, 0)
+                kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+                names = ["chunk", "token", "n", "keys", "answers", "distinct", "total"]
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(out, kinds, strict=True)], names)
+
+
+def _with_answers(rows: list[dict]) -> Iterator[tuple[int, Part, np.ndarray, np.ndarray]]:
+    """The parts of a chunk, with the inputs of the mixer and how often each token was learned."""
+    found = {}
+    for token, kind, width in ((False, np.int8, 8), (True, np.int64, 1)):
+        own = [r for r in rows if r["keys"] is not None and r["token"] == token]
+        keys = np.concatenate([_unpacked(r["keys"], r["n"]) for r in own])
+        answers = [np.frombuffer(pa.decompress(r["answers"], 8 * r["n"], "zstd", asbytes=True), dtype=kind).reshape(-1, width) for r in own]
+        found[token] = Answers(keys, np.concatenate(answers))
+    for start, part in parts([r["text"] for r in rows if r["keys"] is None]):
+        yield start, part, mixer_inputs(part, found[False]), found[True](part.tokens)[:, 0]
+
+
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights after all texts of a task: each part starts from the mean of what the texts before it taught."""
+    weights, size = first_weights(), 0
+    for rows in _groups(batches, "chunk"):
+        for _, part, inputs, _ in _with_answers(rows):
+            weights = np.average(mix(part, inputs, weights)[1], axis=0, weights=part.sizes).astype(np.float32)
+            size += int(part.sizes.sum())
+    if size:
+        yield pa.RecordBatch.from_arrays([pa.array([size], pa.int64()), pa.array([weights.tobytes()])], ["size", "weights"])
+
+
+def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per row of ``docs``: id, token counts, ``base_score``, ``score``, ``bits`` and ``bits_per_byte``.
+
+    The condition ``learn`` picks the rows to learn from. ``bits`` is what the
+    mixed model needs for the whole text and its end, ``bits_per_byte`` shares
+    them among these bytes, and ``score`` is the same as a log10 probability.
+    ``base_score`` is the log10 probability of the tokens (words with A-Z in
+    lower case, and one end) under their smoothed frequencies; ``train_tokens``
+    is the number of tokens learned from. NULL and empty texts consist of the
+    end alone.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     sc = docs.sparkSession.sparkContext
-    part = F.lit(0)
-    if group_column:
-        sizes = docs.filter(learn).filter(F.col(group_column).isNotNull()).groupBy(F.col(group_column).alias("value")).count()
-        for i, row in enumerate(sizes.orderBy(F.desc("count"), "value").limit(GROUPS).collect(), 1):
-            part = F.when(F.col(group_column) == F.lit(row["value"]), i).otherwise(part)
-    groups = GROUPS + 1 if group_column else 1
-    texts = docs.select(F.col(text_column).alias("text"), F.when(F.expr(learn), part).otherwise(-1).alias("part"))
-    count = lambda at: F.coalesce(F.sum(F.when(at, F.col("n"))), F.lit(0))
-    counts = texts.mapInArrow(_count_tokens, "part int, token binary, n long").groupBy("token")
-    in_group = [f"n{g}" for g in range(groups)]
-    vocabulary = stored(counts.agg(count(F.col("part") >= 0).alias("n"), *(count(F.col("part") == g).alias(c) for g, c in enumerate(in_group))), "tokens")
-    sums = vocabulary.agg(
-        F.count_if(F.col("n") > 0), *(F.coalesce(F.sum(c), F.lit(0)) for c in ["n", *in_group]), *(F.count_if(F.col(c) == 1) for c in in_group)
-    ).first()
-    distinct, total, sizes, once = sums[0], sums[1], np.array(sums[2 : 2 + groups]), np.array(sums[2 + groups :])
-    new = np.minimum(1.0, (once + 1) / (sizes + 1))
-    mixer = sc.broadcast(fit_mixer(vocabulary))
-
-    def scores(n: np.ndarray, in_group: np.ndarray, words: list[bytes]) -> np.ndarray:
-        """Per token whether it is known, its base score, and its score in each group."""
-        spelled = 10.0 ** np.maximum(mixer.value.log10(words), -280)[:, None]
-        models = np.log10((1 - new) * in_group / np.maximum(1, sizes) + new * spelled)
-        return np.column_stack([n > 0, np.log10((n + 0.1) / (total + 0.1 * (distinct + 1))), np.maximum(models, -290)])
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()
+    buckets = max(shuffle_partitions(docs), math.ceil(size / CHUNK_BYTES))
+    chunk_rows = max(1, int(rows * CHUNK_BYTES / max(1, size)))
+    row = F.monotonically_increasing_id()
+    # The rows of a chunk follow each other in one partition.
+    place = F.shiftright(row, 33) * F.lit(1 << 28) + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / chunk_rows)
+    source = docs.select(place.alias("chunk"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"), F.col(id_column).alias("doc_id"), text.alias("text"))
+    pieces = source.select("chunk", "learn", "text").mapInArrow(_asked(buckets), PIECE)
+    by_bucket = pieces.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    answers = stored(by_bucket.mapInArrow(_answered, ANSWER), "context-counts")
+    distinct, total = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+
+    texts = source.withColumn("chunk", F.col("chunk") * 2 + F.col("learn").cast("long")).drop("learn")
+    both = texts.unionByName(answers.drop("distinct", "total"), allowMissingColumns=True)
+    chunks = lambda rows: rows.repartition(buckets, "chunk").sortWithinPartitions("chunk")
+    taught = chunks(both.filter("chunk % 2 = 1")).mapInArrow(_learned, "size long, weights binary").collect()
+    weights = first_weights()
+    if taught:
+        found = [np.frombuffer(r["weights"], dtype=np.float32).reshape(weights.shape) for r in taught]
+        weights = np.average(found, axis=0, weights=[r["size"] for r in taught]).astype(np.float32)
+    start = sc.broadcast(weights)
+    id_type = docs.select(id_column).limit(0).toArrow().schema.field(0).type
+    every = math.log10(total + 0.1 * (distinct + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_rows(batches, 20_000):
-            found = scores(batch.column("n").to_numpy(), np.column_stack([batch.column(c).to_numpy() for c in in_group]), batch.column("token").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("n"), *map(pa.array, found.T.astype(np.float64))], ["token", "n", *sum_names])
-
-    sum_names = ["known", "base", *(f"s{g}" for g in range(groups))]
-    sum_schema = ", ".join(f"{c} double" for c in sum_names)
-    by_token = stored(vocabulary.mapInArrow(scored, f"token binary, n long, {sum_schema}"), "scored-tokens")
-    often = by_token.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()
-    frequent = sc.broadcast(({bytes(r["token"]): i for i, r in enumerate(often)}, np.array([r[2:] for r in often]).reshape(-1, len(sum_names))))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text a row with the sums over its frequent tokens, and one for each other token."""
-        numbers, table = frequent.value
-        kinds = [pa.int64(), None, pa.binary(), pa.int64(), pa.int64(), *[pa.float64()] * len(sum_names)]
-        blank = [None] * len(sum_names)
-        for batch in text_rows(batches, 64):
-            rows = []
-            kinds[1] = batch.column("doc_id").type
-            for row, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts, repeated = tokens(text)
-                at, times, fresh = [], [], []
-                for token, n in counts.items():
-                    number = numbers.get(token)
-                    again = repeated[token] if token in repeated else 0
-                    if number is None:
-                        rows.append((row, None, token, n, n - again, *blank))
-                    else:
-                        at.append(number)
-                        times.append(n)
-                        fresh.append(n - again)
-                found = table[at]
-                sums = [*(np.array(times) @ found[:, :2]).tolist(), *(np.array(fresh) @ found[:, 2:]).tolist()] if at else [0.0] * len(sum_names)
-                size = counts.total()
-                rows.append((row, doc, None, size, size - repeated.total(), *sums))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "token", "times", "fresh", *sum_names])
-
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    parts = stored(source.mapInArrow(split, f"row long, doc_id {kind}, token binary, times long, fresh long, {sum_schema}"), "token-scores")
-    weighted = [(F.col("times" if c in ("known", "base") else "fresh") * F.col(c)).alias(c) for c in sum_names]
-    rare = parts.filter("token IS NOT NULL").select("row", "token", "times", "fresh").join(by_token, "token").select("row", *weighted)
-    whole = parts.filter("token IS NULL").drop("token")
-    sums = whole.unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "times", "fresh")), *(F.sum(c).alias(c) for c in sum_names)
-    )
-    models = [
-        F.col(f"s{g}") + F.col("fresh") * math.log10(1 - rate) + (F.col("times") - F.col("fresh")) * math.log10(rate)
-        + math.log10((sizes[g] + 1) / (total + groups) / len(REPEAT_RATES))
-        for g in range(groups)
-        for rate in REPEAT_RATES
-    ]
-    best = F.greatest(*models)
-    return sums.select(
-        "doc_id",
-        F.col("times").alias("n_tokens"),
-        F.col("known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"),
-        (best + F.log10(sum((F.pow(F.lit(10.0), m - best) for m in models), F.lit(0.0)))).alias("score"),
-    )
+        for rows in _groups(batches, "chunk"):
+            ids = [r["doc_id"] for r in rows if r["keys"] is None]
+            for at, part, inputs, n in _with_answers(rows):
+                texts = len(part.sizes)
+                bits = mix(part, inputs, start.value)[0]
+                sums = lambda values, part=part, texts=texts: np.bincount(part.token_owner, values, minlength=texts)
+                tokens = np.bincount(part.token_owner, minlength=texts)
+                columns = [tokens, sums(n > 0).astype(np.int64), np.full(texts, total), sums(np.log10(n + 0.1) - every), -bits * math.log10(2), bits, bits / part.sizes]
+                names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits", "bits_per_byte"]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at : at + texts], id_type), *map(pa.array, columns)], names)
+
+    schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits double, bits_per_byte double"
+    return chunks(both).mapInArrow(scored, schema)

@@ -78,9 +78,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """The log10 probability of each document; a tenth of them are held out from learning."""
+    """The log10 probability and bits per byte of each document; a tenth of them are held out from learning."""
     docs = table(spark, root, "documents").withColumn("held_out", fold("doc_id", 10) == 0)
-    found = mixing.score_texts(docs, "NOT held_out", group_column="lang")
+    found = mixing.score_texts(docs, "NOT held_out")
     return found.withColumn("held_out", fold("doc_id", 10) == 0)
 
 

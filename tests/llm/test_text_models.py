@@ -72,7 +72,20 @@ def test_scores_follow_the_token_counts(corpus):
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9) and rows[i].score < 0
 
 
-def test_spelling_probabilities_add_up():
-    mixer = mixing.Mixer(np.zeros((len(mixing.ORDERS), mixing.SLOTS, 2), dtype=np.float32))
-    mixer.learn([b"abc", b"abd"] * 50)
-    assert (10 ** mixer.log10([bytes([c]) for c in range(256) if c != 32])).sum() <= 1
+def test_byte_probabilities_add_up():
+    counts = np.random.default_rng(1).integers(0, 4, 256) ** 3
+    counts[60:200] = 0
+    odds = mixing.log_odds(np.arange(256, dtype=np.uint64), counts, 0) / mixing.SCALE
+    for weight in (0.3, 1.0):
+        assert math.isclose((1 / (1 + np.exp(-weight * odds))).prod(axis=1).sum(), 1)
+
+
+def test_word_order_counts(corpus):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(40)]
+    prose = " ".join(words)
+    shuffled = " ".join(draw.sample(words, len(words)))
+    rows = {r.doc_id: r for r in mixing.score_texts(corpus(*[prose] * 20, shuffled, prose), "doc_id < 20").collect()}
+    assert rows[21].bits < 0.8 * rows[20].bits
+    assert math.isclose(rows[21].bits_per_byte, rows[21].bits / (len(prose) + 1))
+    assert math.isclose(rows[21].score, -rows[21].bits * math.log10(2))
