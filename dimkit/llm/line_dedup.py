@@ -16,6 +16,10 @@ removed as soon as one earlier match is known, so each first meets one earlier
 candidate for each of its rare words, and only lines that these do not settle
 meet the others. A thousand variants of one line thus cost about a thousand
 comparisons for each word, not a million.
+
+The lines of a very common word are dealt into blocks. Lines first meet their
+own block; those that it does not settle meet each other block in a group of
+its own, so no task has to hold all lines of a word.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ CACHED_WORDS = 300_000
 COUNTED_WORDS = 500_000
 WORD = re.compile(r"[^\W_]+")
 SORTED_ROWS = 100_000
+# Words with more lines than this are compared in blocks.
+WORD_LINES = 50_000
 SET_COLUMNS = "size int, parity long, prefix array<int>"
 
 
@@ -122,7 +128,7 @@ def _candidates(similarity: float, all_earlier: bool):
     Either all of them, or per set and word the nearest, with ``more`` where others may follow.
     """
 
-    def pairs(word: np.ndarray, ids: np.ndarray, open_: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def pairs(word: np.ndarray, side: np.ndarray, ids: np.ndarray, open_: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Compares each row with the one before it, then with the one before that, up to the first row of its word."""
         first = np.searchsorted(word, word)
         at = np.flatnonzero(open_)
@@ -135,13 +141,15 @@ def _candidates(similarity: float, all_earlier: bool):
             fits &= np.minimum(n - place[at], m - place[other]) >= need
             # Words are known by 32 bits here, so one set may come twice under one number.
             fits &= (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9) & (ids[at] != ids[other])
+            # Where two blocks meet, lines of the same block have met before.
+            fits &= (side[at] == 0) | (side[at] != side[other])
             yield ids[at[fits]], ids[other[fits]], other[fits] > first[at[fits]]
             at = at if all_earlier else at[~fits]
             back += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows come sorted by word and set; the last word of a batch may go on in the next."""
-        names = ("word", "id", "open", "size", "place", "parity")
+        names = ("word", "side", "id", "open", "size", "place", "parity")
         parts = []
         for batch in _then_none(batches):
             if batch is not None:
@@ -162,6 +170,19 @@ def _candidates(similarity: float, all_earlier: bool):
     return run
 
 
+def _in_blocks(rows: DataFrame, word_lines: int, all_blocks: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``word`` numbered by blocks and their ``side`` where two blocks meet, and the ids in blocks."""
+    large = stored(rows.groupBy("word").count().filter(F.col("count") > word_lines), "large-words")
+    blocks = F.coalesce(F.ceil(F.col("count") / word_lines), F.lit(1))
+    own = rows.join(large, "word", "left").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1) if all_blocks else F.array("own")
+    met = own.withColumn("other", F.explode(others))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    group = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.shiftleft(low, 16)).bitwiseOR(high)
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return met.withColumn("side", side).withColumn("word", group).drop("count", "blocks", "own", "other"), rows.join(large, "word").select("id")
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -195,7 +216,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "removed_lines", "text"])
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, word_lines: int = WORD_LINES) -> DataFrame:
     """One row per row of ``docs``: id, ``n_lines``, the numbers of ``removed_lines`` and the ``text`` without them.
 
     Lines end at line feeds and count from 0; earlier means a smaller document
@@ -216,7 +237,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prefixes = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
 
     def similar(rows: DataFrame, all_earlier: bool) -> tuple[DataFrame, DataFrame]:
-        """Sets with an earlier match among their candidates, and all candidate pairs."""
+        """Sets with an earlier match among their candidates, and the sets that may have further candidates."""
+        rows, in_blocks = _in_blocks(rows, word_lines, all_earlier)
         by_word = rows.repartition(shuffle_partitions(docs), "word").sortWithinPartitions("word", "id")
         found = by_word.mapInArrow(_candidates(similarity, all_earlier), "later long, earlier long, more boolean")
         pairs = stored(found.groupBy("later", "earlier").agg(F.max("more").alias("more")), "line-pairs")
@@ -226,10 +248,10 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
         shared = F.size(F.array_intersect("a", "b"))
         matches = both.filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
-        return stored(matches.select(F.col("later").alias("id")).distinct(), "repeated-lines"), pairs
+        return stored(matches.select(F.col("later").alias("id")).distinct(), "repeated-lines"), pairs.filter("more").select(F.col("later").alias("id")).unionByName(in_blocks)
 
-    repeated, pairs = similar(prefixes.withColumn("open", F.lit(True)), False)
-    unsettled = stored(pairs.filter("more").select(F.col("later").alias("id")).distinct().join(repeated, "id", "left_anti"), "unsettled-lines")
+    repeated, others = similar(prefixes.withColumn("open", F.lit(True)), False)
+    unsettled = stored(others.distinct().join(repeated, "id", "left_anti"), "unsettled-lines")
     their_words = stored(prefixes.join(unsettled, "id", "left_semi").select("word").distinct(), "unsettled-words")
     again = prefixes.join(their_words, "word", "left_semi").join(unsettled.withColumn("open", F.lit(True)), "id", "left").fillna(False, "open")
     repeated = repeated.unionByName(similar(again, True)[0])

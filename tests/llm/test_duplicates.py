@@ -76,3 +76,19 @@ def test_lines_similar_to_an_earlier_line_go(corpus):
     assert rows[2] == (3, [0, 1], "...")
     assert rows[3] == (2, [0], "quite another line")
     assert rows[4] == (1, [], "")
+
+
+def test_lines_of_common_words_are_compared_in_blocks(spark, corpus):
+    draw = random.Random(7)
+    lines = [" ".join(draw.sample("abcdefghijkl", 9)) for _ in range(60)]
+    kept = []
+    for i, line in enumerate(lines):
+        words = set(line.split())
+        if not any(len(words & set(o.split())) >= 0.8 * len(words | set(o.split())) for o in lines[:i]):
+            kept.append(i)
+    for word_lines in (4, line_dedup.WORD_LINES):
+        row = line_dedup.repeated_lines(corpus("\n".join(lines)), word_lines=word_lines).first()
+        assert sorted({*range(60)} - {*row.removed_lines}) == kept
+    rows = spark.createDataFrame([(i, 5) for i in range(1000)], "id long, word int")
+    groups = line_dedup._in_blocks(rows, 100, True)[0].groupBy("word").count()
+    assert groups.agg({"count": "max"}).first()[0] < 400
