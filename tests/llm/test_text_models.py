@@ -89,3 +89,12 @@ def test_word_order_counts(corpus):
     assert rows[21].bits < 0.8 * rows[20].bits
     assert math.isclose(rows[21].bits_per_byte, rows[21].bits / (len(prose) + 1))
     assert math.isclose(rows[21].score, -rows[21].bits * math.log10(2))
+
+
+def test_contexts_keep_their_counts_in_a_large_corpus():
+    keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 1_500_000, dtype=np.uint64) << np.uint64(1))
+    counts = np.arange(len(keys)) % 50 + 1
+    odds = mixing.log_odds(keys, counts, 0)
+    assert (mixing.Answers(keys, odds)(keys[::-1]) == odds[::-1]).all()
+    alone = [mixing.log_odds(keys[i : i + 1], counts[i : i + 1], 0)[0] for i in range(0, len(keys), 10_000)]
+    assert (odds[::10_000] == alone).all()
