@@ -98,3 +98,15 @@ def test_contexts_keep_their_counts_in_a_large_corpus():
     assert (mixing.Answers(keys, odds)(keys[::-1]) == odds[::-1]).all()
     alone = [mixing.log_odds(keys[i : i + 1], counts[i : i + 1], 0)[0] for i in range(0, len(keys), 10_000)]
     assert (odds[::10_000] == alone).all()
+
+
+def test_every_language_is_foretold_alike(spark):
+    draw = random.Random(8)
+    rows = []
+    for language_number in range(7):
+        words = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(30)]
+        rows += [(len(rows) + i, " ".join(draw.choices(words, k=60)), f"l{language_number}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = mixing.score_texts(docs, "doc_id % 12 > 1").collect()
+    means = [np.mean([r.bits_per_byte for r in found if r.doc_id // 12 == n and r.doc_id % 12 < 2]) for n in range(7)]
+    assert max(means) < 1.3 * min(means)
