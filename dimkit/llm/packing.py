@@ -46,17 +46,17 @@ PIECE_SCHEMA = (
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` JSON file; its ids are in merge order.
 
-    Strings of special tokens in a text count as ordinary text.
+    Where a text holds the string of a special token, it has that token's id.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class _Words(dict):
@@ -80,7 +80,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         bpe = byte_bpe(path)
-        self.whole = lambda text: np.array(bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        self.whole = lambda text: np.array(bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         self.first, self.next = _Words(self.whole, ""), _Words(self.whole, " ")
 
     def __call__(self, text: str | None) -> bytes:

@@ -23,8 +23,7 @@ def test_benchmark_passages_are_found_with_their_offsets(spark, corpus, max_byte
 def test_packed_pieces_hold_every_token_once(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    docs = corpus(None, "", " a", "a  b \n c", "it's <|endoftext|> ñandú", "long text " * 900, "x" * 5000, "mid words here " * 50)
+    docs = corpus(None, "", " a", "a  b \n c", "it's <|endoftext|> ñandú", "a<|endoftext|>b  <|endoftext|>", "long text " * 900, "x" * 5000, "mid words here " * 50)
     pieces = packing.packed_sequences(docs, path, capacity=256, group_tokens=1000).toPandas()
     for r in docs.collect():
         own = pieces[pieces.doc_id == r.doc_id].sort_values("start")
