@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, exact_dedup, language, line_dedup, mixing, packing, quality, sharding, simhash, toxicity
+from dimkit.llm import decontaminate, exact_dedup, language, line_dedup, mixing, packing, quality, sharding, simhash, toxicity, whitening
 from dimkit.llm.common import fold
 
 
@@ -87,3 +87,21 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.repeated_lines(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's whitened components, with each component's share of the variance and the error of the whole."""
+    vectors = table(spark, root, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    whitened = whitening.whiten(vectors, model)
+    error = whitening.identity_error(whitened, len(model.variances))
+    shares = F.lit([float(v / model.total_variance) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").cast("long"),
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
