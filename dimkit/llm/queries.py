@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, exact_dedup, language, line_dedup, mixing, packing, quality, sharding, simhash, toxicity, whitening
+from dimkit.llm import chat, decontaminate, exact_dedup, language, line_dedup, mixing, packing, quality, sharding, simhash, toxicity, whitening
 from dimkit.llm.common import fold
 
 
@@ -105,3 +105,12 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.get(shares, "place").alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def formatted_conversations(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Each conversation as read back from its training tokens: its turns, and the text that counts for the loss."""
+    path = tokenizer or tokenizer_path()
+    usual, long = chat.formatted_parts(conversations, path)
+    # A hash runs over a whole conversation, so the parts of long ones are brought together again.
+    long = long.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return chat.conversation_digests(usual, path).unionByName(chat.conversation_digests(long, path))
