@@ -1,7 +1,7 @@
 """Whiten embeddings: their leading principal components, each scaled to variance 1.
 
-Spark sums the covariance; each task adds up its own rows, and the sums meet row
-by row of the matrix. What the driver holds depends on the number of dimensions
+Spark sums the covariance; each task adds up its own rows, and the sums meet cell
+by cell. What the driver holds depends on the number of dimensions
 alone. There each leading eigenvalue is found by slicing the spectrum: an LDLᵀ
 factorisation of the covariance minus a shift has as many positive pivots as
 there are eigenvalues above the shift. Such counts halve an interval until it
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 GRID = 64
 LARGEST = 2.0**18  # entries of this size or more are damage, not measurements; below it no sum overflows
 COMPONENTS = 32
-BLOCK = 64
 EPSILON = float(np.finfo(float).eps)
 
 
@@ -48,17 +47,13 @@ def matrix_sum(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.n
         total = part(np.zeros((0, width)))
         for batch in batches:
             total = total + part(_array(batch.column(0), width))
-        for start in range(0, total.shape[1], BLOCK):
-            block = total[:, start : start + BLOCK]
-            columns = [pa.array(range(len(block))), pa.array([start] * len(block)), pa.array(list(block))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "start", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(list(total))], ["row", "cells"])
 
-    parts = vectors.mapInArrow(run, f"row long, start long, cells array<{'long' if kind.kind == 'i' else 'double'}>")
-    cells = [F.sum(F.get("cells", F.lit(i))).alias(str(i)) for i in range(BLOCK)]
+    parts = vectors.mapInArrow(run, f"row long, cells array<{'long' if kind.kind == 'i' else 'double'}>")
+    cells = parts.select("row", F.posexplode("cells").alias("column", "cell"))
+    sums = cells.groupBy("row", "column").agg(F.sum("cell").alias("cell")).toPandas()
     out = part(np.zeros((0, width)))
-    for row, start, *sums in parts.groupBy("row", "start").agg(*cells).collect():
-        here = out[row, start : start + BLOCK]
-        here[:] = sums[: len(here)]
+    out[sums["row"], sums["column"]] = sums["cell"]
     return out
 
 
