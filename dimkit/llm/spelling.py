@@ -31,9 +31,11 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 SHORTEST = 6
 LEAST_COUNT = 5
 FORM_RATIO = 5  # a form is at least this many times as frequent as the word it replaces
-GROUPS = 16
+# Frequent letters have a group each and come first, as their counts tell words apart soonest. The others share groups.
+FREQUENT_LETTERS = "etaoinsrhldcumfpgwyb"
+GROUPS = len(FREQUENT_LETTERS)
 LEAF_WORDS = 4000
-COMPARED = 6  # so few words are compared directly, without branching on
+COMPARED = 3  # so few words are compared directly, without branching on
 SLICE = 1 << 20  # characters searched for words at a time
 HELD_CHARACTERS = 20_000_000  # counted in a task before its counts are sent on
 
@@ -42,7 +44,8 @@ def letter_counts(word: str) -> bytes:
     """The word's letters counted by group; counts above 255 become 255."""
     counts = [0] * GROUPS
     for letter in word:
-        counts[ord(letter) % GROUPS] += 1
+        group = FREQUENT_LETTERS.find(letter)
+        counts[ord(letter) % GROUPS if group < 0 else group] += 1
     return bytes(min(c, 255) for c in counts)
 
 
@@ -50,9 +53,13 @@ def one_edit(a: str, b: str) -> bool:
     """Whether exactly one inserted, deleted or replaced character makes one word of the other."""
     if len(a) > len(b):
         a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    half = len(a) // 2
+    same = a[:half] == b[:half]
+    if len(b) - len(a) > 1 or a == b or not same and a[half - len(a) :] != b[half - len(a) :]:
+        return False  # one edit leaves the first or the second half as it is
+    at = half if same else 0
+    while at < len(a) and a[at] == b[at]:
+        at += 1
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
@@ -73,21 +80,22 @@ class Trie:
             below.setdefault(counts[depth], []).append((counts, item))
         return {count: self._node(rest, depth + 1, small) for count, rest in below.items()}
 
-    def search(self, counts: bytes) -> Iterator:
+    def search(self, counts: bytes) -> list:
         """Every item whose counts may have one letter more in one group and one less in another."""
-        stack = [(self.root, 0, 1, 1)]
+        found, stack = [], [(self.root, 0, 1, 1)]
         while stack:
             node, depth, surplus, deficit = stack.pop()
             if isinstance(node, list):
-                yield from node
+                found += node
                 continue
-            count = counts[depth]
+            count, depth = counts[depth], depth + 1
             if count in node:
-                stack.append((node[count], depth + 1, surplus, deficit))
+                stack.append((node[count], depth, surplus, deficit))
             if surplus and count + 1 in node:
-                stack.append((node[count + 1], depth + 1, 0, deficit))
+                stack.append((node[count + 1], depth, 0, deficit))
             if deficit and count - 1 in node:
-                stack.append((node[count - 1], depth + 1, surplus, 0))
+                stack.append((node[count - 1], depth, surplus, 0))
+        return found
 
     def exact(self, counts: bytes) -> list:
         """The items at the end of the path that the counts spell out."""
