@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import date_parts
@@ -30,15 +30,30 @@ def _d(value: dt.date | str):
     return F.lit(str(value)).cast("date")
 
 
-def split_by_rule(df: DataFrame, rules: list[tuple[str, object]]) -> tuple[DataFrame, DataFrame]:
-    """``(kept, quarantined)``: rows breaking a rule go aside with the first rule's name as ``reason``."""
+def first_broken_rule(rules: list[tuple[str, Column]]) -> Column:
+    """The name of the first rule that a row breaks, NULL if it breaks none."""
     reason = F.lit(None).cast("string")
     for name, broken in reversed(rules):
         reason = F.when(F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(reason)
-    marked = df.withColumn("reason", reason)
+    return reason
+
+
+def split_by_rule(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """``(kept, quarantined)``: rows breaking a rule go aside with the first rule's name as ``reason``."""
+    marked = df.withColumn("reason", first_broken_rule(rules))
     return marked.filter(F.col("reason").isNull()).drop("reason"), marked.filter(F.col("reason").isNotNull())
 
 
+def customer_rules() -> list[tuple[str, Column]]:
+    """The declared rules of the customer dimension, as conditions that a row breaks them."""
+    return [
+        ("name_null", F.col("name").isNull()),
+        ("name_too_long", F.length("name") > CUSTOMER_MAX_LEN["name"]),
+        ("city_null", F.col("city").isNull()),
+        ("city_too_long", F.length("city") > CUSTOMER_MAX_LEN["city"]),
+    ]
+
+
 def customer_dimension_rows(src: Sources, valid_from: dt.date = FIRST_LOAD, open_date: str = OPEN_DATE):
     """Customer dimension rows and the quarantined customers.
 
@@ -52,13 +67,7 @@ def customer_dimension_rows(src: Sources, valid_from: dt.date = FIRST_LOAD, open
         F.min_by(F.struct("name", "city"), "address_id").alias("__kept")
     )
     flat = one_per_customer.select("customer_id", "__kept.name", "__kept.city")
-    rules = [
-        ("name_null", F.col("name").isNull()),
-        ("name_too_long", F.length("name") > CUSTOMER_MAX_LEN["name"]),
-        ("city_null", F.col("city").isNull()),
-        ("city_too_long", F.length("city") > CUSTOMER_MAX_LEN["city"]),
-    ]
-    kept, quarantined = split_by_rule(flat, rules)
+    kept, quarantined = split_by_rule(flat, customer_rules())
     keyed = assign_surrogate_keys(kept, "c_id", ["customer_id"])
     dim = keyed.select(
         "c_id", "customer_id", "name", "city", _d(valid_from).alias("valid_from"), _d(open_date).alias("valid_to")

@@ -73,10 +73,12 @@ def customers_without_middle_name(src: Sources) -> DataFrame:
 
 
 def customers_with_several_home_addresses(src: Sources) -> DataFrame:
-    """Individual customers whose person has two or more home-address rows."""
+    """Individual customers whose person exists and has two or more home-address rows."""
     counts = home_addresses(src).groupBy("person_id").agg(F.count(F.lit(1)).alias("home_addresses"))
+    persons = src.person.select(F.col("business_entity_id").alias("person_id"))
     return (
         individual_shoppers(src)
+        .join(persons, "person_id", "left_semi")
         .join(counts.filter(F.col("home_addresses") > 1), "person_id")
         .select("customer_id", F.col("home_addresses").cast("bigint"))
     )
@@ -124,17 +126,28 @@ def enrich_product_hierarchy(src: Sources) -> DataFrame:
     )
 
 
-def eligible_orders(src: Sources, after: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+def eligible_orders(
+    src: Sources,
+    after: dt.date | None = None,
+    until: dt.date | None = None,
+    arrived_from: str | None = None,
+    arrived_before: str | None = None,
+) -> DataFrame:
     """Online orders of individual customers with a home address, by order day.
 
-    ``after`` and ``until`` bound the order day (exclusive and inclusive);
-    both are compared on the raw timestamp so the filter reaches the scan.
+    ``after`` and ``until`` bound the order day (exclusive and inclusive), the
+    other two the time when the order reached the source (inclusive and
+    exclusive). All are compared on raw timestamps so the filters reach the scan.
     """
     header = src.order_header.filter(F.col("online_order_flag"))
     if after is not None:
         header = header.filter(F.col("order_date") >= _start_of_next_day(after))
     if until is not None:
         header = header.filter(F.col("order_date") < _start_of_next_day(until))
+    if arrived_from is not None:
+        header = header.filter(F.col("loaded_at") >= F.lit(arrived_from).cast("timestamp_ntz"))
+    if arrived_before is not None:
+        header = header.filter(F.col("loaded_at") < F.lit(arrived_before).cast("timestamp_ntz"))
     persons = src.person.select(F.col("business_entity_id").alias("person_id"))
     with_home = home_addresses(src).select("person_id")
     customers = individual_shoppers(src).join(persons, "person_id", "left_semi").join(with_home, "person_id", "left_semi")
@@ -191,7 +204,7 @@ CUSTOMERS_WITH_SEVERAL_HOME_ADDRESSES_SQL = """
 SELECT s.customer_id, count(*) AS home_addresses
 FROM shopper s
 JOIN entity_address e ON e.business_entity_id = s.person_id AND e.address_type_id = 2
-WHERE s.store_id IS NULL
+WHERE s.store_id IS NULL AND s.person_id IN (SELECT business_entity_id FROM person)
 GROUP BY s.customer_id
 HAVING count(*) > 1
 """

@@ -24,6 +24,7 @@ one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import MONEY, line_total
+from dimkit.operators.history import valid_on
+from dimkit.operators.tables import scalar_lookup
 from dimkit.plans.dimensions import (
     CALENDAR_DAYS,
     CUSTOMER_DIMENSION_LOAD_SQL,
@@ -46,11 +49,13 @@ from dimkit.plans.extract import (
     eligible_orders,
     order_lines,
 )
+from dimkit.plans.scd2 import CUSTOMER_HISTORY_SQL, SCD2_HISTORY_REPLAY_SQL
 from dimkit.plans.warehouse import Warehouse, new_load_id
 from dimkit.session import OPEN_DATE
 from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
 
 INITIAL_MARK = dt.date(2013, 12, 31)
+Lookup = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 SALES_SOURCES = [
     "shopper",
     "person",
@@ -80,18 +85,26 @@ def current(dim: DataFrame, open_date: str = OPEN_DATE) -> DataFrame:
 def lookup_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Add ``c_id``, ``p_id`` and ``d_id`` to staged sale lines, NULL without a match.
 
-    Every business key has at most one row in the dimensions given (the
-    dimensions are written with unique business keys, or filtered to current
-    versions), so no line is dropped or repeated. The date dimension is a
-    fixed-size calendar and is broadcast.
+    A business key with two rows in a dimension fails the query, so no line is
+    dropped or repeated. The date dimension is a fixed-size calendar and is
+    broadcast.
     """
     return (
-        lines.join(customers.select("customer_id", "c_id"), "customer_id", "left")
-        .join(products.select("product_id", "p_id"), "product_id", "left")
+        scalar_lookup(scalar_lookup(lines, customers, ["customer_id"], "c_id"), products, ["product_id"], "p_id")
         .join(F.broadcast(dates.select(F.col("calendar_date").alias("order_date"), "d_id")), "order_date", "left")
     )
 
 
+def by_key(rows: DataFrame, dim: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """Look a surrogate key up in a dimension with one row per business key; two rows fail the query."""
+    return scalar_lookup(rows, dim, [key], surrogate)
+
+
+def by_key_and_day(rows: DataFrame, dim: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """Look up the version that is valid on the order's day; two such versions fail the query."""
+    return valid_on(rows, dim, key, "order_date", [surrogate])
+
+
 def classify_sale_lines(
     src: Sources,
     customers: DataFrame,
@@ -99,19 +112,19 @@ def classify_sale_lines(
     dates: DataFrame,
     after: dt.date | None = None,
     until: dt.date | None = None,
+    lookup: Lookup = by_key,
+    **arrival: str | None,
 ) -> DataFrame:
-    """Distinct sale lines with their surrogate keys and a quarantine ``reason``."""
-    orders = (
-        eligible_orders(src, after, until)
-        .join(customers.select("customer_id", "c_id"), "customer_id", "left")
-        .join(F.broadcast(dates.select(F.col("calendar_date").alias("order_date"), "d_id")), "order_date", "left")
-    )
-    lines = (
-        order_lines(src)
-        .join(orders, "sales_order_id")
-        .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
-        .join(products.select("product_id", "p_id"), "product_id", "left")
+    """Distinct sale lines with their surrogate keys and a quarantine ``reason``.
+
+    ``lookup`` finds the keys; ``arrival`` bounds the time when the orders
+    reached the source, as in :func:`eligible_orders`.
+    """
+    orders = lookup(eligible_orders(src, after, until, **arrival), customers, "customer_id", "c_id").join(
+        F.broadcast(dates.select(F.col("calendar_date").alias("order_date"), "d_id")), "order_date", "left"
     )
+    lines = order_lines(src).join(orders, "sales_order_id").dropDuplicates(["sales_order_id", "sales_order_detail_id"])
+    lines = lookup(lines, products, "product_id", "p_id")
     reason = (
         F.when(F.col("unit_price").isNull(), F.lit("no_price"))
         .when(F.col("c_id").isNull(), F.lit("no_customer"))
@@ -192,12 +205,14 @@ def stage_lines(
     dates: DataFrame,
     after: dt.date | None,
     until: dt.date | None,
+    lookup: Lookup = by_key,
+    **arrival: str | None,
 ) -> DataFrame:
     """Classified sale lines of ``(after, until]``, frozen by a reliable checkpoint.
 
     The quarantine and the fact append both read this one frozen result.
     """
-    return classify_sale_lines(src, customers, products, dates, after, until).checkpoint(eager=True)
+    return classify_sale_lines(src, customers, products, dates, after, until, lookup, **arrival).checkpoint(eager=True)
 
 
 def append_lines(
@@ -274,9 +289,10 @@ def load_facts(
     until: dt.date | None,
     advance_to: dt.date | None = None,
     load_id: str | None = None,
+    **arrival: str | None,
 ) -> LoadResult:
     """Stage the sale lines dated in ``(after, until]`` from the source and append them."""
-    staged = stage_lines(src, customers, products, dates, after, until)
+    staged = stage_lines(src, customers, products, dates, after, until, **arrival)
     return append_lines(wh, staged, batch, after, until, advance_to, load_id)
 
 
@@ -300,7 +316,7 @@ def initial_star_load(
     load_id = new_load_id()
     customers, dropped = customer_dimension_rows(src, valid_from)
     wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
-    customers = wh.write_customer_dim(customers)
+    customers = wh.write_customer_dim(customers, valid_from)
     products, dropped = product_dimension_rows(src, valid_from)
     wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
     products = wh.write_product_dim(products, valid_from)
@@ -330,6 +346,22 @@ def incremental_fact_load(
     return append_lines(wh, staged, batch, after, until, advance_to=until)
 
 
+def late_sales_backfill(wh: Warehouse, src: Sources, arrived_from: str) -> LoadResult:
+    """Append the sales dated on or before the mark that reached the source from ``arrived_from`` on.
+
+    Their keys name the product and customer versions valid on the order's day,
+    so both dimensions must hold their history. Lines without such a version are
+    quarantined. The mark stays, and a second run adds nothing.
+    """
+    mark = wh.read_mark()
+    if mark is None:
+        raise ValueError("the warehouse has no mark, so no sale can be late")
+    staged = stage_lines(
+        src, wh.customer_dim(), wh.product_dim(), wh.date_dim(), None, mark, by_key_and_day, arrived_from=arrived_from
+    )
+    return append_lines(wh, staged, "late sales", None, mark, advance_to=mark)
+
+
 def stage_current_lines(
     wh: Warehouse, src: Sources, after: dt.date | None, until: dt.date | None = None
 ) -> DataFrame:
@@ -349,7 +381,7 @@ def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD
     load_id = new_load_id()
     customers, dropped = customer_dimension_rows(src, valid_from)
     wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
-    customers = wh.write_customer_dim(customers)
+    customers = wh.write_customer_dim(customers, valid_from)
     products, dropped = product_dimension_rows(src, valid_from)
     wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
     products = wh.write_product_dim(products, valid_from)
@@ -395,3 +427,21 @@ GROUP BY sales_order_id, product_id, customer_id, order_date, c_id, p_id, d_id
 
 INITIAL_STAR_LOAD_SQL = loaded_facts_sql(EXTRACT_SALES_SQL)
 FULL_FACT_LOAD_SQL = loaded_facts_sql(ALL_SALE_LINES_SQL)
+
+# The sales that arrived from 2014-01-01 on although they are dated before it. Surrogate keys are left out, as the
+# values of c_id are free; the versions they name are given by the day on which these became valid.
+LATE_SALES_SQL = f"""
+WITH products AS ({SCD2_HISTORY_REPLAY_SQL}), customers AS ({CUSTOMER_HISTORY_SQL}),
+lines AS (
+    SELECT DISTINCT l.*
+    FROM ({EXTRACT_SALES_SQL}) l JOIN order_header h ON h.sales_order_id = l.sales_order_id
+    WHERE h.loaded_at >= TIMESTAMP '2014-01-01' AND l.line_total IS NOT NULL)
+SELECT l.sales_order_id, l.product_id, l.customer_id, l.order_date AS calendar_date, p.p_id,
+       CAST(date_diff('day', DATE '2010-01-01', l.order_date) + 1 AS INTEGER) AS d_id,
+       CAST(sum(l.line_total) AS DECIMAL(19,4)) AS line_total, CAST(sum(l.order_qty) AS SMALLINT) AS order_qty,
+       p.valid_from AS product_valid_from, c.valid_from AS customer_valid_from
+FROM lines l
+JOIN products p ON p.product_id = l.product_id AND l.order_date BETWEEN p.valid_from AND p.valid_to
+JOIN customers c ON c.customer_id = l.customer_id AND l.order_date BETWEEN c.valid_from AND c.valid_to
+GROUP BY ALL
+"""

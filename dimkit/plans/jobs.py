@@ -36,6 +36,8 @@ from dimkit.plans.facts import (
     full_fact_load,
     incremental_fact_load,
     initial_star_load,
+    late_sales_backfill,
+    load_facts,
     lookup_keys,
     stage_current_lines,
 )
@@ -43,7 +45,7 @@ from dimkit.plans.warehouse import Warehouse, clone_warehouse
 from dimkit.schemas import schema
 from dimkit.session import scratch_path
 from dimkit.sources import sensor, staff
-from dimkit.sources.catalog import SOURCE_SCHEMAS, Sources
+from dimkit.sources.catalog import CUSTOMER_COPIES, SOURCE_SCHEMAS, Sources
 from dimkit.sources.io import full_refresh
 
 INCREMENTAL_SNAPSHOT = dt.date(2014, 1, 1)
@@ -59,6 +61,7 @@ PROFILED_COLUMNS = {
     "order_header": ["status", "online_order_flag"],
     "entity_address": ["address_type_id"],
 }
+PROFILED_TABLES = [name for name in SOURCE_SCHEMAS if name not in CUSTOMER_COPIES]
 KEPT_PRODUCT_COLUMNS = ["color", "size", "weight", "standard_cost", "sell_start_date", "sell_end_date"]
 DIM_COLUMNS = scd2.DIM_COLUMNS
 DETECT_COLUMNS = ["product_id", *scd2.TRACKED]
@@ -79,7 +82,7 @@ class Star:
     incremental: LoadResult | None = None
 
 
-_BUILDS: dict[tuple[str, str, str], Star] = {}
+_BUILDS: dict[tuple[str, str, str], Star | Warehouse] = {}
 
 
 def _key(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
@@ -242,6 +245,41 @@ def scd2_history_replay(spark: SparkSession, root: str) -> DataFrame:
     return star_warehouse(spark, root).wh.product_dim()
 
 
+def history_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The whole history of products and customers, and the facts that had arrived when the first load ran."""
+    key = _key(spark, root, "history")
+    if key not in _BUILDS:
+        src = sources(spark, root)
+        star = star_warehouse(spark, root).wh
+        wh = Warehouse(spark, scratch_path(spark, "history")).create()
+        first_customers = wh.write_customer_dim(star.customer_dim(version=0), FIRST_LOAD)
+        wh.write_product_dim(star.product_dim(), INITIAL_MARK)
+        dates = wh.write_date_dim(star.date_dim())
+        load_facts(
+            wh, src, "initial", first_customers, star.product_dim(version=0), dates, None, INITIAL_MARK,
+            advance_to=INITIAL_MARK, arrived_before=LATE_ARRIVAL,
+        )
+        scd2.replay_customer_history(wh, src, FIRST_LOAD)
+        _BUILDS[key] = wh
+    return _BUILDS[key]
+
+
+def customer_history_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer, from the first load and all later copies of the customer source."""
+    return history_warehouse(spark, root).customer_dim()
+
+
+def late_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The facts that arrived after the first load although they are dated before its mark, and when their keys began."""
+    wh = history_warehouse(spark, root)
+    facts_added = late_sales_backfill(wh, sources(spark, root), LATE_ARRIVAL).facts
+    products = wh.product_dim().select("p_id", F.col("valid_from").alias("product_valid_from"))
+    customers = wh.customer_dim().select("c_id", F.col("valid_from").alias("customer_valid_from"))
+    return facts_added.join(products, "p_id").join(customers, "c_id").select(
+        *facts_added.columns, "product_valid_from", "customer_valid_from"
+    )
+
+
 def product_dimension_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DAY) -> DataFrame:
     return scd2.as_of(star_warehouse(spark, root).wh.product_dim(), day)
 
@@ -542,7 +580,7 @@ def sales_by_product_version(spark: SparkSession, root: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root)
-    parts = [quality.null_profile(src.table(name), name) for name in SOURCE_SCHEMAS]
+    parts = [quality.null_profile(src.table(name), name) for name in PROFILED_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -720,7 +758,7 @@ VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
     f"count(*) FILTER (WHERE {field.name} IS NULL) AS null_count, count(*) AS row_count FROM {table}"
-    for table in SOURCE_SCHEMAS
+    for table in PROFILED_TABLES
     for field in schema(SOURCE_SCHEMAS[table]).fields
 )
 

@@ -1,36 +1,24 @@
-"""Type-2 history of the product dimension, driven by full source snapshots.
-
-Applying a snapshot with effective date ``E`` classifies every product key in
-one full outer join of the dimension's per-key state with the snapshot:
-
-=========  ===================================  ==============================
-class      condition                            change
-=========  ===================================  ==============================
-new        in the snapshot, in no dimension row  insert ``[E, open]``
-changed    open row differs in a tracked column  close at ``E - 1``, insert
-changed    only closed rows (it returns)         insert ``[E, open]``
-unchanged  open row equal (NULL equals NULL)     nothing
-deleted    open row, absent from the snapshot    close at ``E - 1``
-held       two distinct rows or name too long    nothing
-=========  ===================================  ==============================
-
-Closing touches only the open row. New keys take surrogate keys before
-changed ones, continuing after the largest key in use, and keys are never
-reused. Every applied snapshot is written as a new dimension version.
+"""Type-2 history of the product and customer dimensions, driven by full source snapshots.
+
+The rules of the history are in :mod:`dimkit.operators.history`. Here are the
+snapshots that feed it, one row per business key, and the replay of all of them
+in date order. Every applied snapshot is written as a new dimension version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.operators.keys import assign_surrogate_keys
-from dimkit.operators.tables import update_where
-from dimkit.plans.dimensions import PRODUCT_DIMENSION_INIT_SQL
-from dimkit.plans.extract import enrich_hierarchy
+from dimkit.operators import history
+from dimkit.operators.history import Dimension, Equality, exact_equal
+from dimkit.plans.dimensions import CUSTOMER_DIMENSION_LOAD_SQL, PRODUCT_DIMENSION_INIT_SQL, customer_rules, first_broken_rule
+from dimkit.plans.extract import customer_rows, enrich_hierarchy
 from dimkit.plans.warehouse import PRODUCT_DIM_SCHEMA, Warehouse
 from dimkit.session import OPEN_DATE
 from dimkit.sources.catalog import Sources
@@ -38,12 +26,12 @@ from dimkit.sources.catalog import Sources
 TRACKED = ["product_name", "product_number", "product_subcategory", "product_category"]
 MAX_NAME = 50
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM_SCHEMA.fields]
+PRODUCTS = Dimension("d_product", "product_id", "p_id", tuple(TRACKED))
+CUSTOMERS = Dimension("d_customer", "customer_id", "c_id", ("name", "city"))
 
-Equality = Callable[[Column, Column], Column]
-
-
-def exact_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+classify = partial(history.classify, PRODUCTS)
+apply_snapshot = partial(history.apply_snapshot, PRODUCTS)
+open_versions_per_key = partial(history.open_versions_per_key, PRODUCTS)
 
 
 def _d(value) -> Column:
@@ -79,116 +67,33 @@ def snapshot_keys(src: Sources, snapshot_date: dt.date, max_name: int = MAX_NAME
     return enriched.select("product_id", "held", *TRACKED)
 
 
-def key_state(dim: DataFrame, open_date: str = OPEN_DATE) -> DataFrame:
-    """Per product key: its latest version and whether that version is open."""
-    latest = dim.groupBy("product_id").agg(
-        F.max_by(F.struct("p_id", "valid_from", "valid_to", *TRACKED), "valid_to").alias("__latest")
-    )
-    return latest.select(
-        "product_id",
-        F.lit(True).alias("__known"),
-        (F.col("__latest.valid_to") == _d(open_date)).alias("__open"),
-        F.col("__latest.p_id").alias("__open_p_id"),
-        F.col("__latest.valid_from").alias("__open_from"),
-        *[F.col(f"__latest.{c}").alias(f"__cur_{c}") for c in TRACKED],
-    )
-
-
-def classify(
-    dim: DataFrame, snap: DataFrame, equal: Equality = exact_equal, open_date: str = OPEN_DATE
-) -> DataFrame:
-    """Class of every key in the dimension or the snapshot.
-
-    Columns: ``product_id, class, reappeared, open_p_id, open_from`` and the
-    snapshot's tracked values.
-    """
-    state = key_state(dim, open_date)
-    s = snap.withColumn("__in_snap", F.lit(True))
-    joined = state.join(s, "product_id", "full_outer")
-    in_snap = F.coalesce(F.col("__in_snap"), F.lit(False))
-    known = F.coalesce(F.col("__known"), F.lit(False))
-    is_open = known & F.coalesce(F.col("__open"), F.lit(False))
-    held = F.coalesce(F.col("held"), F.lit(False))
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.coalesce(equal(F.col(c), F.col(f"__cur_{c}")), F.lit(False))
-    cls = (
-        F.when(in_snap & held, F.lit("held"))
-        .when(in_snap & ~known, F.lit("new"))
-        .when(in_snap & is_open & same, F.lit("unchanged"))
-        .when(in_snap, F.lit("changed"))
-        .when(is_open, F.lit("deleted"))
-        .otherwise(F.lit("absent"))
-    )
-    return joined.select(
-        "product_id",
-        cls.alias("class"),
-        (in_snap & ~held & known & ~is_open).alias("reappeared"),
-        F.when(is_open, F.col("__open_p_id")).alias("open_p_id"),
-        F.when(is_open, F.col("__open_from")).alias("open_from"),
-        *TRACKED,
-    )
-
-
-def apply_snapshot(
-    dim: DataFrame, classes: DataFrame, effective: dt.date, open_date: str = OPEN_DATE
-) -> tuple[DataFrame, DataFrame]:
-    """The dimension after a snapshot, and the rows it closed or inserted.
+def customer_snapshot_keys(src: Sources, snapshot_date: dt.date) -> DataFrame:
+    """One row per customer of a dated copy of the customer source: name, city and a ``held`` flag.
 
-    Returns ``(dimension, changes)``; ``changes`` holds the closed and the
-    inserted rows with a ``change`` column ('closed' or 'inserted') and the
-    key's ``class``.
+    The four tables of the day are extracted like the undated source, and of
+    several home addresses the one with the smallest id counts. A customer who
+    is left with two names or cities, or who breaks a rule of the dimension, is
+    held.
     """
-    end = F.date_sub(_d(effective), 1)
-    closing = classes.filter(F.col("open_p_id").isNotNull() & F.col("class").isin("changed", "deleted")).select(
-        "product_id", "class", "open_from", F.lit(True).alias("__close")
-    )
-    # The flag is fixed before the update, which changes the valid_to it tests.
-    marked = dim.join(closing, "product_id", "left").withColumn(
-        "__target", F.coalesce(F.col("__close"), F.lit(False)) & (F.col("valid_to") == _d(open_date))
-    )
-    is_target = F.col("__target")
-    guarded = F.when(
-        is_target & (F.col("valid_from") > end),
-        F.raise_error(F.lit("snapshot is not later than the open version it closes")),
-    ).otherwise(end)
-    updated = update_where(marked, is_target, {"valid_to": guarded})
-    closed = updated.filter(is_target).select(*DIM_COLUMNS, F.lit("closed").alias("change"), "class")
-
-    start = dim.agg(F.coalesce(F.max("p_id"), F.lit(0)).alias("m")).first()["m"]
-    inserts = classes.filter(F.col("class").isin("new", "changed")).select(
-        "product_id", "class", *TRACKED, F.when(F.col("class") == "new", 0).otherwise(1).alias("__rank")
-    )
-    keyed = assign_surrogate_keys(inserts, "p_id", ["__rank", "product_id"], start=int(start))
-    inserted = keyed.select(
-        "p_id",
-        "product_id",
-        *TRACKED,
-        _d(effective).alias("valid_from"),
-        _d(open_date).alias("valid_to"),
-        F.lit("inserted").alias("change"),
-        "class",
-    )
-    new_dim = updated.select(*DIM_COLUMNS).unionByName(inserted.select(*DIM_COLUMNS))
-    return new_dim, closed.unionByName(inserted)
-
-
-def open_versions_per_key(dim: DataFrame, open_date: str = OPEN_DATE) -> DataFrame:
-    """Product keys with more than one open version (must be empty)."""
-    return (
-        dim.filter(F.col("valid_to") == _d(open_date))
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("open_rows"))
-        .filter(F.col("open_rows") > 1)
+    tables = {name: src.table(f"{name}_snapshot") for name in ("shopper", "person", "entity_address", "postal_address")}
+    day = SimpleNamespace(
+        **{name: t.filter(F.col("snapshot_date") == _d(snapshot_date)).distinct() for name, t in tables.items()}
     )
+    rows = customer_rows(day).filter(F.col("customer_id").isNotNull())
+    values = F.struct("name", "city")
+    per_address = rows.groupBy("customer_id", "address_id").agg(F.min(values).alias("first"), F.max(values).alias("last"))
+    kept = per_address.groupBy("customer_id").agg(F.min_by(F.struct("first", "last"), "address_id").alias("kept"))
+    flat = kept.select("customer_id", "kept.first.*", (F.col("kept.first") != F.col("kept.last")).alias("several"))
+    broken = first_broken_rule(customer_rules()).isNotNull()
+    return flat.select("customer_id", (F.col("several") | broken).alias("held"), "name", "city")
 
 
-def snapshot_dates(src: Sources, after: dt.date, until: dt.date | None = None) -> list[dt.date]:
+def snapshot_dates(snapshots: DataFrame, after: dt.date, until: dt.date | None = None) -> list[dt.date]:
     """The snapshot dates after ``after`` (and up to ``until``), ascending.
 
     Only the distinct dates reach the driver: one value per snapshot.
     """
-    dates = src.product_snapshot.select("snapshot_date").distinct().filter(F.col("snapshot_date") > _d(after))
+    dates = snapshots.select("snapshot_date").distinct().filter(F.col("snapshot_date") > _d(after))
     if until is not None:
         dates = dates.filter(F.col("snapshot_date") <= _d(until))
     return [r["snapshot_date"] for r in dates.orderBy("snapshot_date").collect()]
@@ -204,35 +109,55 @@ class HistoryStep:
         self.dimension = dimension
 
 
+def store_snapshot(
+    wh: Warehouse, spec: Dimension, dim: DataFrame, snap: DataFrame, snapshot_date: dt.date, equal: Equality = exact_equal
+) -> HistoryStep:
+    """Apply one snapshot to ``dim`` and store the result as a new version of the dimension."""
+    classes = history.classify(spec, dim, snap, equal).checkpoint(eager=True)
+    new_dim, changes = history.apply_snapshot(spec, dim, classes, snapshot_date)
+    stored = wh.write_dim(spec.table, new_dim, snapshot_date)
+    if history.open_versions_per_key(spec, stored).first() is not None:
+        raise ValueError(f"snapshot {snapshot_date}: a {spec.key} has two open versions")
+    return HistoryStep(snapshot_date, classes, changes, stored)
+
+
 def apply_and_store(
     wh: Warehouse, src: Sources, dim: DataFrame, snapshot_date: dt.date, equal: Equality = exact_equal
 ) -> HistoryStep:
-    """Apply one snapshot to ``dim`` and store the result as a new dimension version."""
-    classes = classify(dim, snapshot_keys(src, snapshot_date), equal).checkpoint(eager=True)
-    new_dim, changes = apply_snapshot(dim, classes, snapshot_date)
-    stored = wh.write_product_dim(new_dim, snapshot_date)
-    if open_versions_per_key(stored).first() is not None:
-        raise ValueError(f"snapshot {snapshot_date}: a product has two open versions")
-    return HistoryStep(snapshot_date, classes, changes, stored)
+    """Apply one product snapshot to ``dim`` and store the result as a new dimension version."""
+    return store_snapshot(wh, PRODUCTS, dim, snapshot_keys(src, snapshot_date), snapshot_date, equal)
 
 
-def replay_history(
-    wh: Warehouse, src: Sources, after: dt.date, until: dt.date | None = None
+def replay(
+    wh: Warehouse, spec: Dimension, days: list[dt.date], snapshot: Callable[[dt.date], DataFrame]
 ) -> list[HistoryStep]:
-    """Apply every snapshot after ``after`` (up to ``until``) in date order.
+    """Apply the snapshots of ``days`` in date order to the dimension's latest version.
 
-    Starts from the warehouse's latest product dimension version; each step
-    writes a new version, so no step overwrites the one it reads.
+    Each step writes a new version, so no step overwrites the one it reads.
     """
     steps = []
-    dim = wh.product_dim()
-    for day in snapshot_dates(src, after, until):
-        step = apply_and_store(wh, src, dim, day)
-        steps.append(step)
-        dim = step.dimension
+    dim = wh.dim(spec.table)
+    for day in sorted(days):
+        steps.append(store_snapshot(wh, spec, dim, snapshot(day), day))
+        dim = steps[-1].dimension
     return steps
 
 
+def replay_history(
+    wh: Warehouse, src: Sources, after: dt.date, until: dt.date | None = None
+) -> list[HistoryStep]:
+    """Apply every product snapshot after ``after`` (up to ``until``) in date order."""
+    return replay(wh, PRODUCTS, snapshot_dates(src.product_snapshot, after, until), partial(snapshot_keys, src))
+
+
+def replay_customer_history(
+    wh: Warehouse, src: Sources, after: dt.date, until: dt.date | None = None
+) -> list[HistoryStep]:
+    """Apply every dated copy of the customer source after ``after`` (up to ``until``) in date order."""
+    days = snapshot_dates(src.shopper_snapshot, after, until)
+    return replay(wh, CUSTOMERS, days, partial(customer_snapshot_keys, src))
+
+
 def change_summary(steps: list[HistoryStep]) -> DataFrame:
     """Per applied snapshot date: new, deleted, changed, unchanged and held key counts."""
     parts = []
@@ -488,3 +413,54 @@ keys AS (SELECT product_id FROM rows GROUP BY product_id HAVING count(*) = 1 AND
 new AS (SELECT product_id FROM keys WHERE product_id NOT IN (SELECT product_id FROM product))
 SELECT product_id, (SELECT max(p_id) FROM init) + row_number() OVER (ORDER BY product_id) AS p_id FROM new
 """
+
+
+def _runs_sql(first_day: str) -> str:
+    """DuckDB SQL of the customer history: each customer's state per day, and from it the runs of equal states."""
+    day_rows = """
+    SELECT DISTINCT s.snapshot_date AS day, s.customer_id, e.address_id,
+           p.first_name || ' ' || coalesce(p.middle_name, '') || ' ' || p.last_name AS name, a.city
+    FROM shopper_snapshot s
+    JOIN person_snapshot p ON p.business_entity_id = s.person_id AND p.snapshot_date = s.snapshot_date
+    JOIN entity_address_snapshot e ON e.business_entity_id = s.person_id AND e.snapshot_date = s.snapshot_date
+     AND e.address_type_id = 2
+    JOIN postal_address_snapshot a ON a.address_id = e.address_id AND a.snapshot_date = s.snapshot_date
+    WHERE s.store_id IS NULL"""
+    return f"""
+WITH first_load AS ({CUSTOMER_DIMENSION_LOAD_SQL}),
+day_rows AS ({day_rows}),
+nearest AS (SELECT *, rank() OVER (PARTITION BY day, customer_id ORDER BY address_id) AS place FROM day_rows),
+per_key AS (
+    SELECT day, customer_id, min(name) AS name, min(city) AS city,
+           count(DISTINCT (name, city)) > 1 OR min(length(name)) IS NULL OR max(length(name)) > 100
+               OR min(city) IS NULL OR max(length(city)) > 30 AS held
+    FROM nearest WHERE place = 1 GROUP BY day, customer_id),
+days AS (SELECT DATE '{first_day}' AS day UNION SELECT snapshot_date FROM shopper_snapshot WHERE snapshot_date > DATE '{first_day}'),
+grid AS (
+    SELECT d.day, k.customer_id
+    FROM days d, (SELECT customer_id FROM first_load UNION SELECT customer_id FROM per_key) k),
+states AS (
+    SELECT g.day, g.customer_id,
+           CASE WHEN g.day = DATE '{first_day}' THEN {{'name': f.name, 'city': f.city}}
+                WHEN coalesce(k.held, false) THEN NULL
+                ELSE {{'name': k.name, 'city': k.city}} END AS state
+    FROM grid g
+    LEFT JOIN first_load f ON f.customer_id = g.customer_id
+    LEFT JOIN per_key k ON k.customer_id = g.customer_id AND k.day = g.day),
+kept AS (
+    SELECT day, customer_id,
+           last_value(state IGNORE NULLS) OVER (PARTITION BY customer_id ORDER BY day) AS state
+    FROM states),
+turns AS (
+    SELECT *, lag(state) OVER (PARTITION BY customer_id ORDER BY day) IS DISTINCT FROM state AS turn FROM kept),
+starts AS (
+    SELECT customer_id, state, day AS valid_from,
+           coalesce(lead(day) OVER (PARTITION BY customer_id ORDER BY day) - 1, DATE '2099-12-31') AS valid_to
+    FROM turns WHERE turn)
+SELECT customer_id, state.name AS name, state.city AS city, valid_from, CAST(valid_to AS DATE) AS valid_to
+FROM starts WHERE state.name IS NOT NULL
+"""
+
+
+# The customer history without its surrogate keys, whose values are free.
+CUSTOMER_HISTORY_SQL = _runs_sql("2011-05-31")

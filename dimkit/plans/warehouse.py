@@ -2,9 +2,10 @@
 
 A warehouse is a folder of Parquet tables::
 
-    d_customer/                 customer dimension
-    d_product_v00000/ ...       product dimension, one folder per version
-    d_product_versions/         manifest: version, path, as-of date
+    d_customer_v00000/ ...      customer dimension, one folder per version
+    d_customer_versions/        manifest: version, path, as-of date
+    d_product_v00000/ ...       product dimension, likewise
+    d_product_versions/
     d_date/                     date dimension
     f_sales/                    facts, partitioned by calendar_month
     quarantine/                 sale lines a load refused, with a reason
@@ -12,7 +13,7 @@ A warehouse is a folder of Parquet tables::
     loads/                      run ledger: one row per load run with its
                                 counts and the high-water mark it stored
 
-Nothing is overwritten in place: every product dimension version goes to a
+Nothing is overwritten in place: every dimension version goes to a
 new folder, and facts, marks and audit rows are appended, so a job never
 writes the path it reads.
 """
@@ -63,6 +64,8 @@ LOADS_SCHEMA = schema(
     "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string, mark date"
 )
 DIM_QUARANTINE_SCHEMA = schema("load_id string, table_name string, business_key bigint, reason string")
+# The dimensions with history.
+DIM_SCHEMAS = {"d_customer": CUSTOMER_DIM_SCHEMA, "d_product": PRODUCT_DIM_SCHEMA}
 VERSIONS_SCHEMA = schema("version int, path string, as_of date, written_at timestamp_ntz")
 
 
@@ -76,7 +79,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customer_path = self.path("d_customer")
         self.date_path = self.path("d_date")
 
     def path(self, name: str) -> str:
@@ -101,18 +103,42 @@ class Warehouse:
         self._ensure("quarantine", QUARANTINE_SCHEMA)
         self._ensure("dim_quarantine", DIM_QUARANTINE_SCHEMA)
         self._ensure("loads", LOADS_SCHEMA)
-        self._ensure("d_product_versions", VERSIONS_SCHEMA)
+        for name in DIM_SCHEMAS:
+            self._ensure(f"{name}_versions", VERSIONS_SCHEMA)
         return self
 
     # dimensions -----------------------------------------------------------
-    def write_customer_dim(self, dim: DataFrame) -> DataFrame:
-        dim.select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_DIM_SCHEMA.fields]).write.mode(
-            "errorifexists"
-        ).parquet(self.customer_path)
-        return self.customer_dim()
+    def write_dim(self, name: str, dim: DataFrame, as_of: dt.date) -> DataFrame:
+        """Write a new version of a dimension and register it in its manifest."""
+        schema = DIM_SCHEMAS[name]
+        latest = self._versions(name).agg(F.max("version")).first()[0]
+        version = 0 if latest is None else latest + 1
+        path = self.path(f"{name}_v{version:05d}")
+        dim.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(version, path, as_of)], "version int, path string, as_of date")
+        self._append(entry.withColumn("written_at", load_time()), f"{name}_versions", VERSIONS_SCHEMA)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def customer_dim(self) -> DataFrame:
-        return self.spark.read.schema(CUSTOMER_DIM_SCHEMA).parquet(self.customer_path)
+    def dim(self, name: str, version: int | None = None, as_of: dt.date | None = None) -> DataFrame:
+        """A version of a dimension: the latest, or the one numbered ``version``, or the latest not after ``as_of``."""
+        versions = self._versions(name)
+        if version is not None:
+            versions = versions.filter(F.col("version") == version)
+        if as_of is not None:
+            versions = versions.filter(F.col("as_of") <= F.lit(str(as_of)).cast("date"))
+        row = versions.orderBy(F.col("version").desc()).select("path").first()
+        if row is None:
+            raise ValueError(f"the warehouse has no such version of {name}")
+        return self.spark.read.schema(DIM_SCHEMAS[name]).parquet(row["path"])
+
+    def _versions(self, name: str) -> DataFrame:
+        return self._read(f"{name}_versions", VERSIONS_SCHEMA)
+
+    def write_customer_dim(self, dim: DataFrame, as_of: dt.date) -> DataFrame:
+        return self.write_dim("d_customer", dim, as_of)
+
+    def customer_dim(self, version: int | None = None) -> DataFrame:
+        return self.dim("d_customer", version)
 
     def write_date_dim(self, dim: DataFrame) -> DataFrame:
         dim.select(*[F.col(f.name).cast(f.dataType) for f in DATE_DIM_SCHEMA.fields]).write.mode(
@@ -123,47 +149,15 @@ class Warehouse:
     def date_dim(self) -> DataFrame:
         return self.spark.read.schema(DATE_DIM_SCHEMA).parquet(self.date_path)
 
-    def product_versions(self) -> DataFrame:
-        return self._read("d_product_versions", VERSIONS_SCHEMA)
-
-    def latest_product_version(self) -> tuple[int, str] | None:
-        row = self.product_versions().orderBy(F.col("version").desc()).select("version", "path").first()
-        return None if row is None else (row["version"], row["path"])
-
     def write_product_dim(self, dim: DataFrame, as_of: dt.date) -> DataFrame:
-        """Write a new product dimension version and register it in the manifest."""
-        latest = self.latest_product_version()
-        version = 0 if latest is None else latest[0] + 1
-        path = self.path(f"d_product_v{version:05d}")
-        dim.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_DIM_SCHEMA.fields]).write.mode(
-            "errorifexists"
-        ).parquet(path)
-        entry = self.spark.createDataFrame([(version, path, as_of)], "version int, path string, as_of date")
-        self._append(entry.withColumn("written_at", load_time()), "d_product_versions", VERSIONS_SCHEMA)
-        return self.spark.read.schema(PRODUCT_DIM_SCHEMA).parquet(path)
+        return self.write_dim("d_product", dim, as_of)
 
     def product_dim(self, version: int | None = None) -> DataFrame:
-        """A product dimension version, the latest by default."""
-        versions = self.product_versions()
-        if version is not None:
-            versions = versions.filter(F.col("version") == version)
-        row = versions.orderBy(F.col("version").desc()).select("path").first()
-        if row is None:
-            raise ValueError("the warehouse has no such product dimension version")
-        return self.spark.read.schema(PRODUCT_DIM_SCHEMA).parquet(row["path"])
+        return self.dim("d_product", version)
 
     def product_dim_as_of(self, day: dt.date) -> DataFrame:
         """The latest product dimension version written for a snapshot on or before ``day``."""
-        row = (
-            self.product_versions()
-            .filter(F.col("as_of") <= F.lit(str(day)).cast("date"))
-            .orderBy(F.col("version").desc())
-            .select("path")
-            .first()
-        )
-        if row is None:
-            raise ValueError(f"no product dimension version as of {day}")
-        return self.spark.read.schema(PRODUCT_DIM_SCHEMA).parquet(row["path"])
+        return self.dim("d_product", as_of=day)
 
     # facts and bookkeeping ------------------------------------------------
     def facts_table(self) -> DataFrame:
@@ -245,9 +239,8 @@ def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
         ("quarantine", QUARANTINE_SCHEMA, ()),
         ("dim_quarantine", DIM_QUARANTINE_SCHEMA, ()),
         ("loads", LOADS_SCHEMA, ()),
-        ("d_product_versions", VERSIONS_SCHEMA, ()),
+        *((f"{name}_versions", VERSIONS_SCHEMA, ()) for name in DIM_SCHEMAS),
     ]:
         target._append(source._read(name, schema), name, schema, parts)
-    target.customer_path = source.customer_path
     target.date_path = source.date_path
     return target

@@ -38,6 +38,12 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "address_id bigint, address_line1 string, address_line2 string, city string, state_province_id int, "
         "postal_code string, modified_at timestamp_ntz"
     ),
+    "shopper_snapshot": "snapshot_date date, customer_id bigint, person_id bigint, store_id bigint",
+    "person_snapshot": (
+        "snapshot_date date, business_entity_id bigint, first_name string, middle_name string, last_name string"
+    ),
+    "entity_address_snapshot": "snapshot_date date, business_entity_id bigint, address_id bigint, address_type_id int",
+    "postal_address_snapshot": "snapshot_date date, address_id bigint, city string",
     "order_header": (
         "sales_order_id bigint, revision_number smallint, order_date timestamp_ntz, due_date timestamp_ntz, "
         "ship_date timestamp_ntz, status smallint, online_order_flag boolean, customer_id bigint, territory_id int, "
@@ -51,6 +57,9 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "staff_docs": "doc_id bigint, file_name string, received_at timestamp_ntz, body string",
 }
 
+# Dated copies of the tables that a customer is extracted from.
+CUSTOMER_COPIES = ("shopper_snapshot", "person_snapshot", "entity_address_snapshot", "postal_address_snapshot")
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
