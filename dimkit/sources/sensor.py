@@ -76,6 +76,29 @@ def type_sensor_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings, rejected
 
 
+CLOCK_TIME = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def timed_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings with a valid time of day, and the rejected lines with a reason.
+
+    As :func:`type_sensor_log`, but measures up to ``decimal(9,2)`` count, and a
+    line whose time isn't HH:mm:ss is rejected.
+    """
+    classified = classify_sensor_lines(lines)
+    reason = F.coalesce("reason", F.when(~_field(2).rlike(CLOCK_TIME), F.lit("bad_time")))
+    classified = classified.withColumn("reason", reason)
+    readings = classified.filter(F.col("reason").isNull()).select(
+        "line_id",
+        _field(0).cast("int").alias("device_number"),
+        F.to_date(_field(1), "yyyy-MM-dd").alias("reading_date"),
+        _field(2).alias("reading_time"),
+        *[locale_decimal(_field(i), 9, 2).alias(name) for name, i, *_ in READINGS],
+    )
+    rejected = classified.filter(F.col("reason").isNotNull())
+    return readings, rejected.select("line_id", "file_name", "line_no", "line", "reason")
+
+
 # A number in plain or exponent form, without words such as NaN or type suffixes.
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -120,7 +143,7 @@ def reading_gaps(readings: DataFrame, interval_seconds: int) -> DataFrame:
     device, so a busy device is spread over as many tasks as it has days.
     Readings without a valid time of day are left out.
     """
-    timed = readings.filter(F.col("reading_time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"))
+    timed = readings.filter(F.col("reading_time").rlike(CLOCK_TIME))
     clock = F.split("reading_time", ":")
     second = F.unix_date("reading_date").cast("long") * 86400 + clock[0].cast("int") * 3600 + clock[1].cast("int") * 60 + clock[2].cast("int")
     instants = timed.select("device_number", F.col("reading_date").alias("day"), second.alias("next")).distinct()
@@ -193,3 +216,26 @@ SELECT column_name,
        (SELECT count(*) FROM c WHERE NOT ok) AS rejected_lines
 FROM v GROUP BY column_name
 """
+
+# Means per device and hour of the readings with a valid time; of repeated readings the smallest line_id counts.
+SENSOR_HOURS_SQL = """
+WITH fields AS (
+    SELECT line_id, list_transform(string_split(line, ';'), x -> regexp_replace(x, '^[ \r]+|[ \r]+$', '', 'g')) AS f
+    FROM sensor_lines),
+typed AS (
+    SELECT line_id, TRY_CAST(f[1] AS INTEGER) AS device_number, TRY_CAST(f[2] AS DATE) AS day, f[3] AS time,
+           list_transform(f[4:7], x -> TRY_CAST(replace(replace(x, '.', ''), ',', '.') AS DECIMAL(9,2))) AS m
+    FROM fields
+    WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+')
+      AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND regexp_full_match(f[3], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+firsts AS (
+    SELECT * FROM typed WHERE device_number IS NOT NULL AND day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY device_number, day, time ORDER BY line_id) = 1)
+SELECT device_number, day + to_hours(CAST(time[1:2] AS INTEGER)) AS hour_start, count(*) AS readings,
+       CAST(sum(m[1]) AS DOUBLE) / nullif(count(m[1]), 0) AS temperature,
+       CAST(sum(m[2]) AS DOUBLE) / nullif(count(m[2]), 0) AS humidity,
+       CAST(sum(m[3]) AS DOUBLE) / nullif(count(m[3]), 0) AS co2,
+       CAST(sum(m[4]) AS DOUBLE) / nullif(count(m[4]), 0) AS dew_point
+FROM firsts GROUP BY ALL
+"""
