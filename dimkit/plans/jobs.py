@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from dimkit.functions.expressions import text_equal_ignoring_case
 from dimkit.operators import quality
 from dimkit.operators.keys import assign_surrogate_keys
-from dimkit.plans import export, extract, facts, reports, scd2, survey
+from dimkit.operators.ranges import extreme_value_profile as profile_ranges
+from dimkit.plans import baskets, export, extract, facts, reports, scd2, survey
 from dimkit.plans.dimensions import (
     CUSTOMER_DIMENSION_LOAD_SQL,
     FIRST_LOAD,
@@ -61,6 +62,11 @@ PROFILED_COLUMNS = {
     "order_header": ["status", "online_order_flag"],
     "entity_address": ["address_type_id"],
 }
+RANGED_COLUMNS = {
+    "product": ["standard_cost", "list_price", "weight", "sell_start_date", "sell_end_date"],
+    "order_header": ["freight", "order_date", "due_date", "ship_date"],
+    "order_detail": ["order_qty", "unit_price", "unit_price_discount"],
+}
 PROFILED_TABLES = [name for name in SOURCE_SCHEMAS if name not in CUSTOMER_COPIES]
 KEPT_PRODUCT_COLUMNS = ["color", "size", "weight", "standard_cost", "sell_start_date", "sell_end_date"]
 DIM_COLUMNS = scd2.DIM_COLUMNS
@@ -570,6 +576,21 @@ def top_customers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_customers_by_revenue(_all_facts(star), star.wh.customer_dim())
 
 
+def loaded_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows of the first and the incremental load."""
+    return _all_facts(star_warehouse(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(loaded_facts(spark, root))
+
+
+def extreme_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Range and outliers of every amount and date column of products and orders."""
+    src = sources(spark, root)
+    return profile_ranges({table: (src.table(table), columns) for table, columns in RANGED_COLUMNS.items()})
+
+
 def sales_by_product_version(spark: SparkSession, root: str) -> DataFrame:
     star = star_warehouse(spark, root)
     return reports.sales_by_product_version(_all_facts(star), star.wh.product_dim())
@@ -961,3 +982,28 @@ SELECT b.sales_order_id, b.product_id, b.in_source, b.loads, q.sales_order_id IS
 FROM both_sides b LEFT JOIN q ON q.sales_order_id = b.sales_order_id AND q.product_id = b.product_id
 WHERE NOT b.in_source OR b.loads <> 1
 """
+
+
+def _extremes_sql(table: str, column: str) -> str:
+    """DuckDB SQL of one column's range, by sorting it."""
+    kind = {f.name: f.dataType.typeName() for f in schema(SOURCE_SCHEMAS[table]).fields}[column]
+    is_day = kind in ("date", "timestamp_ntz")
+    value = f"date_diff('day', DATE '1970-01-01', CAST({column} AS DATE))" if is_day else column
+    exact = f"CAST({value} AS DECIMAL(38,6))"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(v) AS value_count, CAST(min(v) AS DOUBLE) AS minimum,
+       CAST(min(v) FILTER (WHERE place = (n + 3) // 4) AS DOUBLE) AS q1,
+       CAST(min(v) FILTER (WHERE place = (2 * n + 3) // 4) AS DOUBLE) AS median,
+       CAST(min(v) FILTER (WHERE place = (3 * n + 3) // 4) AS DOUBLE) AS q3,
+       CAST(max(v) AS DOUBLE) AS maximum,
+       count(*) FILTER (WHERE 2 * v < 5 * low - 3 * high OR 2 * v > 5 * high - 3 * low) AS outliers
+FROM (
+    SELECT *, min(v) FILTER (WHERE place = (n + 3) // 4) OVER () AS low, min(v) FILTER (WHERE place = (3 * n + 3) // 4) OVER () AS high
+    FROM (
+        SELECT {exact} AS v, row_number() OVER (ORDER BY {exact}) AS place, count(*) OVER () AS n
+        FROM {table} WHERE {column} IS NOT NULL {'' if kind != 'double' else f'AND isfinite({column})'}) r) s"""
+
+
+EXTREME_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _extremes_sql(table, column) for table, columns in RANGED_COLUMNS.items() for column in columns
+)

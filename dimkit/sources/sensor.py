@@ -7,10 +7,11 @@ readings that do not fit their column become NULL and are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.expressions import locale_decimal
+from dimkit.sources.io import full_refresh, split_lines
 
 # Reading columns with their position in the line and their decimal type.
 READINGS: list[tuple[str, int, int, int]] = [
@@ -26,6 +27,20 @@ READING_SCHEMA = (
 )
 
 
+STAGED_COLUMNS = ["device_number", "date", "time", "temperature", "humidity", "co2", "dew_pt"]
+
+
+def stage_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the device logs in ``folder`` into the text columns of a staging table, before any typing.
+
+    The logs are in code page 1252 and lie in folders named ``file_name=...``.
+    ``target`` is a new folder, which gets the tables ``rows`` and ``rejects``.
+    """
+    rows, rejects = split_lines(spark, folder, STAGED_COLUMNS, encoding="cp1252", folder_column="file_name")
+    rejects.write.parquet(f"{target}/rejects")
+    return spark.read.schema(rows.schema).parquet(full_refresh(rows, f"{target}/rows"))
+
+
 def _field(i: int) -> Column:
     return F.get(F.col("__fields"), i)
 
@@ -220,11 +235,11 @@ FROM v GROUP BY column_name
 # Means per device and hour of the readings with a valid time; of repeated readings the smallest line_id counts.
 SENSOR_HOURS_SQL = """
 WITH fields AS (
-    SELECT line_id, list_transform(string_split(line, ';'), x -> regexp_replace(x, '^[ \r]+|[ \r]+$', '', 'g')) AS f
+    SELECT line_id, list_transform(string_split(line, ';'), lambda x: regexp_replace(x, '^[ \r]+|[ \r]+$', '', 'g')) AS f
     FROM sensor_lines),
 typed AS (
     SELECT line_id, TRY_CAST(f[1] AS INTEGER) AS device_number, TRY_CAST(f[2] AS DATE) AS day, f[3] AS time,
-           list_transform(f[4:7], x -> TRY_CAST(replace(replace(x, '.', ''), ',', '.') AS DECIMAL(9,2))) AS m
+           list_transform(f[4:7], lambda x: TRY_CAST(replace(replace(x, '.', ''), ',', '.') AS DECIMAL(9,2))) AS m
     FROM fields
     WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+')
       AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -239,3 +254,13 @@ SELECT device_number, day + to_hours(CAST(time[1:2] AS INTEGER)) AS hour_start,
        CAST(sum(m[4]) AS DOUBLE) / nullif(count(m[4]), 0) AS dew_point
 FROM firsts GROUP BY ALL
 """
+
+# The staged text columns, from the lines that the log files are made of.
+SENSOR_STAGING_SQL = """
+WITH lines AS (
+    SELECT file_name, string_split(regexp_replace(part, '\r$', ''), ';') AS f
+    FROM (SELECT file_name, unnest(string_split(line, chr(10))) AS part FROM sensor_lines) l)
+SELECT file_name, nullif(f[1], '') AS device_number, nullif(f[2], '') AS date, nullif(f[3], '') AS time,
+       nullif(f[4], '') AS temperature, nullif(f[5], '') AS humidity, nullif(f[6], '') AS co2, nullif(f[7], '') AS dew_pt
+FROM lines WHERE len(f) = 7
+"""
