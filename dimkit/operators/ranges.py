@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
 
+from dimkit.session import scratch_path
+from dimkit.sources.io import full_refresh
+
 PLACES = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
 
 
@@ -58,7 +61,9 @@ def extreme_value_profile(tables: Mapping[str, tuple[DataFrame, Sequence[str]]])
     column = ["table_name", "column_name"]
     parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = counts.repartitionByRange(parts, *column, "value").sortWithinPartitions(*column, "value")
-    ordered = ordered.withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    ordered = ordered.withColumn("part", F.spark_partition_id())
+    path = full_refresh(ordered, scratch_path(counts.sparkSession, "value-counts"))
+    ordered = counts.sparkSession.read.schema(ordered.schema).parquet(path)
     totals = ordered.groupBy(*column, "part").agg(F.sum("n").alias("part_n"))
     per_column = Window.partitionBy(*column)
     before = F.sum("part_n").over(per_column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))

@@ -1,9 +1,10 @@
 """Queries over the XML survey document stored with each person.
 
 The document is parsed once per row with ``from_xml`` against an explicit
-schema (elements of other namespaces left out, surrounding blanks kept). Every element
-is read as an array of texts, so a repeated element keeps all its values in
-document order and a missing one is NULL.
+schema, surrounding blanks kept. Every element is read as an array, so a repeated
+element keeps all its values in document order and a missing one is NULL. With
+each value comes what its element says about its namespace; those of other
+namespaces are then left out.
 """
 
 from __future__ import annotations
@@ -23,33 +24,43 @@ SURVEY_ELEMENTS = [
     "TotalChildren",
     "CommuteDistance",
 ]
-SURVEY_XML_SCHEMA = ", ".join(f"{e} array<string>" for e in SURVEY_ELEMENTS)
 NAMESPACE = "urn:example:schemas:individual-survey"
+# Set to 1 or 0 on elements with a prefix: whether it stands for the survey's namespace.
+MARK = "in-survey"
+SURVEY_XML_SCHEMA = ", ".join(f"{e} array<struct<_VALUE string, _xmlns string, `_{MARK}` string>>" for e in SURVEY_ELEMENTS)
 XML_OPTIONS = {"ignoreNamespace": "false", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+_IS_SURVEY = rf"""\s*=\s*["']{NAMESPACE}["']"""
 
 
-def _in_namespace(text: Column) -> Column:
-    """The document with plain names for elements of the survey's namespace only.
-
-    Prefixes bound to the namespace are dropped. Where it is not the default,
-    names without a prefix belong to no namespace and are marked first.
-    """
-    uri = rf"""\s*=\s*["']{NAMESPACE}["']"""
-    prefixes = F.array_join(F.regexp_extract_all(text, F.lit(rf"xmlns:([\w.-]+){uri}"), F.lit(1)), "|")
-    marked = F.when(text.rlike(rf"\sxmlns{uri}"), text).otherwise(F.regexp_replace(text, r"<(/?)(?=[\w.-]+[\s/>])", "<$1other."))
-    return F.when(prefixes == "", marked).otherwise(F.regexp_replace(marked, F.concat(F.lit("<(/?)(?:"), prefixes, F.lit("):")), F.lit("<$1")))
+def _without_prefixes(text: Column) -> Column:
+    """The document with plain names for elements whose prefix is bound to the survey's namespace, and marks on them."""
+    prefixes = F.array_join(F.regexp_extract_all(text, F.lit(rf"xmlns:([\w.-]+){_IS_SURVEY}"), F.lit(1)), "|")
+    name = F.concat(F.lit("<("), prefixes, F.lit(r"):([\w.-]+)"))
+    # An element may bind its prefix anew, to another namespace.
+    rebound = F.concat(name, F.lit(rf"(?=[^>]*\sxmlns:\1\s*=)(?![^>]*\sxmlns:\1{_IS_SURVEY})"))
+    marked = F.regexp_replace(F.regexp_replace(text, rebound, F.lit(f'<$2 {MARK}="0"')), name, F.lit(f'<$2 {MARK}="1"'))
+    return F.when(prefixes == "", text).otherwise(F.regexp_replace(marked, F.concat(F.lit("</(?:"), prefixes, F.lit("):")), F.lit("</")))
 
 
 def parse_survey(person: DataFrame, column: str = "demographics") -> DataFrame:
-    """Persons with a document, plus the parsed struct ``survey``."""
-    return person.filter(F.col(column).isNotNull()).select(
-        "business_entity_id", "last_name", F.from_xml(_in_namespace(F.col(column)), SURVEY_XML_SCHEMA, XML_OPTIONS).alias("survey")
+    """Persons with a document, plus the struct ``survey`` of the values in the survey's namespace."""
+    text = F.col(column)
+    root = F.regexp_extract(text, r"<[\w:.-]+[^>]*>", 0)
+    default = F.when(root.rlike(rf"\sxmlns{_IS_SURVEY}"), NAMESPACE).otherwise("")
+    parsed = person.filter(text.isNotNull()).select(
+        "business_entity_id", "last_name", F.from_xml(_without_prefixes(text), SURVEY_XML_SCHEMA, XML_OPTIONS).alias("parsed"), default.alias("default")
     )
 
+    def counts(item: Column) -> Column:
+        return F.coalesce(item[f"_{MARK}"] == "1", F.coalesce(item["_xmlns"], F.col("default")) == NAMESPACE)
+
+    values = [F.transform(F.filter(f"parsed.{e}", counts), lambda item: item["_VALUE"]).alias(e) for e in SURVEY_ELEMENTS]
+    return parsed.select("business_entity_id", "last_name", F.struct(*values).alias("survey"))
+
 
 def xml_value(element: str) -> Column:
     """First value of a survey element, NULL when absent."""
-    return F.element_at(F.col(f"survey.{element}"), 1)
+    return F.get(F.col(f"survey.{element}"), F.lit(0))
 
 
 def xml_exists(element: str, needle: str) -> Column:

@@ -46,6 +46,17 @@ def test_survey_values_first_element_and_rounding(spark):
     assert counts == {"Graduate Degree": 3, "IndividualSurvey": 4}
 
 
+def test_elements_that_declare_a_namespace_of_their_own(spark):
+    # Made-up survey documents whose elements bind the default namespace or a prefix anew.
+    docs = [
+        f'<IndividualSurvey xmlns="{NS}"><Gender xmlns="urn:other">F</Gender><Gender>M</Gender></IndividualSurvey>',
+        f'<s:IndividualSurvey xmlns:s="{NS}"><Gender>F</Gender><s:Gender xmlns:s="urn:other">F</s:Gender><s:Gender>M</s:Gender></s:IndividualSurvey>',
+        f'<s:IndividualSurvey xmlns:s="{NS}"><Gender>F</Gender><Gender xmlns="{NS}">M</Gender></s:IndividualSurvey>',
+        f'<IndividualSurvey xmlns="urn:other"><Gender>F</Gender><q:Gender id="1" xmlns:q="{NS}">M</q:Gender></IndividualSurvey>',
+    ]
+    assert [r["gender"] for r in survey.survey_attributes(_people(spark, docs)).collect()] == ["M"] * 4
+
+
 def test_survey_elements_of_other_namespaces_do_not_count(spark):
     # Made-up survey documents that mix namespaces.
     docs = [
