@@ -303,6 +303,19 @@ def validate_sources(src: Sources, names: list[str] = SALES_SOURCES) -> None:
             src.table(name)
 
 
+def first_dimensions(
+    wh: Warehouse, src: Sources, load_id: str, valid_from: dt.date, calendar_days: int = CALENDAR_DAYS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the first version of the customer, product and date dimensions; refused rows go to the quarantine."""
+    customers, dropped = customer_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
+    customers = wh.write_customer_dim(customers, valid_from)
+    products, dropped = product_dimension_rows(src, valid_from)
+    wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
+    products = wh.write_product_dim(products, valid_from)
+    return customers, products, wh.write_date_dim(date_dimension(wh.spark, days=calendar_days))
+
+
 def initial_star_load(
     wh: Warehouse,
     src: Sources,
@@ -312,15 +325,8 @@ def initial_star_load(
 ) -> LoadResult:
     """Build the star: write the three dimensions, then load facts up to ``mark``."""
     validate_sources(src)
-    wh.create()
     load_id = new_load_id()
-    customers, dropped = customer_dimension_rows(src, valid_from)
-    wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
-    customers = wh.write_customer_dim(customers, valid_from)
-    products, dropped = product_dimension_rows(src, valid_from)
-    wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
-    products = wh.write_product_dim(products, valid_from)
-    dates = wh.write_date_dim(date_dimension(wh.spark, days=calendar_days))
+    customers, products, dates = first_dimensions(wh.create(), src, load_id, valid_from, calendar_days)
     return load_facts(wh, src, "initial", customers, products, dates, None, mark, advance_to=mark, load_id=load_id)
 
 
@@ -372,21 +378,22 @@ def stage_current_lines(
 
 
 def full_fact_load(wh: Warehouse, src: Sources, valid_from: dt.date = FIRST_LOAD) -> LoadResult:
-    """Load the sale lines of every date in one run against first-load dimensions.
+    """Replace the fact table by the sale lines of every date, keyed to the first-load dimensions.
 
-    The warehouse must be new: the fact table is replaced as a whole.
+    A new warehouse gets these dimensions first. The new fact table is written
+    beside the old one; readers switch to it with the run's ledger row, so a
+    stopped run leaves the old facts and the old mark in force.
     """
     validate_sources(src)
-    wh.create()
     load_id = new_load_id()
-    customers, dropped = customer_dimension_rows(src, valid_from)
-    wh.append_dim_quarantine(dropped, "d_customer", "customer_id", load_id)
-    customers = wh.write_customer_dim(customers, valid_from)
-    products, dropped = product_dimension_rows(src, valid_from)
-    wh.append_dim_quarantine(dropped, "d_product", "product_id", load_id)
-    products = wh.write_product_dim(products, valid_from)
-    dates = wh.write_date_dim(date_dimension(wh.spark))
-    return load_facts(wh, src, "full", customers, products, dates, None, None, load_id=load_id)
+    if wh.create().loads().isEmpty():
+        customers, products, dates = first_dimensions(wh, src, load_id, valid_from)
+    else:
+        customers, products, dates = wh.customer_dim(version=0), wh.product_dim(version=0), wh.date_dim()
+    new = wh.with_new_facts()
+    result = load_facts(new, src, "full", customers, products, dates, None, None, load_id=load_id)
+    wh.use_facts_of(new)
+    return result
 
 
 # DuckDB SQL over the source tables (registered as views) for key lookup and the first loads.

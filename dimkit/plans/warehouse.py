@@ -7,11 +7,13 @@ A warehouse is a folder of Parquet tables::
     d_product_v00000/ ...       product dimension, likewise
     d_product_versions/
     d_date/                     date dimension
-    f_sales/                    facts, partitioned by calendar_month
+    f_sales/                    facts, partitioned by calendar_month; a full load
+                                writes a folder of its own beside it
     quarantine/                 sale lines a load refused, with a reason
     dim_quarantine/             dimension rows a load refused, with a reason
     loads/                      run ledger: one row per load run with its
-                                counts and the high-water mark it stored
+                                counts, the high-water mark it stored and
+                                the fact folder that is valid since
 
 Nothing is overwritten in place: every dimension version goes to a
 new folder, and facts, marks and audit rows are appended, so a job never
@@ -61,7 +63,8 @@ QUARANTINE_SCHEMA = schema(
     "customer_id bigint, calendar_date date, reason string"
 )
 LOADS_SCHEMA = schema(
-    "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string, mark date"
+    "batch string, rows_loaded bigint, quarantined bigint, logged_at timestamp_ntz, load_id string, mark date, "
+    "fact_folder string"
 )
 DIM_QUARANTINE_SCHEMA = schema("load_id string, table_name string, business_key bigint, reason string")
 # The dimensions with history.
@@ -80,6 +83,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.date_path = self.path("d_date")
+        self._fact_folder: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -99,10 +103,10 @@ class Warehouse:
 
     def create(self) -> Warehouse:
         """Create the empty append-only tables (an existing table is left as it is)."""
-        self._ensure("f_sales", FACT_SCHEMA, ("calendar_month",))
         self._ensure("quarantine", QUARANTINE_SCHEMA)
         self._ensure("dim_quarantine", DIM_QUARANTINE_SCHEMA)
         self._ensure("loads", LOADS_SCHEMA)
+        self._ensure(self.fact_folder, FACT_SCHEMA, ("calendar_month",))
         for name in DIM_SCHEMAS:
             self._ensure(f"{name}_versions", VERSIONS_SCHEMA)
         return self
@@ -160,9 +164,26 @@ class Warehouse:
         return self.dim("d_product", as_of=day)
 
     # facts and bookkeeping ------------------------------------------------
+    @property
+    def fact_folder(self) -> str:
+        """The folder of the valid fact table, which the latest run recorded; looked up once."""
+        if self._fact_folder is None:
+            row = self.loads().orderBy(F.col("logged_at").desc()).select("fact_folder").first()
+            self._fact_folder = row["fact_folder"] if row else "f_sales"
+        return self._fact_folder
+
+    def with_new_facts(self) -> Warehouse:
+        """The same warehouse with an empty fact table, which others see once a load into it is recorded."""
+        other = Warehouse(self.spark, self.root)
+        other._fact_folder = f"f_sales_{new_load_id()}"
+        return other.create()
+
+    def use_facts_of(self, other: Warehouse) -> None:
+        self._fact_folder = other.fact_folder
+
     def facts_table(self) -> DataFrame:
         """All stored fact rows with their load id and month partition."""
-        return self._read("f_sales", FACT_SCHEMA)
+        return self._read(self.fact_folder, FACT_SCHEMA)
 
     def facts(self, load_ids: list[str] | None = None) -> DataFrame:
         """Fact rows in the published columns, optionally of some loads only."""
@@ -172,7 +193,7 @@ class Warehouse:
         return rows.select(*FACT_COLUMNS)
 
     def append_facts(self, facts: DataFrame) -> None:
-        self._append(facts, "f_sales", FACT_SCHEMA, ("calendar_month",))
+        self._append(facts, self.fact_folder, FACT_SCHEMA, ("calendar_month",))
 
     def append_quarantine(self, rows: DataFrame) -> None:
         self._append(rows, "quarantine", QUARANTINE_SCHEMA)
@@ -221,11 +242,12 @@ class Warehouse:
         previous mark in force.
         """
         row = self.spark.createDataFrame(
-            [(batch, rows_loaded, quarantined, load_id, mark)],
-            "batch string, rows_loaded bigint, quarantined bigint, load_id string, mark date",
+            [(batch, rows_loaded, quarantined, load_id, mark, self.fact_folder)],
+            "batch string, rows_loaded bigint, quarantined bigint, load_id string, mark date, fact_folder string",
         )
         self._append(row.withColumn("logged_at", load_time()), "loads", LOADS_SCHEMA)
 
+
 def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
     """A new warehouse starting from the state of ``source``.
 
@@ -235,7 +257,7 @@ def clone_warehouse(source: Warehouse, root: str) -> Warehouse:
     """
     target = Warehouse(source.spark, root)
     for name, schema, parts in [
-        ("f_sales", FACT_SCHEMA, ("calendar_month",)),
+        (source.fact_folder, FACT_SCHEMA, ("calendar_month",)),
         ("quarantine", QUARANTINE_SCHEMA, ()),
         ("dim_quarantine", DIM_QUARANTINE_SCHEMA, ()),
         ("loads", LOADS_SCHEMA, ()),

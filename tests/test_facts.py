@@ -131,6 +131,19 @@ def test_initial_plus_incremental_equals_full_load(spark, world, workdir):
     assert _rows(both) == _rows(full.facts)
 
 
+def test_full_load_replaces_the_facts_of_a_warehouse_in_use(spark, world, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    facts.initial_star_load(wh, world, mark=dt.date(2013, 5, 31))
+    reader = Warehouse(spark, wh.root)
+    before = _rows(reader.facts())
+    full = facts.full_fact_load(wh, world)
+    everything = [(1, 707, 3, Decimal("30.0000")), (2, 707, 1, Decimal("5.0000")), (5, 707, 1, Decimal("7.0000"))]
+    assert _rows(full.facts) == _rows(wh.facts()) == _rows(Warehouse(spark, wh.root).facts()) == everything
+    assert _rows(reader.facts()) == before != everything  # a reader that began earlier keeps what it had
+    assert wh.read_mark() == dt.date(2014, 2, 1)
+    assert facts.incremental_fact_load(Warehouse(spark, wh.root), world).rows_loaded == 0
+
+
 def test_load_validates_declared_schemas(spark, make_sources, workdir):
     src = make_sources(**_world())
     bad = f"{workdir}/bad"
