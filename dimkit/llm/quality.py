@@ -31,6 +31,7 @@ SHAPES = 512
 SHORT_WORDS = 20
 KEEP_FROM = 0.3  # in doubt a document stays
 CACHED_WORDS = 300_000
+CACHED_LENGTH = 60  # longer words hardly ever repeat
 BAD, GOOD, NONE = 0, 1, 2
 
 PLAIN_ENDS = frozenset(".,;:!?'\")")
@@ -40,19 +41,20 @@ class _Shapes(dict):
     """Per word its hashed shape, plus one bit each for: in capitals, without letters, odd end, end of a sentence."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         shape = last = ""
-        for char in word[:40]:
+        for char in word:
             kind = ("A" if char.isupper() else "a") if char.isalpha() else "0" if char.isdigit() else char
             if kind != last or not kind.isalnum():
                 shape += kind
             last = kind
         odd = word[-1] not in PLAIN_ENDS and not word[-1].isalnum() or word[-2:] == "!!"
         signs = (len(word) > 1 and word.isupper(), not any(map(str.isalpha, word)), odd, word[-1] in ".!?")
-        value = zlib.crc32(shape[:12].encode("utf-8", "replace")) % (SHAPES - 1)
+        value = zlib.crc32(shape.encode("utf-8", "replace")) % (SHAPES - 1)
         value += sum(SHAPES << i for i, sign in enumerate(signs) if sign)
-        self[word] = value
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 

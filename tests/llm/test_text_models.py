@@ -110,3 +110,9 @@ def test_every_language_is_foretold_alike(spark):
     found = mixing.score_texts(docs, "doc_id % 12 > 1").collect()
     means = [np.mean([r.bits_per_byte for r in found if r.doc_id // 12 == n and r.doc_id % 12 < 2]) for n in range(7)]
     assert max(means) < 1.3 * min(means)
+
+
+def test_every_part_of_a_long_word_counts_for_its_quality():
+    start = "x1-" * 30
+    one, other = (quality.describe(f"{start}{end}")[1] for end in ("abc", "abc-+-7"))
+    assert (one != other).any()
