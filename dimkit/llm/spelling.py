@@ -199,7 +199,11 @@ def near_words(words: DataFrame, leaf_words: int = LEAF_WORDS) -> DataFrame:
                     items.append((counts, (word, n)))
                     continue
                 trie = trie or Trie(items, COMPARED)
-                near = [(-m, other) for other, m in trie.search(counts) if one_edit(word, other)]
+                # One edit leaves one half as it is, which is quickly seen.
+                half = (len(word) - 1) // 2
+                head, tail = word[:half], word[len(word) - half :]
+                alike = [item for item in trie.search(counts) if item[0].startswith(head) or item[0].endswith(tail)]
+                near = [(-m, other) for other, m in alike if one_edit(word, other)]
                 if near:
                     rows.append((word, len(near), *min(near)))
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.string(), pa.int64(), pa.int64(), pa.string()])]
