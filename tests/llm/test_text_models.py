@@ -10,22 +10,40 @@ from dimkit.llm import language, mixing, quality, toxicity
 
 
 def test_automaton_accepts_exactly_the_substrings():
-    text = "abcabxabcd"
+    text = b"abcabxabcd"
     steps = language.suffix_automaton(text)
 
     def known(word):
         state = 0
-        for char in word:
-            if char not in steps[state]:
+        for byte in word:
+            if byte not in steps[state]:
                 return False
-            state = steps[state][char]
+            state = steps[state][byte]
         return True
 
     draw = random.Random(1)
     for _ in range(500):
-        word = "".join(draw.choices("abcdx", k=draw.randint(1, 6)))
+        word = bytes(draw.choices(b"abcdx", k=draw.randint(1, 6)))
         assert known(word) == (word in text)
-    assert language.phrases("abcq", steps) == 2 and language.phrases("abcd", steps) == 1
+
+
+def test_phrases_are_longest_matches_across_words():
+    def phrases(text, sample):
+        count = at = 0
+        while at < len(text):
+            size = 1
+            while at + size < len(text) and text[at : at + size + 1] in sample:
+                size += 1
+            at, count = at + size, count + 1
+        return count
+
+    draw = random.Random(3)
+    samples = [bytes(draw.choices(letters, k=400)) for letters in (b"abc ", b"abde ", b"x")]
+    texts = [bytes(draw.choices(b"abcde ", k=k)) for k in (0, 1, 7, 50, language.STRETCH, 3 * language.STRETCH + 5)]
+    found = language.CrossParser(samples)(texts)
+    for text, row in zip(texts, found.tolist(), strict=True):
+        stretches = [text[i : i + language.STRETCH] for i in range(0, len(text), language.STRETCH)]
+        assert row == [sum(phrases(s, sample) for s in stretches) for sample in samples]
 
 
 def test_languages_of_odd_texts(spark, corpus):
