@@ -11,11 +11,14 @@ Two lines match when the Jaccard similarity of their sets of words is at least
   it, so two lines differ in no more bits than words.
 
 Lines with equal sets count once. Texts stay where they are: only positions and
-prefixes move, and words are fetched for lines with candidates alone. A line is
-removed as soon as one earlier match is known, so each first meets one earlier
-candidate for each of its rare words, and only lines that these do not settle
-meet the others. A thousand variants of one line thus cost about a thousand
-comparisons for each word, not a million.
+prefixes move, and words are fetched for lines with candidates alone. Words that
+occur once in the corpus come first in their line and match nothing, so they
+never move; a bitmap of fixed size knows the others, and may take a word for one
+of these, but not the reverse. A line is removed as soon as one earlier match is
+known, so each first meets its nearest earlier candidates for each of its rare
+words, and only lines that these do not settle meet the others. A thousand
+variants of one line thus cost some thousand comparisons for each word, not a
+million.
 
 The lines of a very common word are dealt into blocks. Lines first meet their
 own block; those that it does not settle meet each other block in a group of
@@ -24,12 +27,11 @@ its own, so no task has to hold all lines of a word.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -40,36 +42,80 @@ from dimkit.llm.common import shuffle_partitions, stored, text_rows
 
 SIMILARITY = 0.8
 FREQUENT_WORDS = 50_000
-CACHED_WORDS = 300_000
-COUNTED_WORDS = 500_000
-WORD = re.compile(r"[^\W_]+")
+COUNTED_WORDS = 4_000_000  # counted together in a task
+NOT_WORDS = r"[^\p{L}\p{N}\n]+"
+SEGMENT = 1 << 20  # bytes of text looked at together
+REPEATED_BITS = 1 << 27  # of the bitmap of words that occur more than once
+NEAREST = 8  # earlier candidates that a line first meets for each of its rare words
+ODD = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
+POWERS = np.cumprod(np.full(SEGMENT, ODD, dtype=np.uint64))
 SORTED_ROWS = 100_000
 # Words with more lines than this are compared in blocks.
 WORD_LINES = 50_000
-SET_COLUMNS = "size int, parity long, prefix array<int>"
-
-
-def word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) >> 2
-
-
-class _WordNumbers(dict):
-    """Per word a number that identifies it and grows with its frequency: rare words have their hash, frequent ones a rank above all hashes."""
-
-    def __init__(self, frequent: list[int]):
-        super().__init__()
-        self.frequent = {hashed: (1 << 62) + len(frequent) - i for i, hashed in enumerate(frequent)}
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        hashed = word_hash(word)
-        number = self[word] = self.frequent.get(hashed, hashed)
-        return number
-
-    def of_line(self, line: str) -> list[int]:
-        """The distinct words of a line (lower-case runs of letters and digits), rarest first."""
-        return sorted(set(map(self.__getitem__, WORD.findall(line.lower()))))
+SET_COLUMNS = "size int, parity long, skipped int, prefix array<int>"
+
+
+def _segments(data: bytes) -> Iterator[bytes]:
+    """The text cut between words, into at most ``SEGMENT`` bytes where no word is longer."""
+    start = 0
+    while len(data) - start > SEGMENT:
+        end = start + SEGMENT
+        cut = max(data.rfind(b" ", start, end), data.rfind(b"\n", start, end)) + 1
+        if not cut:
+            cut = min((at for at in (data.find(b" ", end), data.find(b"\n", end)) if at >= 0), default=len(data))
+        yield data[start:cut]
+        start = cut
+    yield data[start:]
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word (lower-case run of letters and digits), and its line, counted on through all texts."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), NOT_WORDS, " ")
+    hashes, lines, before = [np.array([], dtype=np.uint64)], [np.array([], dtype=np.int64)], 0
+    for segment in _segments("\n".join(plain.to_pylist()).encode()):
+        data = np.frombuffer(segment, dtype=np.uint8)
+        ends = np.flatnonzero(data == 10)
+        inside = (data != 10) & (data != 32)
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        if len(data) > SEGMENT:  # a single word
+            hashes.append(np.array([xxhash.xxh64_intdigest(segment)], dtype=np.uint64))
+        elif len(starts):
+            letters = data[inside]
+            sizes = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1 - starts
+            first = np.cumsum(sizes) - sizes
+            hashed = np.add.reduceat(LETTERS[letters] * POWERS[np.arange(len(letters)) - np.repeat(first, sizes)], first)
+            hashed = (hashed ^ hashed >> np.uint64(32)) * np.uint64(ODD)
+            hashes.append(hashed ^ hashed >> np.uint64(29))
+        lines.append(np.searchsorted(ends, starts) + before)
+        before += len(ends)
+    return (np.concatenate(hashes) >> np.uint64(2)).astype(np.int64), np.concatenate(lines)
+
+
+class Rarity:
+    """The order of words: those that occur once, then the rare ones, each by their hash, then the frequent ones."""
+
+    def __init__(self, frequent: list[int], repeated: np.ndarray):
+        self.frequent = np.sort(np.array([*frequent, 1 << 62], dtype=np.int64))
+        self.ranks = np.empty(len(self.frequent), dtype=np.int64)
+        self.ranks[np.searchsorted(self.frequent, frequent)] = (1 << 62) + len(frequent) - np.arange(len(frequent))
+        self.repeated = repeated
+
+    def line_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lines with words, their numbers of distinct words, and these words line by line, rarest first.
+
+        A word is a number that identifies it and grows with its frequency; it is negative if the word occurs once.
+        """
+        words, lines = hashed_words(texts)
+        at = np.searchsorted(self.frequent, words)
+        bit = words % REPEATED_BITS
+        once = (self.repeated[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) == 0
+        words = np.where(self.frequent[at] == words, self.ranks[at], np.where(once, words - (1 << 62), words))
+        order = np.lexsort((words, lines))
+        words, lines = words[order], lines[order]
+        new = np.append(True, (words[1:] != words[:-1]) | (lines[1:] != lines[:-1]))[: len(words)]
+        found, sizes = np.unique(lines[new], return_counts=True)
+        return found, sizes, words[new]
 
 
 def prefix_sizes(n: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
@@ -78,46 +124,53 @@ def prefix_sizes(n: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(map(word_hash, count), pa.int64()), pa.array(count.values(), pa.int64())], ["word", "n"])
-
-    count = Counter()
-    for batch in text_rows(batches, 64):
-        for text in batch.column("text").to_pylist():
-            count.update(WORD.findall((text or "").lower()))
-        if len(count) > COUNTED_WORDS:
-            yield counted()
-            count.clear()
-    yield counted()
-
-
-def _line_sets(frequent: Broadcast, similarity: float):
+    words, size = [], 0
+    for batch in _then_none(batches):
+        for texts in text_rows([batch] if batch else [], 1024):
+            words.append(hashed_words(texts.column("text"))[0])
+            size += len(words[-1])
+        if words and (batch is None or size > COUNTED_WORDS):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(words), return_counts=True))], ["word", "n"])
+            words, size = [], 0
+
+
+def _rarity(texts: DataFrame) -> Rarity:
+    """Counts the words of all texts."""
+    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    repeated = stored(counts.filter("n > 1"), "repeated-words")
+    frequent = [r["word"] for r in repeated.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    bit = F.pmod("word", F.lit(REPEATED_BITS)) + 1
+    pieces = repeated.groupBy(F.bitmap_bucket_number(bit).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((REPEATED_BITS // 32768, 4096), dtype=np.uint8)
+    for row in pieces.toLocalIterator():
+        bitmap[row["piece"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return Rarity(frequent, bitmap.ravel())
+
+
+def _line_sets(rarity: Broadcast, similarity: float):
     """Per line with words: where it is, a digest of its set of words, and what the filters need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _WordNumbers(frequent.value)
-        for batch in text_rows(batches, 64):
-            found = [
-                (i, at, words)
-                for i, text in enumerate(batch.column("text").to_pylist())
-                for at, line in enumerate((text or "").split("\n"))
-                if (words := numbers.of_line(line))
-            ]
-            if not found:
+        for batch in text_rows(batches, 1024):
+            texts = batch.column("text")
+            lines, sizes, words = rarity.value.line_sets(texts)
+            if not len(lines):
                 continue
-            of, line, sets = zip(*found, strict=True)
-            sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+            n_lines = pc.add(pc.count_substring(pc.fill_null(texts, ""), "\n"), 1).to_numpy(zero_copy_only=False).astype(np.int64)
+            first = np.cumsum(n_lines) - n_lines
+            of = np.searchsorted(first, lines, side="right") - 1
             starts = np.cumsum(sizes) - sizes
-            words = np.fromiter((w for s in sets for w in s), np.int64, sizes.sum())
             data = words.tobytes()
             digests = [xxhash.xxh3_128_digest(data[8 * a : 8 * (a + n)]) for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
             parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
             shown = prefix_sizes(sizes, similarity)
-            inside = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(shown, sizes)
-            prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(shown)), pa.int32()), pa.array(words[inside].astype(np.int32)))
-            place = [batch.column(c).take(pa.array(of)) for c in ("doc_id", "row")]
-            columns = [*place, pa.array(line, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(parity), prefix]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "digest", "size", "parity", "prefix"])
+            once = np.minimum(np.add.reduceat(words < 0, starts, dtype=np.int64), shown)
+            place = np.arange(len(words)) - np.repeat(starts, sizes)
+            inside = (place >= np.repeat(once, sizes)) & (place < np.repeat(shown, sizes))
+            prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(shown - once)), pa.int32()), pa.array(words[inside].astype(np.int32)))
+            where = [batch.column(c).take(pa.array(of)) for c in ("doc_id", "row")]
+            columns = [*where, pa.array(lines - first[of]), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(parity), pa.array(once, pa.int32()), prefix]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "digest", "size", "parity", "skipped", "prefix"])
 
     return run
 
@@ -125,13 +178,14 @@ def _line_sets(frequent: Broadcast, similarity: float):
 def _candidates(similarity: float, all_earlier: bool):
     """Pairs of a set and an earlier one that share a prefix word and pass the other filters.
 
-    Either all of them, or per set and word the nearest, with ``more`` where others may follow.
+    Either all of them, or per set and word the ``NEAREST``, with ``more`` where others may follow.
     """
 
     def pairs(word: np.ndarray, side: np.ndarray, ids: np.ndarray, open_: np.ndarray, size: np.ndarray, place: np.ndarray, parity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Compares each row with the one before it, then with the one before that, up to the first row of its word."""
         first = np.searchsorted(word, word)
         at = np.flatnonzero(open_)
+        met = np.zeros(len(word), dtype=np.int64)
         back = 1
         while len(at := at[at - back >= first[at]]):
             other = at - back
@@ -143,8 +197,10 @@ def _candidates(similarity: float, all_earlier: bool):
             fits &= (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9) & (ids[at] != ids[other])
             # Where two blocks meet, lines of the same block have met before.
             fits &= (side[at] == 0) | (side[at] != side[other])
-            yield ids[at[fits]], ids[other[fits]], other[fits] > first[at[fits]]
-            at = at if all_earlier else at[~fits]
+            met[at[fits]] += 1
+            enough = (met[at] >= NEAREST) & (not all_earlier)
+            yield ids[at[fits]], ids[other[fits]], (enough & (other > first[at]))[fits]
+            at = at[~enough]
             back += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,18 +244,20 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def _wanted_words(frequent: Broadcast):
+def _wanted_words(rarity: Broadcast):
     """The words of the ``wanted`` lines of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _WordNumbers(frequent.value)
-        for batch in text_rows(batches, 64):
-            ids, words = [], []
-            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-                lines = text.split("\n")
-                ids += [w["id"] for w in wanted]
-                words += [numbers.of_line(lines[w["line"]]) for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["id", "words"])
+        for batch in text_rows(batches, 1024):
+            ids, wanted = [], []
+            for text, some in zip(batch.column("text"), batch.column("wanted").to_pylist(), strict=True):
+                lines = text.as_py().split("\n")
+                ids += [w["id"] for w in some]
+                wanted += [lines[w["line"]] for w in some]
+            # Every wanted line has words, so their sets come in the same order.
+            _, sizes, words = rarity.value.line_sets(pa.array(wanted, pa.string()))
+            sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(words))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), sets], ["id", "words"])
 
     return run
 
@@ -226,15 +284,15 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = T.StructType([T.StructField("doc_id", source.schema["doc_id"].dataType)])
     schema = lambda ddl: T.StructType([*id_type, *T.StructType.fromDDL(ddl)])
-    counts = source.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = docs.sparkSession.sparkContext.broadcast([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()])
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(source.select("text")))
 
-    lines = stored(source.mapInArrow(_line_sets(frequent, similarity), schema(f"row long, line long, digest binary, {SET_COLUMNS}")), "lines")
+    lines = stored(source.mapInArrow(_line_sets(rarity, similarity), schema(f"row long, line long, digest binary, {SET_COLUMNS}")), "lines")
     # Sets are numbered by their first occurrence, so a smaller number is an earlier line.
-    firsts = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "line", "size", "parity", "prefix")).alias("first"))
+    firsts = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "line", "size", "parity", "skipped", "prefix")).alias("first"))
     ordered = firsts.select("first.*").repartitionByRange(shuffle_partitions(docs), "doc_id", "row", "line").sortWithinPartitions("doc_id", "row", "line")
-    sets = stored(ordered.select(F.monotonically_increasing_id().alias("id"), "row", "line", "size", "parity", "prefix"), "line-sets")
-    prefixes = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+    sets = stored(ordered.select(F.monotonically_increasing_id().alias("id"), "row", "line", "size", "parity", "skipped", "prefix"), "line-sets")
+    prefixes = sets.select("id", "size", "parity", "skipped", F.posexplode("prefix").alias("place", "word"))
+    prefixes = prefixes.withColumn("place", F.col("place") + F.col("skipped")).drop("skipped")
 
     def similar(rows: DataFrame, all_earlier: bool) -> tuple[DataFrame, DataFrame]:
         """Sets with an earlier match among their candidates, and the sets that may have further candidates."""
@@ -244,7 +302,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pairs = stored(found.groupBy("later", "earlier").agg(F.max("more").alias("more")), "line-pairs")
         needed = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
         wanted = stored(sets.select("id", "row", "line").join(needed, "id").groupBy("row").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), "wanted-lines")
-        words = stored(source.join(wanted, "row").select("text", "wanted").mapInArrow(_wanted_words(frequent), "id long, words array<long>"), "line-words")
+        words = stored(source.join(wanted, "row").select("text", "wanted").mapInArrow(_wanted_words(rarity), "id long, words array<long>"), "line-words")
         both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
         shared = F.size(F.array_intersect("a", "b"))
         matches = both.filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9)
