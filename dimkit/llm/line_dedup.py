@@ -43,7 +43,7 @@ from dimkit.llm.common import shuffle_partitions, stored, text_rows
 SIMILARITY = 0.8
 FREQUENT_WORDS = 50_000
 COUNTED_WORDS = 4_000_000  # counted together in a task
-NOT_WORDS = r"[^\p{L}\p{N}\n]+"
+NOT_WORDS = r"[^\p{L}\p{N}\n ]+"
 SEGMENT = 1 << 20  # bytes of text looked at together
 REPEATED_BITS = 1 << 27  # of the bitmap of words that occur more than once
 NEAREST = 8  # earlier candidates that a line first meets for each of its rare words
