@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from dimkit.session import scratch_path
 
+CACHED_LENGTH = 60  # what workers remember of words is for shorter ones; longer ones hardly ever repeat
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.common import text_rows
+from dimkit.llm.common import CACHED_LENGTH, text_rows
 
 SEQUENCE_TOKENS = 2048
 GROUP_TOKENS = 4_000_000
@@ -69,9 +69,11 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if self.before and not word or word[:1].isspace() or word[-1:].isspace():
             raise KeyError(word)  # white space in a row is split as a whole, so the text can't be cut here
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(self.before + word)
+        ids = self.encode(self.before + word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
 

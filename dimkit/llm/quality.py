@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.common import hash_sample, stored, text_rows
+from dimkit.llm.common import CACHED_LENGTH, hash_sample, stored, text_rows
 
 SAMPLE_DOCUMENTS = 10_000
 SHAPES = 512
 SHORT_WORDS = 20
 KEEP_FROM = 0.3  # in doubt a document stays
 CACHED_WORDS = 300_000
-CACHED_LENGTH = 60  # longer words hardly ever repeat
 BAD, GOOD, NONE = 0, 1, 2
 
 PLAIN_ENDS = frozenset(".,;:!?'\")")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.common import hash_sample, stored, text_rows
+from dimkit.llm.common import CACHED_LENGTH, hash_sample, stored, text_rows
 from dimkit.llm.quality import fit_linear
 
 SAMPLE_DOCUMENTS = 20_000
@@ -57,9 +57,11 @@ class _Lexicon(dict):
         self.numbers = {entry: i for i, entry in enumerate(lexicon, len(PATTERNS))}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = tuple(self.numbers[e] for e in entries(word) if e in self.numbers)
+        value = tuple(self.numbers[e] for e in entries(word) if e in self.numbers)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
