@@ -12,9 +12,9 @@ corpus. Documents are taken in chunks. Each chunk asks once for every distinct
 key in it, and the answers travel back to its texts. Keys and answers are
 packed, thousands to a row.
 
-What a training document added to the counts must not foretell it, so one
-occurrence is taken off when it is scored: its bits compare with those of new
-documents.
+All documents are scored with the same counts, so the probabilities of the next
+byte add up to 1. Only while the weights are learned is one occurrence taken off,
+as otherwise each training document would foretell itself.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.common import shuffle_partitions, stored, text_rows
+from dimkit.llm.common import freed_shuffles, shuffle_partitions, stored, text_rows
 
 ORDERS = (1, 2, 3, 4, 6)
 INPUTS = len(ORDERS) + 2  # and the word so far, and the text's own repetition
@@ -127,8 +127,8 @@ def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def log_odds(keys: np.ndarray, counts: np.ndarray, own: int) -> np.ndarray:
-    """For sorted keys the log-odds of each of the byte's bits, ``own`` occurrences of the byte itself left out."""
+def log_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For sorted keys the log-odds of each of the byte's bits."""
     sums = np.append(0, np.cumsum(counts))
     out = np.empty((len(keys), 8), dtype=np.int8)
     right = counts
@@ -137,11 +137,26 @@ def log_odds(keys: np.ndarray, counts: np.ndarray, own: int) -> np.ndarray:
         first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
         size = np.diff(np.append(first, len(keys)))
         both = np.repeat(sums[first + size] - sums[first], size)
-        out[:, bit] = np.clip(np.rint(SCALE * np.log((np.maximum(right - own, 0) + 0.2) / (both - right + 0.2))), -127, 127)
+        out[:, bit] = np.clip(np.rint(SCALE * np.log((right + 0.2) / (both - right + 0.2))), -127, 127)
         right = both
     return out
 
 
+def without_own(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The log-odds with one occurrence of each key's own byte left out.
+
+    The counts behind the odds follow from the last bit to the first: exactly
+    while they are small, which is where one occurrence matters.
+    """
+    out = np.empty_like(odds)
+    right = counts.astype(np.float64)
+    for bit in range(7, -1, -1):
+        wrong = np.maximum(np.rint((right + 0.2) * np.exp(-odds[:, bit] / SCALE) - 0.2), 0)
+        out[:, bit] = np.clip(np.rint(SCALE * np.log((np.maximum(right - 1, 0) + 0.2) / (wrong + 0.2))), -127, 127)
+        right += wrong
+    return out
+
+
 class Answers:
     """A table of distinct keys with an answer each."""
 
@@ -212,6 +227,10 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _numbers(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), dtype=np.int64)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]]:
     """The rows of each value of ``column``, by which they come sorted."""
     rows = []
@@ -225,8 +244,8 @@ def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dic
         yield rows
 
 
-PIECE = "bucket int, chunk long, learn boolean, token boolean, n int, keys binary, counts binary"
-ANSWER = "chunk long, token boolean, n int, keys binary, answers binary, distinct long, total long"
+PIECE = "bucket int, chunk long, token boolean, n int, keys binary, counts binary"
+ANSWER = "chunk long, token boolean, n int, keys binary, counts binary, odds binary, distinct long, total long"
 
 
 def _asked(buckets: int) -> Callable:
@@ -234,26 +253,24 @@ def _asked(buckets: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "chunk"):
+            found = {False: [], True: []}
             for learn in (False, True):
-                texts = [r["text"] for r in rows if r["learn"] == learn]
-                found = {False: [], True: []}
-                for _, part in parts(texts):
+                for _, part in parts([r["text"] for r in rows if r["learn"] == learn]):
                     for token, keys in [(True, part.tokens), *((False, k) for k in part.keys())]:
-                        found[token].append(np.unique(keys, return_counts=True))
-                for token, pairs in found.items():
-                    if not pairs:
-                        continue
-                    keys, counts = added(*(np.concatenate(c) for c in zip(*pairs, strict=True)))
-                    # Keys of one context differ in the last byte only and share a bucket.
-                    edges = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64((1 << 32) // buckets + 1))
-                    out = [
-                        (b, rows[0]["chunk"] * 2 + learn, learn, token, int(hi - lo), _packed(keys[lo:hi]), pa.compress(counts[lo:hi].tobytes(), "zstd", asbytes=True))
-                        for b, (lo, hi) in enumerate(zip(edges[:-1], edges[1:], strict=True))
-                        if hi > lo
-                    ]
-                    names = ["bucket", "chunk", "learn", "token", "n", "keys", "counts"]
-                    kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
+                        keys, counts = np.unique(keys, return_counts=True)
+                        found[token].append((keys, counts * learn))
+            for token, pairs in found.items():
+                keys, counts = added(*(np.concatenate(c) for c in zip(*pairs, strict=True)))
+                # Keys of one context differ in the last byte only and share a bucket.
+                edges = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64((1 << 32) // buckets + 1))
+                out = [
+                    (b, rows[0]["chunk"], token, int(hi - lo), _packed(keys[lo:hi]), pa.compress(counts[lo:hi].tobytes(), "zstd", asbytes=True))
+                    for b, (lo, hi) in enumerate(zip(edges[:-1], edges[1:], strict=True))
+                    if hi > lo
+                ]
+                names = ["bucket", "chunk", "token", "n", "keys", "counts"]
+                kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     return run
 
@@ -266,36 +283,39 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not rows:
                 continue
             asked = [_unpacked(r["keys"], r["n"]) for r in rows]
-            counts = [np.frombuffer(pa.decompress(r["counts"], 8 * r["n"], "zstd", asbytes=True), dtype=np.int64) * r["learn"] for r in rows]
-            keys, n = added(np.concatenate(asked), np.concatenate(counts))
-            tables = (n, n) if token else (log_odds(keys, n, 0), log_odds(keys, n, 1))
+            keys, n = added(np.concatenate(asked), np.concatenate([_numbers(r["counts"], r["n"]) for r in rows]))
+            odds = None if token else log_odds(keys, n)
             sums = (int((n > 0).sum()), int(n.sum())) if token else (0, 0)
             for row, own in zip(rows, asked, strict=True):
-                answers = pa.compress(tables[row["learn"]][np.searchsorted(keys, own)].tobytes(), "zstd", asbytes=True)
-                out = [row["chunk"], token, row["n"], row["keys"], answers, *sums]
+                at = np.searchsorted(keys, own)
+                answers = [None if x is None else pa.compress(x[at].tobytes(), "zstd", asbytes=True) for x in (n, odds)]
+                out = [row["chunk"], token, row["n"], row["keys"], *answers, *sums]
                 sums = (0, 0)
-                kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-                names = ["chunk", "token", "n", "keys", "answers", "distinct", "total"]
+                kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+                names = ["chunk", "token", "n", "keys", "counts", "odds", "distinct", "total"]
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(out, kinds, strict=True)], names)
 
 
-def _with_answers(rows: list[dict]) -> Iterator[tuple[int, Part, np.ndarray, np.ndarray]]:
+def _with_answers(rows: list[dict], learning: bool) -> Iterator[tuple[int, Part, np.ndarray, np.ndarray]]:
     """The parts of a chunk, with the inputs of the mixer and how often each token was learned."""
     found = {}
-    for token, kind, width in ((False, np.int8, 8), (True, np.int64, 1)):
+    for token in (False, True):
         own = [r for r in rows if r["keys"] is not None and r["token"] == token]
         keys = np.concatenate([_unpacked(r["keys"], r["n"]) for r in own])
-        answers = [np.frombuffer(pa.decompress(r["answers"], 8 * r["n"], "zstd", asbytes=True), dtype=kind).reshape(-1, width) for r in own]
-        found[token] = Answers(keys, np.concatenate(answers))
+        answers = np.concatenate([_numbers(r["counts"], r["n"]) for r in own])
+        if not token:
+            odds = np.concatenate([np.frombuffer(pa.decompress(r["odds"], 8 * r["n"], "zstd", asbytes=True), dtype=np.int8) for r in own]).reshape(-1, 8)
+            answers = without_own(odds, answers) if learning else odds
+        found[token] = Answers(keys, answers)
     for start, part in parts([r["text"] for r in rows if r["keys"] is None]):
-        yield start, part, mixer_inputs(part, found[False]), found[True](part.tokens)[:, 0]
+        yield start, part, mixer_inputs(part, found[False]), found[True](part.tokens)
 
 
 def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weights after all texts of a task: each part starts from the mean of what the texts before it taught."""
     weights, size = first_weights(), 0
     for rows in _groups(batches, "chunk"):
-        for _, part, inputs, _ in _with_answers(rows):
+        for _, part, inputs, _ in _with_answers(rows, learning=True):
             weights = np.average(mix(part, inputs, weights)[1], axis=0, weights=part.sizes).astype(np.float32)
             size += int(part.sizes.sum())
     if size:
@@ -328,10 +348,10 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     answers = stored(by_bucket.mapInArrow(_answered, ANSWER), "context-counts")
     distinct, total = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
-    texts = source.withColumn("chunk", F.col("chunk") * 2 + F.col("learn").cast("long")).drop("learn")
-    both = texts.unionByName(answers.drop("distinct", "total"), allowMissingColumns=True)
+    both = source.unionByName(answers.drop("distinct", "total"), allowMissingColumns=True)
     chunks = lambda rows: rows.repartition(buckets, "chunk").sortWithinPartitions("chunk")
-    taught = chunks(both.filter("chunk % 2 = 1")).mapInArrow(_learned, "size long, weights binary").collect()
+    with freed_shuffles(docs.sparkSession):
+        taught = chunks(both.filter("learn IS NOT FALSE")).mapInArrow(_learned, "size long, weights binary").collect()
     weights = first_weights()
     if taught:
         found = [np.frombuffer(r["weights"], dtype=np.float32).reshape(weights.shape) for r in taught]
@@ -343,7 +363,7 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, "chunk"):
             ids = [r["doc_id"] for r in rows if r["keys"] is None]
-            for at, part, inputs, n in _with_answers(rows):
+            for at, part, inputs, n in _with_answers(rows, learning=False):
                 texts = len(part.sizes)
                 bits = mix(part, inputs, start.value)[0]
                 sums = lambda values, part=part, texts=texts: np.bincount(part.token_owner, values, minlength=texts)

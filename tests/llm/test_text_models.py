@@ -93,11 +93,25 @@ def test_scores_follow_the_token_counts(corpus):
 def test_byte_probabilities_add_up():
     counts = np.random.default_rng(1).integers(0, 4, 256) ** 3
     counts[60:200] = 0
-    odds = mixing.log_odds(np.arange(256, dtype=np.uint64), counts, 0) / mixing.SCALE
+    odds = mixing.log_odds(np.arange(256, dtype=np.uint64), counts) / mixing.SCALE
     for weight in (0.3, 1.0):
         assert math.isclose((1 / (1 + np.exp(-weight * odds))).prod(axis=1).sum(), 1)
 
 
+def test_one_occurrence_is_left_out_while_learning():
+    counts = np.random.default_rng(5).integers(0, 3, 256)
+    found = mixing.without_own(mixing.log_odds(np.arange(256, dtype=np.uint64), counts), counts)
+    for byte in np.flatnonzero(counts):
+        left = counts - (np.arange(256) == byte)
+        assert np.abs(found[byte] - mixing.log_odds(np.arange(256, dtype=np.uint64), left)[byte]).max() <= 1
+
+
+def test_equal_texts_score_alike_whether_learned_or_not(corpus):
+    text = "The cat sat on the mat and the dog on the log."
+    rows = mixing.score_texts(corpus(text, text, "Other words.", text), "doc_id < 3").collect()
+    assert len({round(r.bits, 3) for r in rows if r.doc_id != 2}) == 1
+
+
 def test_word_order_counts(corpus):
     draw = random.Random(6)
     words = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(40)]
@@ -112,9 +126,9 @@ def test_word_order_counts(corpus):
 def test_contexts_keep_their_counts_in_a_large_corpus():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 1_500_000, dtype=np.uint64) << np.uint64(1))
     counts = np.arange(len(keys)) % 50 + 1
-    odds = mixing.log_odds(keys, counts, 0)
+    odds = mixing.log_odds(keys, counts)
     assert (mixing.Answers(keys, odds)(keys[::-1]) == odds[::-1]).all()
-    alone = [mixing.log_odds(keys[i : i + 1], counts[i : i + 1], 0)[0] for i in range(0, len(keys), 10_000)]
+    alone = [mixing.log_odds(keys[i : i + 1], counts[i : i + 1])[0] for i in range(0, len(keys), 10_000)]
     assert (odds[::10_000] == alone).all()
 
 
