@@ -41,3 +41,21 @@ def test_shards_stay_below_their_limit(corpus):
     sizes = rows.groupby("shard").bytes.agg(["sum", "count"])
     assert len(rows) == 102 and ((sizes["sum"] <= 100) | (sizes["count"] == 1)).all()
     assert sharding.shards(docs.limit(0)).count() == 0
+
+
+def test_one_key_splits_in_few_rounds(corpus, monkeypatch):
+    written = []
+    monkeypatch.setattr(sharding, "stored", lambda df, purpose, store=sharding.stored: written.append(purpose) or store(df, purpose))
+    rows = sharding.shards(corpus(*[(7, "z" * 10)] * 60), shard_bytes=100).toPandas()
+    sizes = rows.groupby("shard").bytes.agg(["sum", "count"])
+    assert len(rows) == 60 and rows.row.is_unique and ((sizes["sum"] <= 100) | (sizes["count"] == 1)).all()
+    assert len(written) <= 12
+
+
+def test_shards_are_written_with_all_columns(spark, corpus, tmp_path):
+    docs = corpus(*["x" * 10] * 40, None, "", *[(7, f"{i:010}") for i in range(30)]).withColumnRenamed("name", "shard")
+    name = sharding.write_shards(docs, f"{tmp_path}/shards", shard_bytes=100)
+    found = spark.read.parquet(f"{tmp_path}/shards")
+    assert name == "shard_" and sorted(map(str, found.drop(name).collect())) == sorted(map(str, docs.collect()))
+    held = found.selectExpr(name, "octet_length(text) AS bytes").groupBy(name).sum("bytes").collect()
+    assert all((r[1] or 0) <= 100 for r in held)
