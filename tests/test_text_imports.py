@@ -40,6 +40,17 @@ def test_children_come_with_both_positions(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/rejects").collect()] == [(9, "invalid_json")]
 
 
+def test_many_small_documents_are_read_in_few_tasks(spark, tmp_path):
+    for i in range(300):
+        write(tmp_path / f"docs/doc_id={i}/x", b'[{"Children": [{"Age": %d}]}]' % i)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with io.small_files(spark):
+        assert io.read_documents(spark, f"{tmp_path}/docs", "doc_id").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    found = staff.import_children_files(spark, f"{tmp_path}/docs", f"{tmp_path}/out").collect()
+    assert sorted((r["doc_id"], r["age"]) for r in found) == [(i, i) for i in range(300)]
+
+
 def test_ranges_of_ties_gaps_and_empty_columns(spark):
     day = dt.date(1970, 1, 11)
     values = [1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 50.0, -0.5, math.nan, math.inf, None]
