@@ -44,7 +44,7 @@ from dimkit.plans.facts import (
 )
 from dimkit.plans.warehouse import Warehouse, clone_warehouse
 from dimkit.schemas import schema
-from dimkit.session import scratch_path
+from dimkit.session import bounded_tasks, scratch_path
 from dimkit.sources import sensor, staff
 from dimkit.sources.catalog import CUSTOMER_COPIES, SOURCE_SCHEMAS, Sources
 from dimkit.sources.io import full_refresh
@@ -101,8 +101,9 @@ def base_warehouse(spark: SparkSession, root: str) -> Star:
     if key not in _BUILDS:
         src = sources(spark, root)
         wh = Warehouse(spark, scratch_path(spark, "base"))
-        initial = initial_star_load(wh, src)
-        steps = scd2.replay_history(wh, src, FIRST_LOAD, INCREMENTAL_SNAPSHOT)
+        with bounded_tasks(spark):
+            initial = initial_star_load(wh, src)
+            steps = scd2.replay_history(wh, src, FIRST_LOAD, INCREMENTAL_SNAPSHOT)
         _BUILDS[key] = Star(wh, initial, steps)
     return _BUILDS[key]
 
@@ -113,9 +114,10 @@ def star_warehouse(spark: SparkSession, root: str) -> Star:
     if key not in _BUILDS:
         base = base_warehouse(spark, root)
         src = sources(spark, root)
-        wh = clone_warehouse(base.wh, scratch_path(spark, "star"))
-        inc = incremental_fact_load(wh, src)
-        later = scd2.replay_history(wh, src, INCREMENTAL_SNAPSHOT)
+        with bounded_tasks(spark):
+            wh = clone_warehouse(base.wh, scratch_path(spark, "star"))
+            inc = incremental_fact_load(wh, src)
+            later = scd2.replay_history(wh, src, INCREMENTAL_SNAPSHOT)
         _BUILDS[key] = Star(wh, base.initial, base.steps + later, inc)
     return _BUILDS[key]
 
@@ -258,14 +260,15 @@ def history_warehouse(spark: SparkSession, root: str) -> Warehouse:
         src = sources(spark, root)
         star = star_warehouse(spark, root).wh
         wh = Warehouse(spark, scratch_path(spark, "history")).create()
-        first_customers = wh.write_customer_dim(star.customer_dim(version=0), FIRST_LOAD)
-        wh.write_product_dim(star.product_dim(), INITIAL_MARK)
-        dates = wh.write_date_dim(star.date_dim())
-        load_facts(
-            wh, src, "initial", first_customers, star.product_dim(version=0), dates, None, INITIAL_MARK,
-            advance_to=INITIAL_MARK, arrived_before=LATE_ARRIVAL,
-        )
-        scd2.replay_customer_history(wh, src, FIRST_LOAD)
+        with bounded_tasks(spark):
+            first_customers = wh.write_customer_dim(star.customer_dim(version=0), FIRST_LOAD)
+            wh.write_product_dim(star.product_dim(), INITIAL_MARK)
+            dates = wh.write_date_dim(star.date_dim())
+            load_facts(
+                wh, src, "initial", first_customers, star.product_dim(version=0), dates, None, INITIAL_MARK,
+                advance_to=INITIAL_MARK, arrived_before=LATE_ARRIVAL,
+            )
+            scd2.replay_customer_history(wh, src, FIRST_LOAD)
         _BUILDS[key] = wh
     return _BUILDS[key]
 
@@ -278,7 +281,8 @@ def customer_history_apply(spark: SparkSession, root: str) -> DataFrame:
 def late_sales(spark: SparkSession, root: str) -> DataFrame:
     """The facts that arrived after the first load although they are dated before its mark, and when their keys began."""
     wh = history_warehouse(spark, root)
-    facts_added = late_sales_backfill(wh, sources(spark, root), LATE_ARRIVAL).facts
+    with bounded_tasks(spark):
+        facts_added = late_sales_backfill(wh, sources(spark, root), LATE_ARRIVAL).facts
     products = wh.product_dim().select("p_id", F.col("valid_from").alias("product_valid_from"))
     customers = wh.customer_dim().select("c_id", F.col("valid_from").alias("customer_valid_from"))
     return facts_added.join(products, "p_id").join(customers, "c_id").select(
@@ -465,7 +469,8 @@ def next_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
 
 def full_fact_load_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "full"))
-    return full_fact_load(wh, sources(spark, root)).facts
+    with bounded_tasks(spark):
+        return full_fact_load(wh, sources(spark, root)).facts
 
 
 def fact_totals(spark: SparkSession, root: str) -> DataFrame:

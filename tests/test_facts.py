@@ -158,3 +158,17 @@ def test_load_validates_declared_schemas(spark, make_sources, workdir):
 
     with pytest.raises(SchemaMismatch, match="customer_id"):
         facts.initial_star_load(Warehouse(spark, f"{workdir}/wh"), Sources(spark, bad))
+
+
+def test_growing_tables_are_split_and_not_broadcast(spark):
+    from dimkit.session import bounded_tasks
+
+    # About 5 MB on the smaller side, which Spark would send through the driver.
+    small, large = spark.range(600_000).withColumnRenamed("id", "k"), spark.range(2_000_000).withColumnRenamed("id", "k")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with bounded_tasks(spark):
+        joined = large.join(small, "k")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert spark.range(100).repartition("id")._jdf.queryExecution().executedPlan().toString().count(", 500)") == 1
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
