@@ -38,8 +38,9 @@ def assign_surrogate_keys(
     base = F.lit(start) if isinstance(start, int) else start
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a number Spark fits the ranges to the size of the data.
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     frozen = ordered.checkpoint(eager=True)
     numbered = frozen.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
