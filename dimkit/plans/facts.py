@@ -263,17 +263,14 @@ def _append_new_facts(
     wh: Warehouse, lines: DataFrame, after: dt.date | None, until: dt.date | None, load_id: str
 ) -> int:
     """Merge the accepted lines, skip grains already stored, append; returns the rows appended."""
-    spark = wh.spark
     merged = merge_to_grain(lines.filter(F.col("reason").isNull()))
     keys = ["sales_order_id", "product_id"]
     missing = merged.join(_in_range(wh, after, until).select(*keys), keys, "left_anti")
     appended_seen = Observation("appended")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows_out = missing.withColumn("load_id", F.lit(load_id)).withColumn("calendar_month", _month(F.col("calendar_date")))
-    # Range partitioning by day gives each task a few months, so each
-    # month partition gets few, large files.
-    rows_out = rows_out.repartitionByRange(n, "calendar_date", "sales_order_id")
-    # Observed after the range shuffle: its sampling pass must not be counted.
+    # Rows of a month meet in one task, or in several of bounded size, so
+    # each month partition gets few, large files.
+    rows_out = rows_out.hint("rebalance", "calendar_month")
     wh.append_facts(rows_out.observe(appended_seen, F.count(F.lit(1)).alias("n")))
     return int(appended_seen.get["n"])
 
