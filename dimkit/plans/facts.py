@@ -182,11 +182,16 @@ class LoadResult:
 
     load_id: str
     batch: str
-    facts: DataFrame
+    warehouse: Warehouse
     rows_loaded: int
     quarantined: int
     mark: dt.date | None
 
+    @property
+    def facts(self) -> DataFrame:
+        """The rows this load appended; the fact table's files are listed only when asked for."""
+        return self.warehouse.facts([self.load_id])
+
 
 def _in_range(wh: Warehouse, after: dt.date | None, until: dt.date | None) -> DataFrame:
     """Stored fact rows dated in ``(after, until]``; the month bound prunes partitions."""
@@ -215,9 +220,17 @@ def stage_lines(
     return classify_sale_lines(src, customers, products, dates, after, until, lookup, **arrival).checkpoint(eager=True)
 
 
+def _dated(rows: DataFrame, after: dt.date | None, until: dt.date | None) -> DataFrame:
+    if after is not None:
+        rows = rows.filter(F.col("calendar_date") > _d(after))
+    if until is not None:
+        rows = rows.filter(F.col("calendar_date") <= _d(until))
+    return rows
+
+
 def append_lines(
     wh: Warehouse,
-    staged: DataFrame,
+    staged: DataFrame | StagedDays,
     batch: str,
     after: dt.date | None,
     until: dt.date | None,
@@ -232,22 +245,22 @@ def append_lines(
     Row counts are observed while writing, without extra passes.
     """
     load_id = load_id or new_load_id()
-    lines = staged
-    if after is not None:
-        lines = lines.filter(F.col("calendar_date") > _d(after))
-    if until is not None:
-        lines = lines.filter(F.col("calendar_date") <= _d(until))
+    if isinstance(staged, StagedDays):
+        merged, rejected = _dated(staged.merged, after, until), _dated(staged.rejected, after, until)
+    else:
+        lines = _dated(staged, after, until)
+        merged, rejected = merge_to_grain(lines.filter(F.col("reason").isNull())), lines.filter(F.col("reason").isNotNull())
     # Lines are distinct per (sales_order_id, sales_order_detail_id), and copies
     # of a detail id share the order, so quarantined rows are distinct detail ids.
     rejected_seen = Observation("rejected")
-    rejected = lines.filter(F.col("reason").isNotNull()).observe(rejected_seen, F.count(F.lit(1)).alias("n"))
+    rejected = rejected.observe(rejected_seen, F.count(F.lit(1)).alias("n"))
     # The quarantine and the fact append read the same frozen lines and are
     # independent, so they run as two concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=1) as pool:
         quarantine_done = pool.submit(
             wh.append_quarantine, rejected.select(F.lit(load_id).alias("load_id"), F.lit(batch).alias("batch"), "*")
         )
-        rows = _append_new_facts(wh, lines, after, until, load_id)
+        rows = _append_new_facts(wh, merged, after, until, load_id, by_day=isinstance(staged, StagedDays))
         quarantine_done.result()
     mark = advance_to
     if mark is None:
@@ -256,25 +269,48 @@ def append_lines(
         mark = _in_range(wh, after, until).agg(F.max("calendar_date")).first()[0] or after
     quarantined = int(rejected_seen.get["n"])
     wh.record_load(batch, rows, quarantined, load_id, mark)
-    return LoadResult(load_id, batch, wh.facts([load_id]), rows, quarantined, mark)
+    return LoadResult(load_id, batch, wh, rows, quarantined, mark)
 
 
 def _append_new_facts(
-    wh: Warehouse, lines: DataFrame, after: dt.date | None, until: dt.date | None, load_id: str
+    wh: Warehouse, merged: DataFrame, after: dt.date | None, until: dt.date | None, load_id: str, by_day: bool
 ) -> int:
-    """Merge the accepted lines, skip grains already stored, append; returns the rows appended."""
-    merged = merge_to_grain(lines.filter(F.col("reason").isNull()))
+    """Skip grains already stored, append the others; returns the rows appended."""
     keys = ["sales_order_id", "product_id"]
     missing = merged.join(_in_range(wh, after, until).select(*keys), keys, "left_anti")
     appended_seen = Observation("appended")
     rows_out = missing.withColumn("load_id", F.lit(load_id)).withColumn("calendar_month", _month(F.col("calendar_date")))
-    # Rows of a month meet in one task, or in several of bounded size, so
-    # each month partition gets few, large files.
-    rows_out = rows_out.hint("rebalance", "calendar_month")
+    if not by_day:
+        # Rows of a month meet in one task, or in several of bounded size, so
+        # each month partition gets few, large files.
+        rows_out = rows_out.hint("rebalance", "calendar_month")
     wh.append_facts(rows_out.observe(appended_seen, F.count(F.lit(1)).alias("n")))
     return int(appended_seen.get["n"])
 
 
+@dataclass
+class StagedDays:
+    """Staged lines as the fact rows and the refused lines that they make, each stored by day."""
+
+    merged: DataFrame
+    rejected: DataFrame
+
+
+def store_by_day(staged: DataFrame, path: str) -> StagedDays:
+    """Merge staged lines once and store the outcome by day under the new folder ``path``.
+
+    All lines of a fact row share its day, so a run over some days reads just
+    the folders of these days and has nothing left to merge.
+    """
+    parts = {
+        "merged": merge_to_grain(staged.filter(F.col("reason").isNull())),
+        "rejected": staged.filter(F.col("reason").isNotNull()),
+    }
+    for name, rows in parts.items():
+        rows.hint("rebalance", "calendar_date").write.partitionBy("calendar_date").parquet(f"{path}/{name}")
+    return StagedDays(**{name: staged.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in parts.items()})
+
+
 def load_facts(
     wh: Warehouse,
     src: Sources,
@@ -332,17 +368,20 @@ def incremental_fact_load(
     src: Sources,
     until: dt.date | None = None,
     batch: str = "incremental",
-    staged: DataFrame | None = None,
+    staged: DataFrame | StagedDays | None = None,
+    mark: dt.date | None = None,
 ) -> LoadResult:
     """Append the sale lines after the stored mark, keyed to current dimension versions.
 
     A missing mark loads everything. With ``until`` the run stops at that day
     and the mark becomes ``until``. ``staged`` may hold lines already
     classified against the same current dimensions (see
-    :func:`stage_current_lines`), so that a run of many short loads extracts
-    the source once; each run still takes only the lines after its mark.
+    :func:`stage_current_lines` and :func:`store_by_day`), so that a run of many
+    short loads extracts the source once; each run still takes only the lines after its mark.
+    A caller that holds the stored ``mark``, as the load before returned it, may
+    pass it, which saves reading the ledger.
     """
-    after = wh.read_mark()
+    after = mark or wh.read_mark()
     if staged is None:
         validate_sources(src)
         staged = stage_current_lines(wh, src, after, until)

@@ -41,6 +41,7 @@ from dimkit.plans.facts import (
     load_facts,
     lookup_keys,
     stage_current_lines,
+    store_by_day,
 )
 from dimkit.plans.warehouse import Warehouse, clone_warehouse
 from dimkit.schemas import schema
@@ -488,11 +489,14 @@ def daily_incremental_replay(spark: SparkSession, root: str, until: dt.date = DA
     src = sources(spark, root)
     wh = clone_warehouse(base.wh, scratch_path(spark, "daily"))
     mark = wh.read_mark()
-    staged = stage_current_lines(wh, src, mark, until)
+    with bounded_tasks(spark):
+        staged = store_by_day(stage_current_lines(wh, src, mark, until), scratch_path(spark, "days"))
     day = mark + dt.timedelta(days=1)
     load_ids = []
     while day <= until:
-        load_ids.append(incremental_fact_load(wh, src, until=day, batch=f"daily {day}", staged=staged).load_id)
+        load = incremental_fact_load(wh, src, until=day, batch=f"daily {day}", staged=staged, mark=mark)
+        load_ids.append(load.load_id)
+        mark = load.mark
         day += dt.timedelta(days=1)
     return wh.facts(load_ids)
 

@@ -98,8 +98,12 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def _row(self, **values: object) -> DataFrame:
+        """One row, made by a single small task."""
+        return self.spark.range(0, 1, 1, 1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+
     def _ensure(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
-        self._append(self.spark.createDataFrame([], schema), name, schema, partition_by)
+        self._append(self.spark.createDataFrame([], schema).coalesce(1), name, schema, partition_by)
 
     def create(self) -> Warehouse:
         """Create the empty append-only tables (an existing table is left as it is)."""
@@ -119,7 +123,7 @@ class Warehouse:
         version = 0 if latest is None else latest + 1
         path = self.path(f"{name}_v{version:05d}")
         dim.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path, as_of)], "version int, path string, as_of date")
+        entry = self._row(version=version, path=path, as_of=as_of)
         self._append(entry.withColumn("written_at", load_time()), f"{name}_versions", VERSIONS_SCHEMA)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -241,9 +245,8 @@ class Warehouse:
         Written after the run's facts, so a run that stops earlier leaves the
         previous mark in force.
         """
-        row = self.spark.createDataFrame(
-            [(batch, rows_loaded, quarantined, load_id, mark, self.fact_folder)],
-            "batch string, rows_loaded bigint, quarantined bigint, load_id string, mark date, fact_folder string",
+        row = self._row(
+            batch=batch, rows_loaded=rows_loaded, quarantined=quarantined, load_id=load_id, mark=mark, fact_folder=self.fact_folder
         )
         self._append(row.withColumn("logged_at", load_time()), "loads", LOADS_SCHEMA)
 

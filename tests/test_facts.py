@@ -160,6 +160,21 @@ def test_load_validates_declared_schemas(spark, make_sources, workdir):
         facts.initial_star_load(Warehouse(spark, f"{workdir}/wh"), Sources(spark, bad))
 
 
+def test_lines_stored_by_day_load_like_staged_lines(spark, world, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    facts.initial_star_load(wh, world, mark=dt.date(2013, 4, 30))
+    lines = facts.stage_current_lines(wh, world, dt.date(2013, 4, 30))
+    staged, mark, loads = facts.store_by_day(lines, f"{workdir}/days"), dt.date(2013, 4, 30), []
+    for day in (dt.date(2013, 5, 1), dt.date(2013, 7, 1), dt.date(2013, 7, 2), dt.date(2014, 2, 1)):
+        loads.append(facts.incremental_fact_load(wh, world, until=day, staged=staged, mark=mark))
+        mark = loads[-1].mark
+        assert wh.read_mark() == mark == day
+    assert [(r.rows_loaded, r.quarantined) for r in loads] == [(1, 2), (1, 0), (0, 0), (1, 1)]
+    assert _rows(loads[0].facts) == [(1, 707, 3, Decimal("30.0000"))]
+    again = facts.incremental_fact_load(wh, world, until=day, staged=staged, mark=dt.date(2013, 4, 30))
+    assert again.rows_loaded == 0
+
+
 def test_growing_tables_are_split_and_not_broadcast(spark):
     from dimkit.session import bounded_tasks
 
