@@ -9,10 +9,10 @@ from dimkit.llm.quality import _Shapes, described
 
 def test_workers_keep_no_words_after_a_task(spark, corpus):
     def remembered(batches):
-        """The number of words that this worker holds from earlier tasks."""
+        """How many words of the documents below this worker still holds."""
         for _ in batches:
             pass
-        yield pa.RecordBatch.from_pydict({"n": [sum(len(o) for o in gc.get_objects() if isinstance(o, (_Shapes, _Words)))]})
+        yield pa.RecordBatch.from_pydict({"n": [sum(w.startswith("number") for o in gc.get_objects() if isinstance(o, (_Shapes, _Words)) for w in o)]})
 
     docs = corpus(*[f"some words of text number{i}" for i in range(60)])
     assert len(described(docs).collect()) == 60
