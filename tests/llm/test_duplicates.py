@@ -78,6 +78,33 @@ def test_lines_similar_to_an_earlier_line_go(corpus):
     assert rows[4] == (1, [], "")
 
 
+def test_long_lines_are_compared_only_where_they_are_alike(corpus, monkeypatch):
+    # Made-up words; every tenth line repeats the line before it with some words changed.
+    draw = random.Random(4)
+    lines = []
+    for i in range(300):
+        words = draw.sample(range(700), draw.randint(100, 160))
+        if i % 10 == 9:
+            words = [w if draw.random() > share else w + 1000 for share in [draw.choice((0.05, 0.1, 0.15))] for w in lines[-1]]
+        lines.append(words)
+    docs = corpus(*(" ".join(f"w{w}" for w in words) for words in lines))
+    sets = [set(words) for words in lines]
+    repeated = {i for i, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) for b in sets[:i])}
+    assert 5 < len(repeated) < 30
+    pairs, stored = [], line_dedup.stored
+
+    def seen(df, purpose):
+        df = stored(df, purpose)
+        if purpose == "line-pairs":
+            pairs.append(df.count())
+        return df
+
+    monkeypatch.setattr(line_dedup, "stored", seen)
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect() if r.removed_lines}
+    assert found == repeated
+    assert sum(pairs) < 100
+
+
 def test_lines_of_common_words_are_compared_in_blocks(spark, corpus):
     draw = random.Random(7)
     lines = [" ".join(draw.sample("abcdefghijkl", 9)) for _ in range(60)]
