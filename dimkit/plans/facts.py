@@ -355,11 +355,17 @@ def initial_star_load(
     mark: dt.date = INITIAL_MARK,
     valid_from: dt.date = FIRST_LOAD,
     calendar_days: int = CALENDAR_DAYS,
+    dimensions_ready: Callable[[], object] = lambda: None,
 ) -> LoadResult:
-    """Build the star: write the three dimensions, then load facts up to ``mark``."""
+    """Build the star: write the three dimensions, then load facts up to ``mark``.
+
+    ``dimensions_ready`` is called between the two. The facts name the first
+    versions, so the history may go on in another thread while they load.
+    """
     validate_sources(src)
     load_id = new_load_id()
     customers, products, dates = first_dimensions(wh.create(), src, load_id, valid_from, calendar_days)
+    dimensions_ready()
     return load_facts(wh, src, "initial", customers, products, dates, None, mark, advance_to=mark, load_id=load_id)
 
 

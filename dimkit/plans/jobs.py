@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,9 +103,11 @@ def base_warehouse(spark: SparkSession, root: str) -> Star:
     if key not in _BUILDS:
         src = sources(spark, root)
         wh = Warehouse(spark, scratch_path(spark, "base"))
-        with bounded_tasks(spark):
-            initial = initial_star_load(wh, src)
-            steps = scd2.replay_history(wh, src, FIRST_LOAD, INCREMENTAL_SNAPSHOT)
+        with bounded_tasks(spark), ThreadPoolExecutor(max_workers=1) as pool:
+            history = []
+            replay = lambda: history.append(pool.submit(scd2.replay_history, wh, src, FIRST_LOAD, INCREMENTAL_SNAPSHOT))
+            initial = initial_star_load(wh, src, dimensions_ready=replay)
+            steps = history[0].result()
         _BUILDS[key] = Star(wh, initial, steps)
     return _BUILDS[key]
 

@@ -99,6 +99,12 @@ def test_a_snapshot_applied_twice_changes_nothing(warehouse, world):
     assert sorted(again[0].dimension.collect()) == before
 
 
+def test_history_can_go_on_before_the_first_facts_load(spark, workdir, world):
+    wh, seen = Warehouse(spark, f"{workdir}/star"), []
+    facts.initial_star_load(wh, world, dimensions_ready=lambda: seen.append((wh.product_dim().count(), wh.loads().count())))
+    assert seen == [(1, 0)]
+
+
 def test_late_sales_get_the_versions_of_their_day_once(warehouse, world):
     mark = dt.date(2012, 12, 31)
     early = facts.load_facts(
