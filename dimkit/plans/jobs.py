@@ -35,6 +35,7 @@ from dimkit.plans.facts import (
     loaded_facts_sql,
     LoadResult,
     current,
+    first_dimensions,
     full_fact_load,
     incremental_fact_load,
     initial_star_load,
@@ -44,7 +45,7 @@ from dimkit.plans.facts import (
     stage_current_lines,
     store_by_day,
 )
-from dimkit.plans.warehouse import Warehouse, clone_warehouse
+from dimkit.plans.warehouse import Warehouse, clone_warehouse, new_load_id
 from dimkit.schemas import schema
 from dimkit.session import bounded_tasks, scratch_path
 from dimkit.sources import sensor, staff
@@ -262,17 +263,17 @@ def history_warehouse(spark: SparkSession, root: str) -> Warehouse:
     key = _key(spark, root, "history")
     if key not in _BUILDS:
         src = sources(spark, root)
-        star = star_warehouse(spark, root).wh
         wh = Warehouse(spark, scratch_path(spark, "history")).create()
-        with bounded_tasks(spark):
-            first_customers = wh.write_customer_dim(star.customer_dim(version=0), FIRST_LOAD)
-            wh.write_product_dim(star.product_dim(), INITIAL_MARK)
-            dates = wh.write_date_dim(star.date_dim())
+        # The facts name the first versions, so they load while both histories go on.
+        with bounded_tasks(spark), ThreadPoolExecutor(max_workers=2) as pool:
+            customers, products, dates = first_dimensions(wh, src, new_load_id(), FIRST_LOAD)
+            histories = [pool.submit(replay, wh, src, FIRST_LOAD) for replay in (scd2.replay_history, scd2.replay_customer_history)]
             load_facts(
-                wh, src, "initial", first_customers, star.product_dim(version=0), dates, None, INITIAL_MARK,
+                wh, src, "initial", customers, products, dates, None, INITIAL_MARK,
                 advance_to=INITIAL_MARK, arrived_before=LATE_ARRIVAL,
             )
-            scd2.replay_customer_history(wh, src, FIRST_LOAD)
+            for history in histories:
+                history.result()
         _BUILDS[key] = wh
     return _BUILDS[key]
 

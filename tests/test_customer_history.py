@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dimkit.operators.history import valid_on
-from dimkit.plans import facts, scd2
+from dimkit.plans import facts, jobs, scd2
 from dimkit.plans.dimensions import customer_dimension_rows, date_dimension, product_dimension_rows
 from dimkit.plans.warehouse import Warehouse
 from dimkit.session import OPEN_DATE
@@ -105,6 +105,13 @@ def test_history_can_go_on_before_the_first_facts_load(spark, workdir, world):
     assert seen == [(1, 0)]
 
 
+def test_customer_history_loads_no_facts_of_other_jobs(spark, world, warehouse, monkeypatch):
+    monkeypatch.setattr(jobs, "star_warehouse", None)
+    columns = ("customer_id", "name", "city", "valid_to")
+    found = jobs.customer_history_apply(spark, world.root).select(*columns).collect()
+    assert sorted(found, key=str) == sorted(warehouse.customer_dim().select(*columns).collect(), key=str)
+
+
 def test_late_sales_get_the_versions_of_their_day_once(warehouse, world):
     mark = dt.date(2012, 12, 31)
     early = facts.load_facts(
