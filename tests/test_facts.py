@@ -187,3 +187,17 @@ def test_growing_tables_are_split_and_not_broadcast(spark):
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
         assert spark.range(100).repartition("id")._jdf.queryExecution().executedPlan().toString().count(", 500)") == 1
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_bounded_tasks_read_large_files_in_small_pieces(spark, workdir):
+    from dimkit.session import bounded_tasks
+
+    spark.range(0, 1_200_000, 1, 1).select(F.rand(1).alias("x")).write.parquet(f"{workdir}/large")
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "1")  # as if the table were large for the number of cores
+    try:
+        with bounded_tasks(spark):
+            pieces = spark.read.parquet(f"{workdir}/large").rdd.getNumPartitions()
+    finally:
+        spark.conf.unset(setting)
+    assert pieces >= 3  # of 9.6 MB
